@@ -2,11 +2,14 @@
 
 A plain ``Window.partitionBy(entity)`` sends every row of an entity to one task, so a
 single hot key (an unreadable plate, a marketplace account) can hold a third of the
-data in one sort. These operators split each entity's sequence into time buckets,
-compute within ``(entity, bucket)`` partitions, and pass what crosses a bucket border
-(the last value, a running total) through a small per-bucket summary. The summary has
-one row per entity and bucket and is merged back as a pseudo-row that sorts first in
-its bucket, so no join of the large side is needed.
+data in one sort. These operators split each entity's sequence into buckets of its
+leading order column, compute within ``(entity, bucket)`` partitions, and pass what
+crosses a bucket border (the last value, a running total) through a small per-bucket
+summary. The summary has one row per entity and bucket and is merged back as a
+pseudo-row that sorts first in its bucket, so the large side is shuffled only once.
+
+The bucket expression must not decrease along the order (NULLs first), e.g. a
+truncated time or a prefix of ISO date text.
 """
 
 from __future__ import annotations
@@ -18,43 +21,57 @@ _BUCKET = "__seq_bucket"
 _CARRY = "__seq_carry"
 
 
-def _bucket(time_col: str, unit: str) -> Column:
-    return F.date_trunc(unit, F.col(time_col))
+def _sort_keys(order: list[str]) -> list[Column]:
+    return [F.col(_CARRY).desc(), *[F.col(c).asc_nulls_first() for c in order]]
 
 
-def previous_in_sequence(
+def previous_value(
     df: DataFrame,
     entity: list[str],
-    time_col: str,
-    tie_col: str,
+    order: list[str],
+    value_col: str,
     out_col: str,
-    bucket_unit: str = "hour",
+    bucket: Column,
 ) -> DataFrame:
-    """Add ``out_col`` = ``time_col`` of the row just before in the entity's order.
+    """Add ``out_col`` = ``value_col`` of the row just before in the entity's order.
 
-    Order is ``time_col`` ascending with NULL first, then ``tie_col`` ascending. NULL
-    entity values form one entity. The first row of an entity gets NULL.
+    Rows are ordered by ``order`` ascending with NULLs first; NULL entity values form
+    one entity; the first row of an entity gets NULL.
     """
-    base = df.withColumn(_BUCKET, _bucket(time_col, bucket_unit)).withColumn(_CARRY, F.lit(False))
-    last_per_bucket = base.groupBy(*entity, _BUCKET).agg(F.max(time_col).alias(time_col))
+    base = df.withColumn(_BUCKET, bucket).withColumn(_CARRY, F.lit(False))
+    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value_col).alias("__v")))
+    last_per_bucket = base.groupBy(*entity, _BUCKET).agg(last["__v"].alias("__last"))
     by_bucket = Window.partitionBy(*entity).orderBy(F.col(_BUCKET).asc_nulls_first())
     carry = last_per_bucket.select(
         *entity,
         _BUCKET,
-        F.lag(time_col).over(by_bucket).alias(time_col),
+        F.lag("__last").over(by_bucket).alias(value_col),
         F.lit(True).alias(_CARRY),
     )
     merged = base.unionByName(carry, allowMissingColumns=True)
-    ordered = Window.partitionBy(*entity, _BUCKET).orderBy(
-        F.col(_CARRY).desc(), F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()
-    )
+    ordered = Window.partitionBy(*entity, _BUCKET).orderBy(*_sort_keys(order))
     return (
-        merged.withColumn(out_col, F.lag(time_col).over(ordered))
+        merged.withColumn(out_col, F.lag(value_col).over(ordered))
         .where(~F.col(_CARRY))
         .drop(_BUCKET, _CARRY)
     )
 
 
+def previous_in_sequence(
+    df: DataFrame,
+    entity: list[str],
+    time_col: str,
+    tie_col: str,
+    out_col: str,
+    bucket_unit: str = "hour",
+) -> DataFrame:
+    """Add ``out_col`` = ``time_col`` of the previous row per entity, ordered by time
+    (NULL first) then ``tie_col``; buckets are ``bucket_unit`` slices of time."""
+    return previous_value(
+        df, entity, [time_col, tie_col], time_col, out_col, F.date_trunc(bucket_unit, F.col(time_col))
+    )
+
+
 def running_total(
     df: DataFrame,
     entity: list[str],
@@ -66,7 +83,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``out_col`` = running sum of ``value_col`` per entity in (time, tie) order,
     including the current row. Rows with a NULL time come first."""
-    base = df.withColumn(_BUCKET, _bucket(time_col, bucket_unit)).withColumn(_CARRY, F.lit(False))
+    base = df.withColumn(_BUCKET, F.date_trunc(bucket_unit, F.col(time_col))).withColumn(_CARRY, F.lit(False))
     per_bucket = base.groupBy(*entity, _BUCKET).agg(F.sum(value_col).alias(value_col))
     before = (
         Window.partitionBy(*entity)
@@ -82,7 +99,7 @@ def running_total(
     merged = base.unionByName(carry, allowMissingColumns=True)
     ordered = (
         Window.partitionBy(*entity, _BUCKET)
-        .orderBy(F.col(_CARRY).desc(), F.col(time_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first())
+        .orderBy(*_sort_keys([time_col, tie_col]))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

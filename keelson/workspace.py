@@ -36,3 +36,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing is ever written there twice."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/keelson/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{folder}/_SUCCESS")
