@@ -34,6 +34,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    """Tables the reference checks run on: the sf0.01 set and a small set full of
+    NULLs, repeated rows and repeated keys."""
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
