@@ -147,7 +147,9 @@ def header_columns(parsed: DataFrame) -> DataFrame:
     ).withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
-def rows_of(parsed: DataFrame, columns: dict[str, str] = ENVELOPE_COLUMNS) -> DataFrame:
+def rows_of(
+    parsed: DataFrame, columns: dict[str, str] = ENVELOPE_COLUMNS, keys: tuple[str, ...] = ("path",)
+) -> DataFrame:
     """Positional rows of accepted files as named text columns, aligned by header name;
     a column missing from a file's header is NULL.
 
@@ -155,7 +157,7 @@ def rows_of(parsed: DataFrame, columns: dict[str, str] = ENVELOPE_COLUMNS) -> Da
     first, so the decode and parse are not pushed below the generator a second time.
     """
     positions = parsed.select(
-        "path",
+        *keys,
         F.when(F.col("status") == "ok", F.col("__rows")).alias("__rows"),
         *[(F.array_position("header", F.lit(h)) - 1).cast("int").alias(f"__p_{out}") for out, h in columns.items()],
     )
@@ -165,7 +167,7 @@ def rows_of(parsed: DataFrame, columns: dict[str, str] = ENVELOPE_COLUMNS) -> Da
         .withColumn("__row", F.from_json("__row_text", _ROW))
     )
     return exploded.select(
-        "path",
+        *keys,
         *[F.when(F.col(f"__p_{out}") >= 0, F.get("__row", F.col(f"__p_{out}"))).alias(out) for out in columns],
     )
 
