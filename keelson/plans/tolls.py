@@ -288,3 +288,28 @@ def class_imputation_by_plate(spark: SparkSession, tables_dir: str, placeholder:
         "imputed_type", F.lit(None).cast("string")
     )
     return with_plate.unionByName(without_plate).select("txn_id", "vehicle_no", "vehicle_type", "imputed_type")
+
+
+def daily_class_history(charged: DataFrame) -> DataFrame:
+    """Crossings and revenue per day and vehicle class (dated crossings only)."""
+    return (
+        charged.where(F.col("crossing_date").isNotNull())
+        .groupBy("vehicle_type", "crossing_date")
+        .agg(
+            F.count(F.lit(1)).alias("crossings"),
+            F.coalesce(F.sum("toll_amount"), F.lit(0)).cast("bigint").alias("revenue"),
+        )
+    )
+
+
+def daily_traffic_forecast(
+    spark: SparkSession, tables_dir: str, horizon: int = 7, train_until: str | None = None
+) -> DataFrame:
+    """Forecast crossings and toll revenue per vehicle class for the next ``horizon``
+    days, from the daily history (up to ``train_until`` when given)."""
+    from keelson.operators.forecast import forecast_daily
+
+    history = daily_class_history(_charged(spark, tables_dir))
+    if train_until:
+        history = history.where(F.col("crossing_date") <= F.lit(train_until).cast("date"))
+    return forecast_daily(history, ["vehicle_type"], "crossing_date", ["crossings", "revenue"], horizon)
