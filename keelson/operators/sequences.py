@@ -39,8 +39,12 @@ def previous_value(
     one entity; the first row of an entity gets NULL.
     """
     base = df.withColumn(_BUCKET, bucket).withColumn(_CARRY, F.lit(False))
-    last = F.max(F.struct(*[F.col(c) for c in order], F.col(value_col).alias("__v")))
-    last_per_bucket = base.groupBy(*entity, _BUCKET).agg(last["__v"].alias("__last"))
+    if value_col == order[0]:
+        # The last value is then simply the largest one: a hash aggregate suffices.
+        last = F.max(value_col)
+    else:
+        last = F.max(F.struct(*[F.col(c) for c in order], F.col(value_col).alias("__v")))["__v"]
+    last_per_bucket = base.groupBy(*entity, _BUCKET).agg(last.alias("__last"))
     by_bucket = Window.partitionBy(*entity).orderBy(F.col(_BUCKET).asc_nulls_first())
     carry = last_per_bucket.select(
         *entity,

@@ -67,7 +67,9 @@ def envelope_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_envelopes(envelopes: DataFrame, output_root: str) -> DataFrame:
     """Load the newest delivery of every path: rejected files go to ``quarantine`` with
     their reason, accepted rows to ``rows``. Returns the loaded rows."""
-    parsed = env.parse(env.decode(env.latest_deliveries(envelopes)))
+    # Decode and parse once into a checkpoint: both outputs read it, and a filter on the
+    # status cannot be pushed under the parse and re-run it per reference.
+    parsed = env.parse(env.decode(env.latest_deliveries(envelopes))).drop("json_text").checkpoint()
     write_table(env.quarantine(parsed), f"{output_root}/quarantine")
     path = write_table(env.rows_of(parsed), f"{output_root}/rows")
     return envelopes.sparkSession.read.parquet(path)
