@@ -42,3 +42,16 @@ def test_history_listing_order(spark, sf001, con):
 
     assert [key(r) for r in got] == [key(r) for r in want]
     assert_same_rows(got, want)
+
+
+def test_replay_matches_batch_by_batch_reference_sql(spark, sf001):
+    con = duck(sf001)
+    con.execute("CREATE TABLE state AS SELECT * FROM customer_dim")
+    last = con.execute("SELECT max(batch_no) FROM customer_updates").fetchall()[0][0] or 0
+    step = dimension_sql.SCD2_DIMENSION_MERGE_SQL.replace("FROM customer_updates WHERE batch_no = 1", "FROM customer_updates WHERE batch_no = {b}").replace("FROM customer_dim", "FROM state")
+    for b in range(1, last + 1):
+        con.execute(f"CREATE TABLE next_state AS {step.format(b=b)}")
+        con.execute("DROP TABLE state")
+        con.execute("ALTER TABLE next_state RENAME TO state")
+    want = rows_of_sql(con, "SELECT * FROM state")
+    assert_same_rows(rows_of_spark(dimension.scd2_replay_batches(spark, sf001)), want)
