@@ -178,5 +178,5 @@ def approx_top_names(spark: SparkSession, tables_dir: str, share: float = 0.0095
     rows = _rows(spark, tables_dir).where(F.col("first_name").isNotNull())
     value = F.col("count").try_cast("double")
     totals = rows.where(value.isNotNull()).groupBy(F.col("first_name").alias("name")).agg(F.sum(value).alias("est_total"))
-    grand = totals.agg(F.sum("est_total").alias("__g"))
-    return totals.crossJoin(F.broadcast(grand)).where(F.col("est_total") >= F.col("__g") * share).select("name", "est_total")
+    grand = totals.agg(F.sum("est_total")).first()[0] or 0.0
+    return totals.where(F.col("est_total") >= F.lit(grand * share)).select("name", "est_total")

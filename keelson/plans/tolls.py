@@ -313,3 +313,20 @@ def daily_traffic_forecast(
     if train_until:
         history = history.where(F.col("crossing_date") <= F.lit(train_until).cast("date"))
     return forecast_daily(history, ["vehicle_type"], "crossing_date", ["crossings", "revenue"], horizon)
+
+
+def _known_class_crossings(spark: SparkSession, tables_dir: str, placeholder: str = "UNREAD") -> DataFrame:
+    crossings = _deduped(spark, tables_dir)
+    known = broadcast_if_small(_tariff(spark, tables_dir).select(F.col("vehicle_type").alias("__known")))
+    return (
+        crossings.join(known, F.col("vehicle_type") == F.col("__known"), "left_semi")
+        .where(F.col("vehicle_no").isNotNull() & (F.col("vehicle_no") != placeholder))
+    )
+
+
+def vehicle_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plate, the class learned from its crossings with a known class, with the
+    model's confidence; used to check or fill declared classes before pricing."""
+    from keelson.operators import class_model
+
+    return class_model.fit(_known_class_crossings(spark, tables_dir))
