@@ -120,34 +120,44 @@ def carried_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = Dim
     return closed.unionByName(open_untouched).select(*spec.columns)
 
 
-def merge_parts(
-    target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()
-) -> dict[str, DataFrame]:
-    """Carried, expired and new rows of a merge, from one left join of the open target
-    rows to the batch.
-
-    Per (open row, batch row of its key): differing values give an expired copy; an open
-    row with no batch row of its key is carried; every batch row opens a new version.
-    The batch fingerprint is never NULL, so it tells matched from unmatched rows.
+def merge_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:
+    """Every row of the next state with ``__kind`` = carried, expired or new.
+
+    One left join of the whole target to the batch, with the open-row test inside the
+    join condition so closed history always comes through unmatched. Each joined row
+    yields at most one output row (itself when unmatched, its closed copy when the
+    values differ, nothing when unchanged), chosen in a single projection, so the join
+    is planned once and the target is read once. The batch fingerprint is never NULL,
+    so it tells matched from unmatched rows.
     """
-    t = _open_target(target, spec).alias("t")
+    t = target.withColumn("__open", F.coalesce(spec.is_open(), F.lit(False))).withColumn(_FP, spec.fingerprint()).alias("t")
     s = _keyed_source(source, spec).alias("s")
-    joined = t.join(s, t[spec.key] == s[spec.key], "left")
+    joined = t.join(s, (t[spec.key] == s[spec.key]) & t["__open"], "left")
     matched = s[_SFP].isNotNull()
-    carried_open = joined.where(~matched).select(*[t[c] for c in spec.columns])
-    expired = joined.where(matched & _differs(t, s, spec)).select(
-        t[spec.key],
-        *[t[c] for c in spec.tracked],
-        t[spec.start],
+    carried = F.struct(*[t[c].alias(c) for c in spec.columns], F.lit("carried").alias("__kind"))
+    expired = F.struct(
+        t[spec.key].alias(spec.key),
+        *[t[c].alias(c) for c in spec.tracked],
+        t[spec.start].alias(spec.start),
         s[spec.effective].alias(spec.end),
         F.lit(spec.closed_flag).alias(spec.flag),
+        F.lit("expired").alias("__kind"),
     )
-    closed = target.where(~F.coalesce(spec.is_open(), F.lit(False))).select(*spec.columns)
-    return {
-        "carried": closed.unionByName(carried_open),
-        "expired": expired,
-        "new": new_versions(source, spec),
-    }
+    kept = (
+        joined.select(F.when(~matched, carried).when(_differs(t, s, spec), expired).alias("__r"))
+        .where(F.col("__r").isNotNull())
+        .select("__r.*")
+    )
+    fresh = new_versions(source, spec).withColumn("__kind", F.lit("new"))
+    return kept.unionByName(fresh)
+
+
+def merge_parts(
+    target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()
+) -> dict[str, DataFrame]:
+    """Carried, expired and new rows of a merge, as separate frames."""
+    rows = merge_rows(target, source, spec)
+    return {k: rows.where(F.col("__kind") == k).drop("__kind") for k in ("carried", "expired", "new")}
 
 
 def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:
@@ -156,8 +166,7 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionS
     A re-sent unchanged row replaces its open version (its start date moves to the
     update date); use :func:`merge_keep_unchanged` to keep the old version instead.
     """
-    parts = merge_parts(target, source, spec)
-    return parts["carried"].unionByName(parts["expired"]).unionByName(parts["new"])
+    return merge_rows(target, source, spec).drop("__kind")
 
 
 def observed_merge(
@@ -168,20 +177,24 @@ def observed_merge(
     Counts are filled in by the first action on the returned frame (such as its write),
     so stages are never run a second time just to be counted.
     """
-    obs = {name: Observation(name) for name in ("target", "source", "expired", "new", "carried", "final")}
-
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.observe(obs[name], F.count(F.lit(1)).alias("n"))
-
-    t = counted(target, "target")
-    s = counted(source, "source")
-    parts = merge_parts(t, s, spec)
-    merged = (
-        counted(parts["carried"], "carried")
-        .unionByName(counted(parts["expired"], "expired"))
-        .unionByName(counted(parts["new"], "new"))
+    obs = {name: Observation(name) for name in ("target", "source", "rows")}
+    t = target.observe(obs["target"], F.count(F.lit(1)).alias("n"))
+    s = source.observe(obs["source"], F.count(F.lit(1)).alias("n"))
+    rows = merge_rows(t, s, spec).observe(
+        obs["rows"],
+        *[F.count_if(F.col("__kind") == k).alias(k) for k in ("carried", "expired", "new")],
+        F.count(F.lit(1)).alias("final"),
     )
-    return counted(merged, "final"), obs
+    return rows.drop("__kind"), obs
+
+
+def stage_counts(obs: dict[str, Observation]) -> dict[str, int]:
+    """Row counts per stage from a finished :func:`observed_merge`."""
+    rows = obs["rows"].get
+    counts = {"target": int(obs["target"].get["n"]), "source": int(obs["source"].get["n"])}
+    counts.update({k: int(rows[k]) for k in ("carried", "expired", "new", "final")})
+    counts["changed"] = counts["expired"]
+    return counts
 
 
 def merge_keep_unchanged(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:

@@ -76,9 +76,7 @@ def merge_dimension(
     source = spark.read.parquet(updates_path).where(F.col("batch_no") == F.lit(b)).drop("batch_no")
     merged, obs = dims.observed_merge(target, source, spec)
     write_table(merged, output_path)
-    counts = {name: int(o.get["n"]) for name, o in obs.items()}
-    counts["changed"] = counts["expired"]
-    return counts
+    return dims.stage_counts(obs)
 
 
 def scd2_dimension_merge_job(spark: SparkSession, tables_dir: str, b: int = 1) -> DataFrame:
