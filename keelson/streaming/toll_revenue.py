@@ -1,12 +1,14 @@
 """Daily toll revenue maintained continuously from a stream of crossings.
 
 Rows received more than ``late_after`` after their crossing time are excluded and
-written to a side table. Of the remaining rows, the first copy received of every
-transaction counts. Each micro-batch appends its accepted crossings to a log
-partitioned by crossing date and re-prices only the days it can affect: a new
-crossing changes charges at most ``repeat window`` later, so the days of the new rows
-and the day after are recomputed from the log, reading one day of context before.
-The totals table is small (one row per day) and each batch commits a new version.
+written to a side table by their own file sink. Of the remaining rows, one copy of
+every transaction counts: Structured Streaming's state store remembers every
+transaction id seen (or, with ``dedupe_horizon``, those seen within that much arrival
+time, which bounds the state). Each micro-batch appends its new crossings to a log
+partitioned by crossing date and re-prices only the days it can affect: a new crossing
+changes charges at most ``repeat window`` later, so the days of the new rows and the
+day after are recomputed from the log, reading one day of context before. The totals
+table is small (one row per day) and each batch commits a new version.
 """
 
 from __future__ import annotations
@@ -36,24 +38,18 @@ _LOG = T.StructType(
 _TOTALS = T.StructType([T.StructField("crossing_date", T.DateType()), T.StructField("total_toll", T.LongType())])
 
 
-def _accepted(batch: DataFrame, late_after: _dt.timedelta) -> tuple[DataFrame, DataFrame]:
-    typed = pricing.type_crossings(batch)
+def is_late(late_after: _dt.timedelta = LATE_AFTER) -> F.Column:
+    """True when a typed crossing arrived more than ``late_after`` after its time."""
     limit = F.col("crossing_time") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
-    is_late = F.coalesce(F.col("received_at") > limit, F.lit(False))
-    return typed.where(~is_late), typed.where(is_late)
-
-
-def _first_copies(rows: DataFrame) -> DataFrame:
-    return pricing.dedupe_crossings(rows).drop("n_copies").withColumn("crossing_date", F.to_date("crossing_time"))
+    return F.coalesce(F.col("received_at") > limit, F.lit(False))
 
 
 class TollRevenueSink:
     """``foreachBatch`` handler that keeps the daily totals under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, tariff: DataFrame, late_after: _dt.timedelta = LATE_AFTER):
+    def __init__(self, spark: SparkSession, root: str, tariff: DataFrame):
         self.store = BatchStore(spark, root)
         self.tariff = tariff
-        self.late_after = late_after
 
     def totals(self, before: int | None = None) -> DataFrame:
         versions = self.store.committed(before)
@@ -62,14 +58,17 @@ class TollRevenueSink:
         return self.store.spark.read.schema(_TOTALS).parquet(f"{versions[-1][1]}/totals")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """``batch`` holds crossings that are not late and whose transaction id has not
+        been seen in an earlier batch."""
         if self.store.committed_attempt(batch_id):
             return
         spark = batch.sparkSession
         attempt = self.store.new_attempt(batch_id)
-        kept, late = _accepted(batch, self.late_after)
-        late.write.parquet(f"{attempt}/late")
-        seen = self.store.read("log", _LOG, before=batch_id).select("txn_id")
-        fresh = _first_copies(kept).join(seen, "txn_id", "left_anti")
+        fresh = (
+            pricing.dedupe_crossings(batch.drop("bad_time"))
+            .drop("n_copies")
+            .withColumn("crossing_date", F.to_date("crossing_time"))
+        )
         fresh.write.partitionBy("crossing_date").parquet(f"{attempt}/log")
         new_log = spark.read.schema(_LOG).parquet(f"{attempt}/log")
         touched = [r[0] for r in new_log.select("crossing_date").distinct().collect()]
@@ -110,23 +109,48 @@ class TollRevenueSink:
 
 
 def run_toll_revenue_stream(
-    spark: SparkSession, landing: str, tariff: DataFrame, root: str, files_per_batch: int = 1,
+    spark: SparkSession,
+    landing: str,
+    tariff: DataFrame,
+    root: str,
+    files_per_batch: int = 1,
     late_after: _dt.timedelta = LATE_AFTER,
+    dedupe_horizon: _dt.timedelta | None = None,
 ) -> DataFrame:
     """Process every crossing file that has landed under ``landing`` (Parquet, in file
-    order) and return the current daily totals. The checkpoint lives under ``root``, so
-    calling again after more files land resumes where the last run stopped."""
+    order) and return the current daily totals; late rows go to ``<root>/late``.
+
+    Checkpoints live under ``root``, so calling again after more files land resumes
+    where the last run stopped. Without ``dedupe_horizon`` duplicate detection is exact
+    and its state grows with the number of transactions (use the RocksDB state store
+    provider for large streams); with it, state is kept for that much arrival time.
+    """
     stream = (
         spark.readStream.schema(TOLL_CROSSINGS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    sink = TollRevenueSink(spark, root, tariff, late_after)
+    typed = pricing.type_crossings(stream)
+    late_query = (
+        typed.where(is_late(late_after))
+        .writeStream.format("parquet")
+        .option("path", f"{root}/late")
+        .option("checkpointLocation", f"{root}/checkpoint-late")
+        .trigger(availableNow=True)
+        .start()
+    )
+    on_time = typed.where(~is_late(late_after))
+    if dedupe_horizon is None:
+        first_seen = on_time.dropDuplicates(["txn_id"])
+    else:
+        first_seen = on_time.withWatermark("received_at", f"{int(dedupe_horizon.total_seconds())} seconds").dropDuplicatesWithinWatermark(["txn_id"])
+    sink = TollRevenueSink(spark, root, tariff)
     query = (
-        stream.writeStream.foreachBatch(sink)
+        first_seen.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    late_query.awaitTermination()
     return sink.totals()
