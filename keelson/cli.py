@@ -1,7 +1,9 @@
 """Command-line entry point for ``spark-submit``.
 
-    spark-submit -m keelson.cli merge-dimension --target T --updates U --output O --batch 1
-    spark-submit keelson/cli.py toll-revenue --tables DIR --output O
+    spark-submit --py-files keelson.zip keelson/cli.py merge-dimension --target T --updates U --output O --batch 1
+    spark-submit --py-files keelson.zip keelson/cli.py toll-revenue --tables DIR --output O
+
+(``keelson.zip`` is the ``keelson`` package zipped, so executors can import it.)
 
 Every command reads its inputs, writes its outputs to a location that must not exist
 yet, and exits non-zero on any error.
