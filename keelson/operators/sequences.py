@@ -111,3 +111,50 @@ def running_total(
         .where(~F.col(_CARRY))
         .drop(_BUCKET, _CARRY)
     )
+
+
+_ID_BITS = 33
+
+
+def position_in_groups(
+    df: DataFrame, group_cols: list[str], order: list[Column], out_col: str = "rnk", partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col`` = 1-based position of each row within its group in ``order``
+    (the order must be total within a group, e.g. end with a unique column).
+
+    A window partitioned by group sorts a whole group in one task. Here the rows are
+    sorted globally instead: range partitioning spreads a large group over many tasks.
+    Each row's place within its partition comes from ``monotonically_increasing_id``
+    (partition index in the upper bits, row index in the lower bits, taken straight
+    after the sort), and a summary with one row per (partition, group) adds the rows
+    of the same group held by earlier partitions.
+
+    The range repartition has an explicit partition count, so adaptive execution keeps
+    its layout and both reads of it see the same partition indices.
+    """
+    groups = [F.col(g).asc_nulls_first() for g in group_cols]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = (
+        df.repartitionByRange(n, *groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("__id", F.monotonically_increasing_id())
+    )
+    keyed = ids.withColumn("__pid", F.shiftright("__id", _ID_BITS)).withColumn(
+        "__idx", F.col("__id").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
+    )
+    spans = keyed.groupBy("__pid", *group_cols).agg(F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first"))
+    earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        F.col("__pid").alias("__spid"),
+        *[F.col(g).alias(f"__s_{g}") for g in group_cols],
+        "__first",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+    )
+    cond = F.col("__pid") == F.col("__spid")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__s_{g}"))
+    joined = keyed.join(spans, cond)
+    position = (F.col("__before") + F.col("__idx") - F.col("__first") + 1).cast("int")
+    return joined.withColumn(out_col, position).drop(
+        "__id", "__pid", "__idx", "__spid", "__first", "__before", *[f"__s_{g}" for g in group_cols]
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.numbers import text_to_number
+from keelson.operators.sequences import position_in_groups
 from keelson.sources import envelopes as env
 from keelson.sources.tables import read_table, write_table
 from keelson.workspace import run_folder
@@ -102,9 +103,24 @@ def name_totals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_totals(_rows(spark, tables_dir))
 
 
+def _by_total() -> list:
+    return [F.col("total_counts").desc_nulls_last(), F.col("name").asc_nulls_first()]
+
+
 def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Window.partitionBy("year").orderBy(F.col("total_counts").desc_nulls_last(), F.col("name").asc_nulls_first())
-    return name_totals(_rows(spark, tables_dir)).withColumn("rnk", F.row_number().over(w).cast("int"))
+    """Every (year, name) total with its rank, computed from a global sort so that a
+    year with very many names is spread over many tasks."""
+    return position_in_groups(name_totals(_rows(spark, tables_dir)), ["year"], _by_total()).select(
+        "year", "name", "total_counts", "rnk"
+    )
+
+
+def _top(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
+    """Ranks up to ``k`` per year; ``row_number() <= k`` is planned as a per-group limit
+    that also runs before the shuffle, so no year sends more than k rows per task."""
+    w = Window.partitionBy("year").orderBy(*_by_total())
+    ranked = name_totals(_rows(spark, tables_dir)).withColumn("rnk", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rnk") <= k)
 
 
 def name_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +129,8 @@ def name_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_k_names_per_year(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` most popular names of each year (limited per year before the shuffle)."""
-    return _ranked(spark, tables_dir).where(F.col("rnk") <= k)
+    """The ``k`` most popular names of each year."""
+    return _top(spark, tables_dir, k)
 
 
 def top_name_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +139,7 @@ def top_name_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _rows(spark, tables_dir)
     out = run_folder(spark, "top_name_per_year")
     write_table(rows.agg(F.count(F.lit(1)).alias("total_counts")), f"{out}/row_count")
-    winners = _ranked(spark, tables_dir).where("rnk = 1").select("year", "name").orderBy("year")
+    winners = _top(spark, tables_dir, 1).select("year", "name").orderBy("year")
     path = write_table(winners.coalesce(1), f"{out}/winners")
     return spark.read.parquet(path).orderBy("year")
 

@@ -111,3 +111,19 @@ def test_range_query_uses_context_before_the_range(spark, tmp_path):
     tariff(spark).write.parquet(str(tables / "toll_tariff.parquet"))
     out = {r[0]: r[1] for r in tolls.daily_revenue_range(spark, str(tables)).collect()}
     assert out == {dt.date(2026, 3, 10): 20}
+
+
+def test_position_in_groups_equals_row_number(spark):
+    from keelson.operators.sequences import position_in_groups
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["2001", "2002", None]), f"n{i}", rng.choice([None, 1.0, 2.0, 3.0])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "year string, name string, total double").repartition(5)
+    order = [F.col("total").desc_nulls_last(), F.col("name").asc_nulls_first()]
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = position_in_groups(df, ["year"], order).select("year", "name", "rnk").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = df.withColumn("rnk", F.row_number().over(Window.partitionBy("year").orderBy(*order))).select("year", "name", "rnk")
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want.collect()), key=str)
