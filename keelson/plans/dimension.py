@@ -269,3 +269,20 @@ def customer_email_clusters(spark: SparkSession, tables_dir: str, max_rounds: in
 def dimension_history_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole dimension sorted by customer and start date, NULLs first."""
     return _target(spark, tables_dir).orderBy(F.col("customer_id").asc_nulls_first(), F.col("start_date").asc_nulls_first())
+
+
+def scd2_change_details(spark: SparkSession, tables_dir: str, b: int = 1) -> DataFrame:
+    """For every changed pair of batch ``b``, the tracked columns whose values differ
+    (NULL equal to NULL), old and new; an empty list marks a change the fingerprint saw
+    only through NULLs moving between columns."""
+    pairs = dims.changed_pairs(_target(spark, tables_dir), _batch(spark, tables_dir, b), SPEC)
+    changed = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"t_{c}")), F.lit(c)) for c in SPEC.tracked]),
+        lambda x: x.isNotNull(),
+    )
+    return pairs.select(
+        "customer_id",
+        F.col("t_start_date").alias("start_date"),
+        "update_date",
+        changed.alias("changed_columns"),
+    )

@@ -147,3 +147,11 @@ SELECT src AS customer_id, min(dst) AS cluster_id, count(*) AS cluster_size FROM
 DIMENSION_HISTORY_LISTING_SQL = """
 SELECT * FROM customer_dim ORDER BY customer_id ASC NULLS FIRST, start_date ASC NULLS FIRST
 """
+
+SCD2_CHANGE_DETAILS_SQL = _PARTS + """
+SELECT customer_id, t_start AS start_date, update_date,
+       list_filter([CASE WHEN name IS DISTINCT FROM t_name THEN 'name' END,
+                    CASE WHEN city IS DISTINCT FROM t_city THEN 'city' END,
+                    CASE WHEN email IS DISTINCT FROM t_email THEN 'email' END], lambda x: x IS NOT NULL) AS changed_columns
+FROM changed
+"""
