@@ -63,6 +63,7 @@ def header(*names):
 
 def test_statuses(spark):
     good = {"meta": header("Year", "First Name", "Count"), "data": [["2001", "ADA", "12"], ["2001", "KAI", 9]]}
+    # Deliberately broken payloads, made up for this test.
     payloads = [
         b64(good, wrap=True),
         b"QUJD!Q",
@@ -119,6 +120,7 @@ def test_counts_are_numbers_and_text_fails(spark):
 def test_feed_lines(spark):
     from keelson.sources import order_feed
 
+    # Made-up export lines, several of them deliberately malformed.
     lines = [
         '{"order_id":"O1","customer":{"customer_id":"C1"},"items":[{"price":2.5,"quantity":"3"},null,{"quantity":"two"}]}',
         '{"order_id":7}', "[1]", "null", "", '{"order_id":"O2"', '{"order_date":"2024-01-01"}',
