@@ -58,9 +58,6 @@ class BatchStore:
         paths = [f"{a}/{part}" for _, a in self.committed(before) if exists(self.spark, f"{a}/{part}")]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # Each attempt folder is its own table root (it may be partitioned), so they are
-        # read one by one and concatenated.
-        out = self.spark.read.schema(schema).parquet(paths[0])
-        for p in paths[1:]:
-            out = out.unionByName(self.spark.read.schema(schema).parquet(p))
-        return out
+        # One scan over all committed folders: the file listing is done in parallel and
+        # filters reach each file's row-group statistics.
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -5,7 +5,8 @@ written to a side table by their own file sink. Of the remaining rows, one copy
 every transaction counts: Structured Streaming's state store remembers every
 transaction id seen (or, with ``dedupe_horizon``, those seen within that much arrival
 time, which bounds the state). Each micro-batch appends its new crossings to a log
-partitioned by crossing date and re-prices only the days it can affect: a new crossing
+(sorted by crossing date, so row-group statistics skip other days) and re-prices only
+the days it can affect: a new crossing
 changes charges at most ``repeat window`` later, so the days of the new rows and the
 day after are recomputed from the log, reading one day of context before. The totals
 table is small (one row per day) and each batch commits a new version.
@@ -69,7 +70,7 @@ class TollRevenueSink:
             .drop("n_copies")
             .withColumn("crossing_date", F.to_date("crossing_time"))
         )
-        fresh.write.partitionBy("crossing_date").parquet(f"{attempt}/log")
+        fresh.sortWithinPartitions("crossing_date").write.parquet(f"{attempt}/log")
         new_log = spark.read.schema(_LOG).parquet(f"{attempt}/log")
         touched = [r[0] for r in new_log.select("crossing_date").distinct().collect()]
         affected = set()
