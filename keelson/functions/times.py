@@ -25,8 +25,9 @@ def parse_local_time(text: Column) -> Column:
     s = strip_spaces(text)
     has_seconds = F.regexp_extract(s, LOCAL_TIME_PATTERN, 6) != ""
     seconds = F.when(has_seconds, _group(s, LOCAL_TIME_PATTERN, 6)).otherwise(F.lit(0))
+    # Seconds of 60 would roll into the next minute; they are not a real time.
     return F.when(
-        s.rlike(LOCAL_TIME_PATTERN),
+        s.rlike(LOCAL_TIME_PATTERN) & (seconds < 60),
         F.try_make_timestamp_ntz(
             _group(s, LOCAL_TIME_PATTERN, 1),
             _group(s, LOCAL_TIME_PATTERN, 2),

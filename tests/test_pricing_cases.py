@@ -28,7 +28,8 @@ def charges(spark, rows):
 
 def test_time_parsing(spark):
     df = spark.createDataFrame(
-        [(" 2026-03-01 10:00 ",), ("2026-03-01T10:00:59",), ("2026-02-30 10:00",), ("2026-03-01 24:00",), ("N/A",), ("",), (None,)],
+        [(" 2026-03-01 10:00 ",), ("2026-03-01T10:00:59",), ("2026-02-30 10:00",), ("2026-03-01 24:00",), ("N/A",), ("",), (None,),
+         ("2026-03-01 10:00:60",), ("2026-03-01 10:60",)],
         "crossing_time string",
     )
     out = [(r[0], r[1]) for r in pricing.type_crossings(df).collect()]
@@ -40,6 +41,8 @@ def test_time_parsing(spark):
         (None, True),
         (None, True),
         (None, False),
+        (None, True),
+        (None, True),
     ]
 
 
