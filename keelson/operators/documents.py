@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 
 from keelson.functions.numbers import price_value, quantity_value, valid_price, valid_quantity
 
-__all__ = ["valid_quantity", "quantity_value"]
-
 CUSTOMER_FIELDS = {"customer_id": "customer_id", "customer_name": "name", "customer_email": "email"}
 ITEM_FIELDS = {"product_id": "product_id", "product_name": "product_name", "price": "price", "quantity": "quantity"}
 

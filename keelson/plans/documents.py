@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.numbers import quantity_value, valid_quantity
 from keelson.functions.times import is_iso_date
 from keelson.operators import documents as docs_ops
-from keelson.operators.common import labelled_counts
 from keelson.sources import order_feed
 from keelson.sources.tables import read_table, write_table
 from keelson.workspace import run_folder
@@ -108,9 +108,9 @@ def top_product_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _docs(spark, tables_dir).where(is_iso_date(F.col("order_date")))
     items = docs_ops.doc_order_items(d, keys=("order_date",))
     totals = (
-        items.where(F.col("product_id").isNotNull() & docs_ops.valid_quantity(F.col("quantity")))
+        items.where(F.col("product_id").isNotNull() & valid_quantity(F.col("quantity")))
         .groupBy(F.substring("order_date", 1, 7).alias("month"), "product_id")
-        .agg(F.sum(docs_ops.quantity_value(F.col("quantity"))).alias("total_quantity"))
+        .agg(F.sum(quantity_value(F.col("quantity"))).alias("total_quantity"))
     )
     best = F.min(F.struct((-F.col("total_quantity")).alias("neg"), F.col("product_id").alias("p")))
     return totals.groupBy("month").agg(best.alias("__b")).select(
@@ -235,10 +235,3 @@ def order_docs_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_table(merged, f"{run_folder(spark, 'order_docs_upsert')}/orders")
     return spark.read.parquet(path)
 
-
-__all__ = [
-    "customer_order_summary", "doc_customer_conflicts", "doc_customers", "doc_customers_missing_from_dimension",
-    "doc_distinct_customers", "doc_order_items", "doc_orders", "item_field_quality", "labelled_counts",
-    "order_daily_sales", "order_docs_normalize_job", "order_docs_upsert_job", "order_feed_ingest_job",
-    "order_item_counts", "orders_by_current_city", "top_product_per_month",
-]
