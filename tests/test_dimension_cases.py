@@ -118,3 +118,19 @@ def test_merge_job_refuses_to_overwrite_input(spark):
 
     with pytest.raises(ValueError):
         merge_dimension(spark, "/some/where", "/up", "/some/where/", 1)
+
+
+def test_late_update_gives_inverted_interval(spark):
+    target = spark.createDataFrame([open_row(1, "A", "x", "e", start="2024-05-01")], TARGET)
+    source = spark.createDataFrame([(1, "A", "y", "e", "2024-02-01")], SOURCE)
+    closed = [r for r in rows(dims.merge(target, source)) if r[6] == "N"]
+    assert closed == [(1, "A", "x", "e", "2024-05-01", "2024-02-01", "N")]
+
+
+def test_replaying_a_batch_in_keep_mode_changes_nothing(spark):
+    target, source = sample(spark)
+    once = dims.merge_keep_unchanged(target, source)
+    twice = dims.merge_keep_unchanged(once, source)
+    assert rows(twice) == rows(once)
+    opened = [r for r in rows(once) if r[6] == "Y"]
+    assert len({r[0] for r in opened}) == len(opened)

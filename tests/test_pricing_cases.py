@@ -130,3 +130,17 @@ def test_position_in_groups_equals_row_number(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = df.withColumn("rnk", F.row_number().over(Window.partitionBy("year").orderBy(*order))).select("year", "name", "rnk")
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_partition_count_changes_no_result(spark, data_root):
+    from keelson.plans import tolls
+
+    tables = f"{data_root}/sf0.01"
+    results = []
+    for n in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append(sorted(map(tuple, tolls.crossing_charges(spark, tables).collect()), key=str))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
