@@ -93,5 +93,21 @@ def accepted_orders(parsed: DataFrame, carry: tuple[str, ...] = ("file_name", "e
     return parsed.where("__ok").select(*carry, "order_id", "order_date", "customer", "items")
 
 
+def rejection_reason(line: Column) -> Column:
+    """Why a line is not accepted (NULL for accepted lines)."""
+    doc = F.try_parse_json(line)
+    order_id = F.variant_get(doc, "$.order_id", "variant")
+    return (
+        F.when(line.isNull() | (F.trim(line) == ""), "empty")
+        .when(doc.isNull(), "invalid_json")
+        .when(F.json_object_keys(line).isNull(), "not_an_object")
+        .when(order_id.isNull() | F.is_variant_null(order_id), "no_order_id")
+        .when(F.schema_of_variant(order_id) != F.lit("STRING"), "order_id_not_text")
+    )
+
+
 def rejected_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
-    return parsed.where(~F.col("__ok")).select("file_name", "line_no", F.col(line_col).alias("raw_text"))
+    """Rejected lines with their position, raw text and reason, for the quarantine."""
+    return parsed.where(~F.col("__ok")).select(
+        "file_name", "line_no", F.col(line_col).alias("raw_text"), rejection_reason(F.col(line_col)).alias("reason")
+    )

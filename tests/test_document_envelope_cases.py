@@ -132,7 +132,8 @@ def test_feed_lines(spark):
     assert [r["order_id"] for r in ok] == ["O1"]
     items = ok[0]["items"]
     assert (items[0]["price"], items[0]["quantity"]) == (2.5, 3) and items[1] is None and items[2]["quantity"] is None
-    assert order_feed.rejected_lines(parsed).count() == 6
+    reasons = [r["reason"] for r in order_feed.rejected_lines(parsed).orderBy("line_no").collect()]
+    assert reasons == ["order_id_not_text", "not_an_object", "not_an_object", "empty", "invalid_json", "no_order_id"]
     assert parsed.schema["items"].dataType == T.ArrayType(order_feed.ITEM)
 
 
