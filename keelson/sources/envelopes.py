@@ -122,14 +122,17 @@ def deliveries(envelopes: DataFrame, path: str = "path", modified: str = "modifi
     """One row per distinct delivery ``(path, modified_at)`` with ``superseded`` true
     when the same path was delivered again later. Copies of a delivery collapse.
 
-    A single shuffle by path: copies and re-deliveries of a path meet in one task.
+    A single shuffle by path: copies and re-deliveries of a path meet in one task, and
+    both windows share that partitioning. A copy sorts right after an equal delivery
+    time, so it is the row whose predecessor has the same time.
     """
-    w = Window.partitionBy(path, modified).orderBy(F.col(modified))
+    in_order = Window.partitionBy(path).orderBy(F.col(modified))
     latest = F.max(modified).over(Window.partitionBy(path))
+    previous = F.lag(modified).over(in_order)
     return (
-        envelopes.withColumn("__copy", F.row_number().over(w))
-        .where("__copy = 1")
-        .drop("__copy")
+        envelopes.withColumn("__prev", previous)
+        .where(F.col("__prev").isNull() | (F.col("__prev") != F.col(modified)))
+        .drop("__prev")
         .withColumn("superseded", F.col(modified) < latest)
     )
 
