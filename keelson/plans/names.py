@@ -154,20 +154,23 @@ def name_counts_by_county_sex(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def name_popularity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each name's total and rank next to its previous year's."""
+    """Each name's total and rank next to its previous year's.
+
+    One window per name over its years (a name has one row per year): the previous
+    row counts only when its year is exactly one less.
+    """
     ranked = _ranked(spark, tables_dir).where(F.col("year").rlike(r"^[0-9]+$"))
-    cur = ranked.withColumn("__y", F.col("year").cast("decimal(38,0)")).alias("c")
-    prev = ranked.select(
-        F.col("name").alias("p_name"),
-        (F.col("year").cast("decimal(38,0)") + 1).alias("p_y"),
-        F.col("total_counts").alias("prev_total"),
-        F.col("rnk").alias("prev_rnk"),
-    )
-    joined = cur.join(prev, F.col("name").eqNullSafe(F.col("p_name")) & (F.col("__y") == F.col("p_y")), "left")
-    return joined.select(
-        "name", "year", "total_counts", "rnk", "prev_total", "prev_rnk",
-        (F.col("total_counts") - F.col("prev_total")).alias("delta"),
-    )
+    y = F.col("year").cast("decimal(38,0)")
+    by_year = Window.partitionBy("name").orderBy(y)
+    follows = F.lag(y).over(by_year) == y - 1
+    return ranked.select(
+        "name",
+        "year",
+        "total_counts",
+        "rnk",
+        F.when(follows, F.lag("total_counts").over(by_year)).alias("prev_total"),
+        F.when(follows, F.lag("rnk").over(by_year)).alias("prev_rnk"),
+    ).withColumn("delta", F.col("total_counts") - F.col("prev_total"))
 
 
 def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
