@@ -236,8 +236,10 @@ def customer_email_clusters(spark: SparkSession, tables_dir: str, max_rounds: in
     """Customers linked through shared normalised e-mail addresses, as connected groups.
 
     Minimum-label propagation over the bipartite customer/e-mail graph: each round every
-    e-mail takes the smallest label of its customers and every customer the smallest
-    label of its e-mails. Labels are checkpointed each round so lineage stays short.
+    e-mail takes the smallest label of its customers, every customer the smallest label
+    of its e-mails, and then the label of its label (pointer jumping), which halves the
+    distance a label still has to travel along a chain. Labels are checkpointed each
+    round so lineage stays short; the loop ends when no label moves.
     """
     dim = _target(spark, tables_dir).where(F.col("customer_id").isNotNull())
     email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
@@ -251,11 +253,21 @@ def customer_email_clusters(spark: SparkSession, tables_dir: str, max_rounds: in
     for _ in range(max_rounds):
         by_email = edges.join(labels, "customer_id").groupBy("e").agg(F.min("label").alias("elabel"))
         pulled = edges.join(by_email, "e").groupBy("customer_id").agg(F.min("elabel").alias("nlabel"))
-        nxt = (
-            labels.join(pulled, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("__moved"))
-            .checkpoint()
+        stepped = labels.join(pulled, "customer_id", "left").select(
+            "customer_id", "label", F.least("label", F.coalesce("nlabel", "label")).alias("next")
         )
+        jumped = stepped.alias("a").join(
+            labels.select(F.col("customer_id").alias("__via"), F.col("label").alias("__via_label")),
+            F.col("a.next") == F.col("__via"),
+            "left",
+        )
+        nxt = jumped.select(
+            "customer_id",
+            F.least("next", F.coalesce("__via_label", "next")).alias("new_label"),
+            "label",
+        ).select(
+            "customer_id", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("__moved")
+        ).checkpoint()
         moved = nxt.where("__moved").limit(1).count()
         labels = nxt.drop("__moved")
         if moved == 0:

@@ -134,3 +134,21 @@ def test_replaying_a_batch_in_keep_mode_changes_nothing(spark):
     assert rows(twice) == rows(once)
     opened = [r for r in rows(once) if r[6] == "Y"]
     assert len({r[0] for r in opened}) == len(opened)
+
+
+def test_email_clusters_follow_long_chains(spark, tmp_path):
+    from keelson.plans.dimension import customer_email_clusters
+
+    # A made-up chain: customer i shares an address with customer i + 1.
+    n = 40
+    rows = []
+    for i in range(1, n + 1):
+        rows.append(open_row(i, "N", "C", f" Link{i}@x.test "))
+        rows.append(open_row(i, "N", "C", f"link{i + 1}@x.test"))
+    rows.append(open_row(100, "N", "C", None))
+    rows.append(open_row(101, "N", "C", "  "))
+    tables = tmp_path / "tables"
+    spark.createDataFrame(rows, TARGET).write.parquet(str(tables / "customer_dim.parquet"))
+    out = {r[0]: (r[1], r[2]) for r in customer_email_clusters(spark, str(tables)).collect()}
+    assert all(out[i] == (1, n) for i in range(1, n + 1))
+    assert out[100] == (100, 1) and out[101] == (101, 1)
