@@ -37,14 +37,13 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status row per delivery: records held, first failing check, superseded."""
-    parsed = env.parse(env.decode(env.deliveries(_envelopes(spark, tables_dir))))
-    return parsed.select("path", "modified_at", "n_records", "status", "superseded")
+    status = env.delivery_status(_envelopes(spark, tables_dir))
+    return status.select("path", "modified_at", "n_records", "status", "superseded")
 
 
 def envelope_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered column names of every delivery that has a header list."""
-    parsed = env.parse(env.decode(env.deliveries(_envelopes(spark, tables_dir))))
-    return env.header_columns(parsed)
+    return env.header_columns(env.delivery_status(_envelopes(spark, tables_dir)))
 
 
 def envelope_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

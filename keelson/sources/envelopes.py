@@ -118,23 +118,24 @@ def _status(n_bytes: Column, text: Column, is_object: Column, entries: Column, n
     )
 
 
-def deliveries(envelopes: DataFrame, path: str = "path", modified: str = "modified_at") -> DataFrame:
-    """One row per distinct delivery ``(path, modified_at)`` with ``superseded`` true
-    when the same path was delivered again later. Copies of a delivery collapse.
+def distinct_deliveries(envelopes: DataFrame, path: str = "path", modified: str = "modified_at") -> DataFrame:
+    """One row per delivery ``(path, modified_at)``; copies collapse map-side before the
+    shuffle, so many copies of one file never meet in one task."""
+    return envelopes.dropDuplicates([path, modified])
 
-    A single shuffle by path: copies and re-deliveries of a path meet in one task, and
-    both windows share that partitioning. A copy sorts right after an equal delivery
-    time, so it is the row whose predecessor has the same time.
+
+def delivery_status(envelopes: DataFrame, path: str = "path", modified: str = "modified_at") -> DataFrame:
+    """Status, record count and header of every distinct delivery, with ``superseded``
+    true when the same path was delivered again later.
+
+    Every row is decoded and checked where it is read; only the small result columns
+    are then de-duplicated and compared per path, so file contents are never shuffled.
     """
-    in_order = Window.partitionBy(path).orderBy(F.col(modified))
-    latest = F.max(modified).over(Window.partitionBy(path))
-    previous = F.lag(modified).over(in_order)
-    return (
-        envelopes.withColumn("__prev", previous)
-        .where(F.col("__prev").isNull() | (F.col("__prev") != F.col(modified)))
-        .drop("__prev")
-        .withColumn("superseded", F.col(modified) < latest)
+    parsed = parse(decode(envelopes)).select(
+        path, modified, "n_bytes", "n_records", "status", "header", "__entries"
     )
+    latest = F.max(modified).over(Window.partitionBy(path))
+    return parsed.dropDuplicates([path, modified]).withColumn("superseded", F.col(modified) < latest)
 
 
 def latest_deliveries(envelopes: DataFrame, path: str = "path", modified: str = "modified_at") -> DataFrame:

@@ -40,7 +40,7 @@ class EnvelopeSink:
             return
         attempt = self.store.new_attempt(batch_id)
         known = self.store.read("deliveries", _DELIVERIES, before=batch_id).select("path", "modified_at")
-        fresh = env.deliveries(batch).drop("superseded").join(known, ["path", "modified_at"], "left_anti")
+        fresh = env.distinct_deliveries(batch).join(known, ["path", "modified_at"], "left_anti")
         parsed = env.parse(env.decode(fresh)).drop("json_text").checkpoint()
         parsed.select("path", "modified_at", "status").write.parquet(f"{attempt}/deliveries")
         env.quarantine(parsed).write.parquet(f"{attempt}/quarantine")
