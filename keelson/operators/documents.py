@@ -39,32 +39,6 @@ def _element_type(df: DataFrame, array_col: str) -> T.DataType:
     return dtype.elementType
 
 
-def item_field(df: DataFrame, array_col: str, element: Column, key: str) -> Column:
-    return _lookup(element, _element_type(df, array_col), key)
-
-
-def doc_customers(docs: DataFrame, column: str = "customer", fields: dict[str, str] = CUSTOMER_FIELDS) -> DataFrame:
-    """The embedded customer of every document, one row per document (no de-duplication)."""
-    return docs.select(*[nested_field(docs, column, key).cast("string").alias(out) for out, key in fields.items()])
-
-
-def doc_orders(docs: DataFrame, column: str = "customer") -> DataFrame:
-    """Every document's order header with its customer key."""
-    return docs.select("order_id", "order_date", nested_field(docs, column, "customer_id").cast("string").alias("customer_id"))
-
-
-def doc_order_items(
-    docs: DataFrame, array_col: str = "items", keys: tuple[str, ...] = ("order_id",), fields: dict[str, str] = ITEM_FIELDS
-) -> DataFrame:
-    """One row per element of the item list with its parent keys; a NULL or empty list
-    gives no rows and a NULL element gives one row of NULL fields."""
-    exploded = docs.select(*keys, F.explode(array_col).alias("__item"))
-    etype = _element_type(docs, array_col)
-    return exploded.select(
-        *keys, *[_lookup(F.col("__item"), etype, key).cast("string").alias(out) for out, key in fields.items()]
-    )
-
-
 def item_count(docs: DataFrame, array_col: str = "items") -> Column:
     """Number of elements, NULL elements included; 0 for a NULL list."""
     return F.when(F.col(array_col).isNull(), F.lit(0)).otherwise(F.size(array_col)).cast("bigint")

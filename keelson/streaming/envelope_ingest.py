@@ -32,8 +32,9 @@ _ROWS = T.StructType(
 
 
 class EnvelopeSink:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 100):
         self.store = BatchStore(spark, root)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.committed_attempt(batch_id):
@@ -46,6 +47,8 @@ class EnvelopeSink:
         env.quarantine(parsed).write.parquet(f"{attempt}/quarantine")
         env.rows_of(parsed, keys=("path", "modified_at")).write.parquet(f"{attempt}/rows")
         self.store.commit(attempt)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact({"deliveries": _DELIVERIES, "rows": _ROWS}, batch_id)
 
     def loaded(self) -> DataFrame:
         deliveries = self.store.read("deliveries", _DELIVERIES)

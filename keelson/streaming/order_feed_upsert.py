@@ -28,8 +28,9 @@ _IMAGES = T.StructType(
 
 
 class OrderFeedSink:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 100):
         self.store = BatchStore(spark, root)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.committed_attempt(batch_id):
@@ -39,6 +40,8 @@ class OrderFeedSink:
         order_feed.rejected_lines(parsed).write.parquet(f"{attempt}/quarantine")
         order_feed.accepted_orders(parsed).write.parquet(f"{attempt}/images")
         self.store.commit(attempt)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact({"images": _IMAGES}, batch_id)
 
     def collection(self, docs: DataFrame) -> DataFrame:
         return latest_images(docs, self.store.read("images", _IMAGES))

@@ -48,9 +48,10 @@ def is_late(late_after: _dt.timedelta = LATE_AFTER) -> F.Column:
 class TollRevenueSink:
     """``foreachBatch`` handler that keeps the daily totals under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, tariff: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, tariff: DataFrame, compact_every: int = 100):
         self.store = BatchStore(spark, root)
         self.tariff = tariff
+        self.compact_every = compact_every
 
     def totals(self, before: int | None = None) -> DataFrame:
         versions = self.store.committed(before)
@@ -88,6 +89,8 @@ class TollRevenueSink:
             previous = previous.where(keep).unionByName(recomputed)
         previous.coalesce(1).write.parquet(f"{attempt}/totals")
         self.store.commit(attempt)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact({"log": _LOG}, batch_id)
 
     def _recompute(self, batch_id: int, affected: set, new_log: DataFrame) -> DataFrame:
         dated = sorted(d for d in affected if d is not None)
@@ -117,6 +120,7 @@ def run_toll_revenue_stream(
     files_per_batch: int = 1,
     late_after: _dt.timedelta = LATE_AFTER,
     dedupe_horizon: _dt.timedelta | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
     """Process every crossing file that has landed under ``landing`` (Parquet, in file
     order) and return the current daily totals; late rows go to ``<root>/late``.
@@ -125,6 +129,7 @@ def run_toll_revenue_stream(
     where the last run stopped. Without ``dedupe_horizon`` duplicate detection is exact
     and its state grows with the number of transactions (use the RocksDB state store
     provider for large streams); with it, state is kept for that much arrival time.
+    Every ``compact_every`` batches the crossing log is compacted into one folder.
     """
     stream = (
         spark.readStream.schema(TOLL_CROSSINGS)
@@ -145,7 +150,7 @@ def run_toll_revenue_stream(
         first_seen = on_time.dropDuplicates(["txn_id"])
     else:
         first_seen = on_time.withWatermark("received_at", f"{int(dedupe_horizon.total_seconds())} seconds").dropDuplicatesWithinWatermark(["txn_id"])
-    sink = TollRevenueSink(spark, root, tariff)
+    sink = TollRevenueSink(spark, root, tariff, compact_every)
     query = (
         first_seen.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/checkpoint")

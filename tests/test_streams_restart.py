@@ -69,3 +69,18 @@ def test_envelope_stream_replaces_redelivered_paths(spark):
     assert sorted(map(tuple, rows)) == [("a", "DEE")]
     quarantined = spark.read.parquet(*[f"{a}/quarantine" for _, a in BatchStore(spark, f"{root}/s").committed()])
     assert [tuple(r) for r in quarantined.select("path", "reason").collect()] == [("b", "no_data")]
+
+
+def test_compaction_keeps_every_row_once(spark):
+    root = run_folder(spark, "compaction-test")
+    store = BatchStore(spark, root)
+    schema = "k int"
+    for b in range(5):
+        attempt = store.new_attempt(b)
+        spark.createDataFrame([(b,), (b + 10,)], schema).write.parquet(f"{attempt}/rows")
+        store.commit(attempt)
+        if b == 2:
+            store.compact({"rows": schema}, 2)
+    assert sorted(r[0] for r in store.read("rows", schema).collect()) == [0, 1, 2, 3, 4, 10, 11, 12, 13, 14]
+    assert sorted(r[0] for r in store.read("rows", schema, before=2).collect()) == [0, 1, 10, 11]
+    assert store.compact({"rows": schema}, 2) is None
