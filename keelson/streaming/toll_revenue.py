@@ -1,10 +1,13 @@
 """Daily toll revenue maintained continuously from a stream of crossings.
 
 Rows received more than ``late_after`` after their crossing time are excluded and
-written to a side table by their own file sink. Of the remaining rows, one copy of
-every transaction counts: Structured Streaming's state store remembers every
-transaction id seen (or, with ``dedupe_horizon``, those seen within that much arrival
-time, which bounds the state). Each micro-batch appends its new crossings to a log
+written to a side table by their own file sink. Of the remaining rows, the copy of
+each transaction received first counts. By default this is exact: each micro-batch
+keeps its earliest copy per transaction and drops transactions already in the log
+(a scan of the log's narrow ``txn_id`` column, compacted every ``compact_every``
+batches). With ``dedupe="state"`` Structured Streaming's state store remembers the
+transaction ids instead (bounded per-batch cost; with ``dedupe_horizon`` also bounded
+state), but within one micro-batch any on-time copy may be the one kept. Each micro-batch appends its new crossings to a log
 (sorted by crossing date, so row-group statistics skip other days) and re-prices only
 the days it can affect: a new crossing
 changes charges at most ``repeat window`` later, so the days of the new rows and the
@@ -48,10 +51,13 @@ def is_late(late_after: _dt.timedelta = LATE_AFTER) -> F.Column:
 class TollRevenueSink:
     """``foreachBatch`` handler that keeps the daily totals under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, tariff: DataFrame, compact_every: int = 100):
+    def __init__(
+        self, spark: SparkSession, root: str, tariff: DataFrame, compact_every: int = 100, exact: bool = True
+    ):
         self.store = BatchStore(spark, root)
         self.tariff = tariff
         self.compact_every = compact_every
+        self.exact = exact
 
     def totals(self, before: int | None = None) -> DataFrame:
         versions = self.store.committed(before)
@@ -60,8 +66,8 @@ class TollRevenueSink:
         return self.store.spark.read.schema(_TOTALS).parquet(f"{versions[-1][1]}/totals")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """``batch`` holds crossings that are not late and whose transaction id has not
-        been seen in an earlier batch."""
+        """``batch`` holds crossings that are not late (in ``state`` mode, also not seen
+        in an earlier batch)."""
         if self.store.committed_attempt(batch_id):
             return
         spark = batch.sparkSession
@@ -71,6 +77,9 @@ class TollRevenueSink:
             .drop("n_copies")
             .withColumn("crossing_date", F.to_date("crossing_time"))
         )
+        if self.exact:
+            seen = self.store.read("log", _LOG, before=batch_id).select("txn_id")
+            fresh = fresh.join(seen, "txn_id", "left_anti")
         fresh.sortWithinPartitions("crossing_date").write.parquet(f"{attempt}/log")
         new_log = spark.read.schema(_LOG).parquet(f"{attempt}/log")
         touched = [r[0] for r in new_log.select("crossing_date").distinct().collect()]
@@ -119,6 +128,7 @@ def run_toll_revenue_stream(
     root: str,
     files_per_batch: int = 1,
     late_after: _dt.timedelta = LATE_AFTER,
+    dedupe: str = "exact",
     dedupe_horizon: _dt.timedelta | None = None,
     compact_every: int = 100,
 ) -> DataFrame:
@@ -126,11 +136,13 @@ def run_toll_revenue_stream(
     order) and return the current daily totals; late rows go to ``<root>/late``.
 
     Checkpoints live under ``root``, so calling again after more files land resumes
-    where the last run stopped. Without ``dedupe_horizon`` duplicate detection is exact
-    and its state grows with the number of transactions (use the RocksDB state store
-    provider for large streams); with it, state is kept for that much arrival time.
-    Every ``compact_every`` batches the crossing log is compacted into one folder.
+    where the last run stopped. ``dedupe`` is ``"exact"`` (the earliest copy received
+    always counts) or ``"state"`` (state-store de-duplication; exact ids across batches,
+    state growing with transactions unless ``dedupe_horizon`` bounds it). Every
+    ``compact_every`` batches the crossing log is compacted into one folder.
     """
+    if dedupe not in ("exact", "state"):
+        raise ValueError("dedupe must be 'exact' or 'state'")
     stream = (
         spark.readStream.schema(TOLL_CROSSINGS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -146,11 +158,14 @@ def run_toll_revenue_stream(
         .start()
     )
     on_time = typed.where(~is_late(late_after))
-    if dedupe_horizon is None:
+    if dedupe == "exact":
+        first_seen = on_time
+    elif dedupe_horizon is None:
         first_seen = on_time.dropDuplicates(["txn_id"])
     else:
-        first_seen = on_time.withWatermark("received_at", f"{int(dedupe_horizon.total_seconds())} seconds").dropDuplicatesWithinWatermark(["txn_id"])
-    sink = TollRevenueSink(spark, root, tariff, compact_every)
+        horizon = f"{int(dedupe_horizon.total_seconds())} seconds"
+        first_seen = on_time.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["txn_id"])
+    sink = TollRevenueSink(spark, root, tariff, compact_every, exact=dedupe == "exact")
     query = (
         first_seen.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{root}/checkpoint")

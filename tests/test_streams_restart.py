@@ -84,3 +84,17 @@ def test_compaction_keeps_every_row_once(spark):
     assert sorted(r[0] for r in store.read("rows", schema).collect()) == [0, 1, 2, 3, 4, 10, 11, 12, 13, 14]
     assert sorted(r[0] for r in store.read("rows", schema, before=2).collect()) == [0, 1, 10, 11]
     assert store.compact({"rows": schema}, 2) is None
+
+
+def test_earliest_copy_counts_even_when_copies_differ(spark):
+    root = run_folder(spark, "toll-stream-copies")
+    glob = f"{root}/landing/*/*.parquet"
+    # Made-up copies of one transaction: the earliest has no class, later ones do.
+    land(spark, [(1, "P1", None, "2026-03-01 08:00", T0 + dt.timedelta(hours=8, minutes=1)),
+                 (1, "P1", "truck", "2026-03-01 08:00", T0 + dt.timedelta(hours=9)),
+                 (2, "P2", "car", "2026-03-01 09:00", T0 + dt.timedelta(hours=9))],
+         TOLL_CROSSINGS, f"{root}/landing/f1")
+    land(spark, [(1, "P1", "bus", "2026-03-01 08:00", T0 + dt.timedelta(hours=10))],
+         TOLL_CROSSINGS, f"{root}/landing/f2")
+    totals = {r[0]: r[1] for r in run_toll_revenue_stream(spark, glob, tariff(spark), f"{root}/s").collect()}
+    assert totals == {dt.date(2026, 3, 1): 40}
