@@ -55,3 +55,11 @@ def parse_iso_date(text: Column) -> Column:
 def is_iso_date(text: Column) -> Column:
     """True when ``text`` is exactly a valid ``yyyy-MM-dd`` calendar date."""
     return F.coalesce(parse_iso_date(text).isNotNull(), F.lit(False))
+
+
+def truncate_to_hour(ts: Column) -> Column:
+    """Start of the clock hour of a TIMESTAMP_NTZ, staying zone-free (``date_trunc``
+    would return a zoned timestamp that depends on the session time zone)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0).cast("decimal(16,6)")
+    )

@@ -21,6 +21,13 @@ _BUCKET = "__seq_bucket"
 _CARRY = "__seq_carry"
 
 
+def _time_bucket(df: DataFrame, time_col: str, unit: str) -> Column:
+    """Whole ``unit`` steps since 1970 in the column's own type: monotone in time and
+    independent of the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast(df.schema[time_col].dataType)
+    return F.timestamp_diff(unit.upper(), epoch, F.col(time_col))
+
+
 def _sort_keys(order: list[str]) -> list[Column]:
     return [F.col(_CARRY).desc(), *[F.col(c).asc_nulls_first() for c in order]]
 
@@ -71,9 +78,7 @@ def previous_in_sequence(
 ) -> DataFrame:
     """Add ``out_col`` = ``time_col`` of the previous row per entity, ordered by time
     (NULL first) then ``tie_col``; buckets are ``bucket_unit`` slices of time."""
-    return previous_value(
-        df, entity, [time_col, tie_col], time_col, out_col, F.date_trunc(bucket_unit, F.col(time_col))
-    )
+    return previous_value(df, entity, [time_col, tie_col], time_col, out_col, _time_bucket(df, time_col, bucket_unit))
 
 
 def running_total(
@@ -87,7 +92,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``out_col`` = running sum of ``value_col`` per entity in (time, tie) order,
     including the current row. Rows with a NULL time come first."""
-    base = df.withColumn(_BUCKET, F.date_trunc(bucket_unit, F.col(time_col))).withColumn(_CARRY, F.lit(False))
+    base = df.withColumn(_BUCKET, _time_bucket(df, time_col, bucket_unit)).withColumn(_CARRY, F.lit(False))
     per_bucket = base.groupBy(*entity, _BUCKET).agg(F.sum(value_col).alias(value_col))
     before = (
         Window.partitionBy(*entity)

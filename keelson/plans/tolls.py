@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.times import truncate_to_hour
 from keelson.operators import pricing
 from keelson.operators.common import broadcast_if_small
 from keelson.operators.sequences import previous_in_sequence, running_total
@@ -187,7 +188,7 @@ def vehicle_trip_sessions(
 def hourly_crossing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crossings and distinct plates per clock hour."""
     crossings = _deduped(spark, tables_dir).where(F.col("crossing_time").isNotNull())
-    return crossings.groupBy(F.date_trunc("hour", "crossing_time").alias("hour_start")).agg(
+    return crossings.groupBy(truncate_to_hour(F.col("crossing_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_crossings"), F.count_distinct("vehicle_no").alias("n_vehicles")
     )
 
