@@ -82,9 +82,11 @@ def daily_revenue_range(
     start = _dt.datetime.fromisoformat(from_date)
     end = _dt.datetime.fromisoformat(to_date) + _dt.timedelta(days=1)
     context_start = start - pricing.REPEAT_WINDOW
+    # Text literals keep the bounds zone-free (a datetime literal would pass through
+    # the session time zone).
     crossings = _deduped(spark, tables_dir).where(
-        (F.col("crossing_time") >= F.lit(context_start).cast("timestamp_ntz"))
-        & (F.col("crossing_time") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("crossing_time") >= F.lit(context_start.isoformat(sep=" ")).cast("timestamp_ntz"))
+        & (F.col("crossing_time") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
     charged = pricing.charge_crossings(pricing.with_previous_crossing(crossings), _tariff(spark, tables_dir))
     in_range = charged.where(F.col("crossing_date").between(F.lit(start.date()), F.lit(end.date() - _dt.timedelta(days=1))))

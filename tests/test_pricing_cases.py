@@ -144,3 +144,18 @@ def test_partition_count_changes_no_result(spark, data_root):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_session_time_zone_changes_no_result(spark, data_root):
+    from keelson.plans import tolls
+
+    tables = f"{data_root}/sf0.01"
+    queries = [tolls.daily_revenue_range, tolls.hourly_crossing_counts, tolls.crossing_previous_time]
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results.append([sorted(map(tuple, q(spark, tables).collect()), key=str) for q in queries])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
