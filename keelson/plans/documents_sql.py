@@ -103,7 +103,8 @@ UNION ALL SELECT 'order_items', CAST(coalesce(sum(len(items)), 0) AS BIGINT) FRO
 _FEED = """
 WITH ok AS (
     SELECT * FROM order_feed
-    WHERE coalesce(json_valid(line) AND json_type(line) = 'OBJECT' AND json_type(line -> '$.order_id') = 'VARCHAR', false)
+    WHERE CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                THEN coalesce(json_type(line -> '$.order_id') = 'VARCHAR', false) ELSE false END
 )
 """
 

@@ -121,7 +121,10 @@ def scan_inferred(
 
 
 def scan_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Load nested documents from JSON Lines; objects become structs unless a schema says maps."""
+    """Load nested documents from JSON Lines; objects become structs unless a schema says maps.
+
+    Declare maps when keys may differ only in case: inferred structs cannot hold both.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
