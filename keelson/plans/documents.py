@@ -235,3 +235,9 @@ def order_docs_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_table(merged, f"{run_folder(spark, 'order_docs_upsert')}/orders")
     return spark.read.parquet(path)
 
+
+
+def order_feed_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected export lines per file and reason, to see which exports need fixing."""
+    parsed = order_feed.parse_feed(read_table(spark, tables_dir, "order_feed"))
+    return order_feed.rejected_lines(parsed).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -129,3 +129,16 @@ SELECT order_id, source, order_date, customer_id, n_items FROM images
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY prio DESC, exported DESC NULLS LAST, ln DESC NULLS LAST,
                            order_date DESC NULLS LAST, customer_id DESC NULLS LAST, n_items DESC) = 1
 """
+
+ORDER_FEED_REJECTIONS_SQL = """
+SELECT file_name, reason, count(*) AS n_lines FROM (
+    SELECT file_name,
+           CASE WHEN line IS NULL OR trim(line) = '' THEN 'empty'
+                WHEN NOT json_valid(line) THEN 'invalid_json'
+                WHEN json_type(line) <> 'OBJECT' THEN 'not_an_object'
+                WHEN json_type(line -> '$.order_id') IS NULL OR json_type(line -> '$.order_id') = 'NULL' THEN 'no_order_id'
+                WHEN json_type(line -> '$.order_id') <> 'VARCHAR' THEN 'order_id_not_text' END AS reason
+    FROM order_feed
+) WHERE reason IS NOT NULL
+GROUP BY file_name, reason
+"""

@@ -21,6 +21,7 @@ CASES = [
     (documents.item_field_quality, documents_sql.ITEM_FIELD_QUALITY_SQL),
     (documents.order_docs_normalize_job, documents_sql.ORDER_DOCS_NORMALIZE_SQL),
     (documents.order_docs_upsert_job, documents_sql.ORDER_DOCS_UPSERT_SQL),
+    (documents.order_feed_rejections, documents_sql.ORDER_FEED_REJECTIONS_SQL),
 ]
 
 
