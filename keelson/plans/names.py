@@ -138,8 +138,9 @@ def top_name_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _rows(spark, tables_dir)
     out = run_folder(spark, "top_name_per_year")
     write_table(rows.agg(F.count(F.lit(1)).alias("total_counts")), f"{out}/row_count")
-    winners = _top(spark, tables_dir, 1).select("year", "name").orderBy("year")
-    path = write_table(winners.coalesce(1), f"{out}/winners")
+    # One row per year: a single sorted file, without a range-partitioning pass.
+    winners = _top(spark, tables_dir, 1).select("year", "name").coalesce(1).sortWithinPartitions("year")
+    path = write_table(winners, f"{out}/winners")
     return spark.read.parquet(path).orderBy("year")
 
 

@@ -67,7 +67,9 @@ def crossing_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_toll_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price every crossing and write the daily totals, ordered by date."""
     totals = pricing.daily_totals(_charged(spark, tables_dir))
-    out = write_table(totals.orderBy("crossing_date").coalesce(1), f"{run_folder(spark, 'daily_toll_revenue')}/daily_totals")
+    # One row per day: a single sorted file, without a range-partitioning pass.
+    ordered = totals.coalesce(1).sortWithinPartitions("crossing_date")
+    out = write_table(ordered, f"{run_folder(spark, 'daily_toll_revenue')}/daily_totals")
     return spark.read.parquet(out).orderBy("crossing_date")
 
 
