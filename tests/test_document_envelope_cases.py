@@ -151,3 +151,22 @@ def test_no_python_udfs_or_cartesian_products(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_two_document_normalisation(spark):
+    from keelson.plans.documents import normalize_documents
+    from keelson.workspace import run_folder
+
+    # Two made-up orders, with two items and one item.
+    rows = [
+        ("O1", "2024-01-05", {"customer_id": "C1", "name": "Ann", "email": "ann@x.test"},
+         [{"product_id": "P1", "product_name": "Pen", "price": "2", "quantity": "3"},
+          {"product_id": "P2", "product_name": "Ink", "price": "5", "quantity": "1"}]),
+        ("O2", "2024-01-06", {"customer_id": "C2", "name": "Bo", "email": "bo@x.test"},
+         [{"product_id": "P1", "product_name": "Pen", "price": "2", "quantity": "1"}]),
+    ]
+    root = run_folder(spark, "normalize-test")
+    counts = {r[0]: r[1] for r in normalize_documents(spark.createDataFrame(rows, ORDER_DOCS), root).collect()}
+    assert counts == {"customers": 2, "orders": 2, "order_items": 3}
+    items = sorted(tuple(r) for r in spark.read.parquet(f"{root}/order_items").collect())
+    assert items[0] == ("O1", "P1", "Pen", "2", "3")

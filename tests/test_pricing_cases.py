@@ -159,3 +159,17 @@ def test_session_time_zone_changes_no_result(spark, data_root):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1]
+
+
+def test_two_day_scenario_totals(spark):
+    # Made-up plates and times; the charges per day are listed beside each crossing.
+    day1 = [("A", "car", "08:00"), ("B", "truck", "08:30"), ("C", "bus", "09:00"), ("A", "car", "10:00"),
+            ("D", "motorcycle", "10:30"), ("C", "bus", "11:00"), ("E", "car", "12:00"), ("B", "truck", "13:00"),
+            ("F", "car", "14:00"), ("F", "car", "15:00")]  # 40 80 70 20 0 30 40 80 40 20 = 420
+    day2 = [("A", "car", "08:00"), ("G", "bus", "08:30"), ("H", "truck", "09:00"), ("A", "car", "09:30"),
+            ("G", "bus", "10:00"), ("D", "motorcycle", "10:30"), ("H", "truck", "14:00"), ("B", "truck", "15:00"),
+            ("E", "car", "16:00"), ("I", "car", "17:00")]  # 40 70 80 20 30 0 80 80 40 40 = 480
+    rows = [(p, t, f"2026-01-10 {hm}") for p, t, hm in day1] + [(p, t, f"2026-01-11 {hm}") for p, t, hm in day2]
+    raw = spark.createDataFrame([(i, *r, RECEIVED) for i, r in enumerate(rows, 1)], RAW)
+    daily = {r[0]: r[1] for r in pricing.daily_totals(pricing.priced_crossings(raw, tariff(spark))).collect()}
+    assert daily == {dt.date(2026, 1, 10): 420, dt.date(2026, 1, 11): 480}
