@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("ingest-envelopes", help="decode and load Base64 JSON exports")
     e.add_argument("--envelopes", required=True)
     e.add_argument("--output", required=True)
+    e.add_argument("--fail-on-reject", action="store_true", help="stop instead of quarantining bad files")
     return p
 
 
@@ -72,7 +73,11 @@ def main(argv: list[str] | None = None) -> int:
         from keelson.plans.names import ingest_envelopes
         from keelson.sources.tables import NAME_ENVELOPES
 
-        ingest_envelopes(spark.read.schema(NAME_ENVELOPES).parquet(args.envelopes), args.output)
+        ingest_envelopes(
+            spark.read.schema(NAME_ENVELOPES).parquet(args.envelopes),
+            args.output,
+            on_reject="fail" if args.fail_on_reject else "quarantine",
+        )
     return 0
 
 

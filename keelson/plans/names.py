@@ -64,12 +64,23 @@ def envelope_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_envelopes(envelopes: DataFrame, output_root: str) -> DataFrame:
+def ingest_envelopes(envelopes: DataFrame, output_root: str, on_reject: str = "quarantine") -> DataFrame:
     """Load the newest delivery of every path: rejected files go to ``quarantine`` with
-    their reason, accepted rows to ``rows``. Returns the loaded rows."""
+    their reason, accepted rows to ``rows``. Returns the loaded rows.
+
+    With ``on_reject="fail"`` any rejected file stops the load before anything is
+    written, and the error names up to 20 of them with their reasons.
+    """
+    if on_reject not in ("quarantine", "fail"):
+        raise ValueError("on_reject must be 'quarantine' or 'fail'")
     # Decode and parse once into a checkpoint: both outputs read it, and a filter on the
     # status cannot be pushed under the parse and re-run it per reference.
     parsed = env.parse(env.decode(env.latest_deliveries(envelopes))).drop("json_text").checkpoint()
+    if on_reject == "fail":
+        rejected = env.quarantine(parsed).limit(20).collect()
+        if rejected:
+            listed = ", ".join(f"{r['path']} ({r['reason']})" for r in rejected)
+            raise ValueError(f"rejected export files: {listed}")
     write_table(env.quarantine(parsed), f"{output_root}/quarantine")
     path = write_table(env.rows_of(parsed), f"{output_root}/rows")
     return envelopes.sparkSession.read.parquet(path)

@@ -170,3 +170,16 @@ def test_two_document_normalisation(spark):
     assert counts == {"customers": 2, "orders": 2, "order_items": 3}
     items = sorted(tuple(r) for r in spark.read.parquet(f"{root}/order_items").collect())
     assert items[0] == ("O1", "P1", "Pen", "2", "3")
+
+
+def test_ingest_can_fail_naming_the_file(spark):
+    from keelson.plans.names import ingest_envelopes
+    from keelson.workspace import run_folder
+
+    good = {"meta": header("Year", "First Name", "Count"), "data": [["2001", "ADA", "1"]]}
+    # A made-up broken export next to a good one.
+    df = envelope(spark, [b64(good), b64({"meta": header("Year")})])
+    with pytest.raises(ValueError, match="f1 \\(no_data\\)"):
+        ingest_envelopes(df, run_folder(spark, "ingest-fail-test"), on_reject="fail")
+    loaded = ingest_envelopes(df, run_folder(spark, "ingest-quarantine-test"))
+    assert loaded.count() == 1
