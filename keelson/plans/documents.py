@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keelson.functions.numbers import quantity_value, valid_quantity
 from keelson.functions.times import is_iso_date
 from keelson.operators import documents as docs_ops
+from keelson.operators.common import skew_safe_left_join
 from keelson.sources import order_feed
 from keelson.sources.tables import read_table, write_table
 from keelson.workspace import run_folder
@@ -141,7 +142,8 @@ def orders_by_current_city(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.concat(F.lit("C"), F.col("customer_id").cast("string")).alias("customer_id"), "city")
         .distinct()
     )
-    linked = pairs.join(open_rows, "customer_id", "left")
+    # One account can place a large share of all orders: its rows are spread by order id.
+    linked = skew_safe_left_join(pairs, open_rows, "customer_id", spread_by="order_id")
     return linked.select("order_id", "city").distinct().groupBy("city").agg(F.count(F.lit(1)).alias("n_orders"))
 
 

@@ -183,3 +183,17 @@ def test_ingest_can_fail_naming_the_file(spark):
         ingest_envelopes(df, run_folder(spark, "ingest-fail-test"), on_reject="fail")
     loaded = ingest_envelopes(df, run_folder(spark, "ingest-quarantine-test"))
     assert loaded.count() == 1
+
+
+def test_skew_safe_left_join_equals_plain_join(spark):
+    from keelson.operators.common import hot_keys, skew_safe_left_join
+
+    # Made-up orders: one customer places most of them; one customer has two cities.
+    left = spark.createDataFrame(
+        [(f"O{i}", "HOT" if i % 3 else f"C{i % 7}") for i in range(300)] + [("OX", None)], "order_id string, customer_id string"
+    )
+    right = spark.createDataFrame([("HOT", "Oslo"), ("HOT", "Rome"), ("C1", "Lima")], "customer_id string, city string")
+    assert hot_keys(left, "customer_id", share=0.5) == ["HOT"]
+    got = sorted(map(tuple, skew_safe_left_join(left, right, "customer_id", "order_id", salts=8).collect()), key=str)
+    want = sorted(map(tuple, left.join(right, "customer_id", "left").collect()), key=str)
+    assert got == want
