@@ -17,6 +17,7 @@ from keelson.functions.fingerprint import row_fingerprint
 
 _FP = "__fp"
 _SFP = "__src_fp"
+_NULL_KEY_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -130,9 +131,23 @@ def merge_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = Dimen
     is planned once and the target is read once. The batch fingerprint is never NULL,
     so it tells matched from unmatched rows.
     """
-    t = target.withColumn("__open", F.coalesce(spec.is_open(), F.lit(False))).withColumn(_FP, spec.fingerprint()).alias("t")
-    s = _keyed_source(source, spec).alias("s")
-    joined = t.join(s, (t[spec.key] == s[spec.key]) & t["__open"], "left")
+    # NULL keys never match, but a join would still send them all to one task; a salt
+    # that is non-zero only for them spreads them out.
+    def null_salt(cols: list[str]):
+        return F.when(
+            F.col(spec.key).isNull(), F.pmod(F.hash(*cols), F.lit(_NULL_KEY_SALTS))
+        ).otherwise(F.lit(0))
+
+    t = (
+        target.withColumn("__open", F.coalesce(spec.is_open(), F.lit(False)))
+        .withColumn(_FP, spec.fingerprint())
+        .withColumn("__salt", null_salt(spec.columns))
+        .alias("t")
+    )
+    # The same kind of expression on the batch side (its NULL keys never match either)
+    # keeps the salt a join key instead of being folded into a constant filter.
+    s = _keyed_source(source, spec).withColumn("__salt", null_salt([spec.key, *spec.tracked, spec.effective])).alias("s")
+    joined = t.join(s, (t[spec.key] == s[spec.key]) & (t["__salt"] == s["__salt"]) & t["__open"], "left")
     matched = s[_SFP].isNotNull()
     carried = F.struct(*[t[c].alias(c) for c in spec.columns], F.lit("carried").alias("__kind"))
     expired = F.struct(
