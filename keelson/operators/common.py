@@ -38,14 +38,14 @@ def skew_safe_left_join(
 
     Rows of a hot key on the left get a salt from a hash of ``spread_by`` (deterministic,
     so a re-run task gets the same rows); only the right-side rows of hot keys are
-    repeated once per salt. Other keys join as usual with salt 0.
+    repeated once per salt. Rows with a NULL key, which never match, are spread the
+    same way. Other keys join as usual with salt 0.
     """
     hot = hot_keys(left, key, share)
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    spread = is_hot | F.col(key).isNull()
     salted_left = left.withColumn(
-        "__salt", F.when(is_hot, F.pmod(F.hash(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0))
+        "__salt", F.when(spread, F.pmod(F.hash(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0))
     )
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.withColumn("__salt", F.explode(copies))

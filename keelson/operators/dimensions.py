@@ -117,8 +117,11 @@ def carried_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = Dim
     so that history is never dropped."""
     closed = target.where(~F.coalesce(spec.is_open(), F.lit(False)))
     keys = source.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
-    open_untouched = target.where(spec.is_open()).join(keys, spec.key, "left_anti")
-    return closed.unionByName(open_untouched).select(*spec.columns)
+    is_open = target.where(spec.is_open())
+    # NULL keys never match: they bypass the join instead of filling one of its tasks.
+    open_null = is_open.where(F.col(spec.key).isNull())
+    open_untouched = is_open.where(F.col(spec.key).isNotNull()).join(keys, spec.key, "left_anti")
+    return closed.unionByName(open_null).unionByName(open_untouched).select(*spec.columns)
 
 
 def merge_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:
@@ -216,14 +219,22 @@ def merge_keep_unchanged(target: DataFrame, source: DataFrame, spec: DimensionSp
     """Textbook type 2 merge: an open version stays when its key is absent from the batch
     or some batch row of its key has the same values; batch rows identical to an open
     version of their key open nothing. Expired copies are as in :func:`merge`."""
-    t_open = _open_target(target, spec)
-    s = _keyed_source(source, spec)
-    keys = s.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
-    same = s.select(spec.key, F.col(_SFP).alias(_FP)).where(F.col(spec.key).isNotNull()).distinct()
-    stays = t_open.join(keys, spec.key, "left_anti").unionByName(t_open.join(same, [spec.key, _FP], "left_semi"))
+    t_all = _open_target(target, spec)
+    s_all = _keyed_source(source, spec)
+    # NULL keys never match: open rows with one always stay and batch rows with one
+    # always open a version, without passing through (and crowding) the joins.
+    t_open = t_all.where(F.col(spec.key).isNotNull())
+    s = s_all.where(F.col(spec.key).isNotNull())
+    keys = s.select(spec.key).distinct()
+    same = s.select(spec.key, F.col(_SFP).alias(_FP)).distinct()
+    stays = (
+        t_open.join(keys, spec.key, "left_anti")
+        .unionByName(t_open.join(same, [spec.key, _FP], "left_semi"))
+        .unionByName(t_all.where(F.col(spec.key).isNull()))
+    )
     closed = target.where(~F.coalesce(spec.is_open(), F.lit(False))).select(*spec.columns)
     open_fps = t_open.select(spec.key, F.col(_FP).alias(_SFP)).distinct()
-    fresh = s.join(open_fps, [spec.key, _SFP], "left_anti")
+    fresh = s.join(open_fps, [spec.key, _SFP], "left_anti").unionByName(s_all.where(F.col(spec.key).isNull()))
     return (
         closed.unionByName(stays.select(*spec.columns))
         .unionByName(expired_versions(target, source, spec))

@@ -220,14 +220,23 @@ def update_batch_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.max("start_date").alias("__open_start"))
     )
-    checked = ups.join(dupes, ["batch_no", "customer_id"], "left").join(latest_open, "customer_id", "left")
+    keyed = ups.where(F.col("customer_id").isNotNull())
+    checked = keyed.join(dupes, ["batch_no", "customer_id"], "left").join(latest_open, "customer_id", "left")
     reason = (
-        F.when(F.col("customer_id").isNull(), "null_key")
-        .when(~is_iso_date(F.col("update_date")), "null_date")
+        F.when(~is_iso_date(F.col("update_date")), "null_date")
         .when(F.col("__n").isNotNull(), "duplicate_key")
         .when(F.col("update_date") <= F.col("__open_start"), "late_date")
     )
-    out = checked.select("batch_no", "customer_id", "update_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Rows without a key fail the first check; they skip the joins, where they would
+    # all land in one task.
+    null_keys = ups.where(F.col("customer_id").isNull()).select(
+        "batch_no", "customer_id", "update_date", F.lit("null_key").alias("reason")
+    )
+    out = (
+        checked.select("batch_no", "customer_id", "update_date", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .unionByName(null_keys)
+    )
     path = write_table(out, f"{run_folder(spark, 'update_batch_checks')}/quarantine")
     return spark.read.parquet(path)
 
