@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators import pricing
+from keelson.operators.common import broadcast_if_small
 from keelson.sources.tables import TOLL_CROSSINGS
 from keelson.streaming.batches import BatchStore
 
@@ -72,13 +73,19 @@ class TollRevenueSink:
             return
         spark = batch.sparkSession
         attempt = self.store.new_attempt(batch_id)
+        # Kept for the duration of the batch: it feeds the size check, both joins and the write.
         fresh = (
             pricing.dedupe_crossings(batch.drop("bad_time"))
             .drop("n_copies")
             .withColumn("crossing_date", F.to_date("crossing_time"))
+            .persist()
         )
+        cached = fresh
         if self.exact:
-            seen = self.store.read("log", _LOG, before=batch_id).select("txn_id")
+            # Find which of this batch's ids the log already holds: the batch ids are
+            # broadcast (after a size check) so the log is only scanned, never shuffled.
+            ids = broadcast_if_small(fresh.select("txn_id"), max_rows=5_000_000)
+            seen = self.store.read("log", _LOG, before=batch_id).select("txn_id").join(ids, "txn_id", "left_semi")
             fresh = fresh.join(seen, "txn_id", "left_anti")
         fresh.sortWithinPartitions("crossing_date").write.parquet(f"{attempt}/log")
         new_log = spark.read.schema(_LOG).parquet(f"{attempt}/log")
@@ -98,6 +105,7 @@ class TollRevenueSink:
             previous = previous.where(keep).unionByName(recomputed)
         previous.coalesce(1).write.parquet(f"{attempt}/totals")
         self.store.commit(attempt)
+        cached.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.store.compact({"log": _LOG}, batch_id)
 
