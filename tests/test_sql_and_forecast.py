@@ -2,13 +2,13 @@
 
 from pyspark.sql import functions as F
 
-from keelson.plans import sql, sql_sql, tolls
+from keelson.plans import sql, activity_sql, tolls
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 
 def test_sql_report_matches_reference_sql(spark, sf001):
     got = rows_of_spark(sql.sql_over_registered_tables(spark, sf001))
-    assert_same_rows(got, rows_of_sql(duck(sf001), sql_sql.DAILY_ACTIVITY_REFERENCE_SQL))
+    assert_same_rows(got, rows_of_sql(duck(sf001), activity_sql.DAILY_ACTIVITY_REFERENCE_SQL))
 
 
 def test_sql_over_views_uses_given_names(spark):
