@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from keelson.plans import sql, activity_sql, tolls
+from keelson.plans import activity_sql, sql, tolls
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 
