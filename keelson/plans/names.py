@@ -74,7 +74,7 @@ def ingest_envelopes(envelopes: DataFrame, output_root: str, on_reject: str = "q
     if on_reject not in ("quarantine", "fail"):
         raise ValueError("on_reject must be 'quarantine' or 'fail'")
     # Decode and parse once into a checkpoint: both outputs read it, and a filter on the
-    # status cannot be pushed under the parse and re-run it per reference.
+    # status cannot be pushed under the parse and re-run it once per use.
     parsed = env.parse(env.decode(env.latest_deliveries(envelopes))).drop("json_text").checkpoint()
     if on_reject == "fail":
         rejected = env.quarantine(parsed).limit(20).collect()

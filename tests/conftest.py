@@ -36,7 +36,7 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def sf001(request, data_root):
-    """Tables the reference checks run on: the sf0.01 set and a small set full of
+    """Tables the SQL comparisons run on: the sf0.01 set and a small set full of
     NULLs, repeated rows and repeated keys."""
     path = f"{data_root}/{request.param}"
     if not os.path.isdir(path):
