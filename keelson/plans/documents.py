@@ -85,7 +85,8 @@ def order_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     d = _docs(spark, tables_dir)
     good = F.filter("items", docs_ops.usable_item(d))
-    n_good = F.coalesce(F.size(good), F.lit(0))
+    # Explicit for a missing list: size(NULL) is -1 when ANSI mode is off.
+    n_good = F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size(good))
     value = F.aggregate(F.transform(good, docs_ops.item_value(d)), F.lit(0.0), lambda acc, x: acc + x)
     return (
         d.select(
