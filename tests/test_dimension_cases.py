@@ -152,3 +152,17 @@ def test_email_clusters_follow_long_chains(spark, tmp_path):
     out = {r[0]: (r[1], r[2]) for r in customer_email_clusters(spark, str(tables)).collect()}
     assert all(out[i] == (1, n) for i in range(1, n + 1))
     assert out[100] == (100, 1) and out[101] == (101, 1)
+
+
+def test_unique_keys_keep_at_most_one_open_row(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up dimension and batch with unique, non-NULL keys.
+    target = [open_row(k, f"n{rng.randrange(3)}", f"c{rng.randrange(3)}", None) for k in range(200)]
+    source = [(k, f"n{rng.randrange(3)}", f"c{rng.randrange(3)}", None, "2024-02-01") for k in rng.sample(range(300), 150)]
+    t = spark.createDataFrame(target, TARGET)
+    s = spark.createDataFrame(source, SOURCE)
+    for merged in (dims.merge(t, s), dims.merge_keep_unchanged(t, s), dims.merge(t, s, DimensionSpec(compare="columns"))):
+        opened = [r[0] for r in merged.where("is_current = 'Y'").collect()]
+        assert len(opened) == len(set(opened)) == len(set(range(200)) | {r[0] for r in source})

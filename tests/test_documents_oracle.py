@@ -41,3 +41,14 @@ def test_feed_ingest_matches_reference_sql(spark, sf001, con):
     )
     got = [r if r[5] != -1 else r[:5] + (None,) for r in rows_of_spark(df)]
     assert_same_rows(got, rows_of_sql(con, documents_sql.ORDER_FEED_INGEST_SQL))
+
+
+def test_item_rows_equal_sum_of_list_sizes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from keelson.operators import documents as docs_ops
+    from keelson.sources.tables import read_table
+
+    docs = read_table(spark, sf001, "order_docs")
+    total = docs.agg(F.sum(docs_ops.item_count(docs))).first()[0]
+    assert documents.doc_order_items(spark, sf001).count() == total
