@@ -17,19 +17,19 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared work folder, taken from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext._conf.get(_CONF_KEY, None)
+    """Return the shared work folder: ``spark.checkpoint.dir``, or the checkpoint folder
+    already set on the SparkContext."""
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF_KEY, None) or sc._conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{_CONF_KEY} is not set; a cluster job needs a shared folder for its outputs"
         )
-    root = tempfile.mkdtemp(prefix="keelson-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CONF_KEY, root)
-    return root
+    # A local session only: its own machine is the whole cluster.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="keelson-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
