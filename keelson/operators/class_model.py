@@ -45,6 +45,27 @@ def fit(known: DataFrame, plate: str = "vehicle_no", label: str = "vehicle_type"
     )
 
 
+def with_unseen_plates(
+    model: DataFrame, plates: DataFrame, known: DataFrame, plate: str = "vehicle_no", label: str = "vehicle_type"
+) -> DataFrame:
+    """Extend ``model`` to every plate in ``plates``: a plate never recorded with a known
+    class gets the most common class (ties to the smaller name), with that class's share
+    of known crossings as confidence and ``n_known`` 0."""
+    counts = known.groupBy(label).agg(F.count(F.lit(1)).alias("__c"))
+    total = counts.agg(F.sum("__c")).first()[0] or 0
+    top = counts.orderBy(F.desc("__c"), F.asc(label)).first()
+    if top is None:
+        return model
+    unseen = plates.select(plate).where(F.col(plate).isNotNull()).distinct().join(model.select(plate), plate, "left_anti")
+    filled = unseen.select(
+        plate,
+        F.lit(top[0]).alias("predicted_type"),
+        F.lit(top[1] / total).alias("confidence"),
+        F.lit(0).cast("bigint").alias("n_known"),
+    )
+    return model.unionByName(filled)
+
+
 def predict(crossings: DataFrame, model: DataFrame, fallback: str | None, plate: str = "vehicle_no") -> DataFrame:
     """Add ``predicted_type`` to every crossing; plates unknown to the model get ``fallback``."""
     m = model.select(plate, F.col("predicted_type").alias("__pred"))

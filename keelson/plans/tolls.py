@@ -329,9 +329,12 @@ def _known_class_crossings(spark: SparkSession, tables_dir: str, placeholder: st
     )
 
 
-def vehicle_class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_class_model(spark: SparkSession, tables_dir: str, placeholder: str = "UNREAD") -> DataFrame:
     """Per plate, the class learned from its crossings with a known class, with the
-    model's confidence; used to check or fill declared classes before pricing."""
+    model's confidence; used to check or fill declared classes before pricing. Plates
+    never seen with a known class get the most common class."""
     from keelson.operators import class_model
 
-    return class_model.fit(_known_class_crossings(spark, tables_dir))
+    known = _known_class_crossings(spark, tables_dir, placeholder)
+    plates = _deduped(spark, tables_dir).where(F.col("vehicle_no") != placeholder)
+    return class_model.with_unseen_plates(class_model.fit(known), plates, known)

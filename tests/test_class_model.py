@@ -31,3 +31,13 @@ def test_ties_and_unseen_plates(spark):
     assert model["P2"]["predicted_type"] == "truck" and model["P2"]["n_known"] == 1
     crossings = spark.createDataFrame([("P9",)], "vehicle_no string")
     assert class_model.predict(crossings, class_model.fit(known), "car").first()["predicted_type"] == "car"
+
+
+def test_every_real_plate_gets_a_class(spark, sf001):
+    from keelson.plans import tolls
+
+    model = tolls.vehicle_class_model(spark, sf001)
+    plates = tolls.crossings_dedupe(spark, sf001).where("vehicle_no IS NOT NULL AND vehicle_no <> 'UNREAD'")
+    assert model.count() == plates.select("vehicle_no").distinct().count()
+    assert model.select("vehicle_no").distinct().count() == model.count()
+    assert model.where("predicted_type IS NULL OR confidence <= 0 OR confidence > 1").count() == 0
