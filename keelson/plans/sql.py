@@ -20,16 +20,20 @@ def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFr
 # Daily toll revenue and daily export deliveries in one report, written with chained
 # CTEs and quoted names.
 DAILY_ACTIVITY_SQL = r"""
-WITH typed AS (
+WITH trimmed AS (
+    SELECT *, regexp_replace(crossing_time, '^\\s+|\\s+$', '') AS `time text` FROM toll_log
+),
+typed AS (
     SELECT txn_id, vehicle_no, vehicle_type, received_at,
-           CASE WHEN trim(crossing_time) RLIKE '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}(:\\d{2})?$'
+           CASE WHEN `time text` RLIKE '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}(:\\d{2})?$'
+                 AND coalesce(CAST(nullif(substr(`time text`, 18, 2), '') AS INT), 0) < 60
                 THEN try_make_timestamp_ntz(
-                    CAST(substr(trim(crossing_time), 1, 4) AS INT), CAST(substr(trim(crossing_time), 6, 2) AS INT),
-                    CAST(substr(trim(crossing_time), 9, 2) AS INT), CAST(substr(trim(crossing_time), 12, 2) AS INT),
-                    CAST(substr(trim(crossing_time), 15, 2) AS INT),
-                    CAST(coalesce(nullif(substr(trim(crossing_time), 18, 2), ''), '0') AS DECIMAL(16, 6)))
+                    CAST(substr(`time text`, 1, 4) AS INT), CAST(substr(`time text`, 6, 2) AS INT),
+                    CAST(substr(`time text`, 9, 2) AS INT), CAST(substr(`time text`, 12, 2) AS INT),
+                    CAST(substr(`time text`, 15, 2) AS INT),
+                    CAST(coalesce(nullif(substr(`time text`, 18, 2), ''), '0') AS DECIMAL(16, 6)))
            END AS `crossing time`
-    FROM toll_log
+    FROM trimmed
 ),
 first_copies AS (
     SELECT * FROM (
