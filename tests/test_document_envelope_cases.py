@@ -197,3 +197,12 @@ def test_skew_safe_left_join_equals_plain_join(spark):
     got = sorted(map(tuple, skew_safe_left_join(left, right, "customer_id", "order_id", salts=8).collect()), key=str)
     want = sorted(map(tuple, left.join(right, "customer_id", "left").collect()), key=str)
     assert got == want
+
+
+def test_stray_bytes_inside_base64_are_ignored(spark):
+    good = {"meta": header("Year", "First Name", "Count"), "data": [["2001", "ADA", "1"]]}
+    text = b64(good)
+    # Made-up corruption: raw non-ASCII bytes and a tab inserted into the Base64 text.
+    dirty = text[:10] + b"\xff\xfe" + text[10:20] + b"\t" + text[20:]
+    parsed = env.parse(env.decode(envelope(spark, [dirty])))
+    assert [(r["status"], r["n_records"]) for r in parsed.collect()] == [("ok", 1)]
