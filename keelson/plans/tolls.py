@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.times import truncate_to_hour
 from keelson.operators import pricing
-from keelson.operators.common import broadcast_if_small
+from keelson.operators.common import broadcast_if_small, skew_safe_left_join
 from keelson.operators.sequences import previous_in_sequence, running_total
 from keelson.sources.tables import read_table, write_table
 from keelson.workspace import run_folder
@@ -285,10 +285,12 @@ def class_imputation_by_plate(spark: SparkSession, tables_dir: str, placeholder:
         .groupBy("vehicle_no")
         .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("vehicle_type").alias("t")))["t"].alias("imputed_type"))
     )
-    unknown = flagged.where(~F.col("__is_known")).select("txn_id", "vehicle_no", "vehicle_type")
-    # Placeholder and NULL plates never get a class; keeping them out of the join also
-    # keeps the most frequent placeholder plate from landing in a single join task.
-    with_plate = unknown.where(real_plate).join(usual, "vehicle_no", "left")
+    # The crossings to fill are a small share of all rows: checkpoint them once, so
+    # finding hot plates among them costs no second pass over every crossing.
+    unknown = flagged.where(~F.col("__is_known")).select("txn_id", "vehicle_no", "vehicle_type").checkpoint()
+    # Placeholder and NULL plates never get a class, so they skip the join; a plate with
+    # very many unknown-class crossings is spread over several tasks by transaction id.
+    with_plate = skew_safe_left_join(unknown.where(real_plate), usual, "vehicle_no", spread_by="txn_id")
     without_plate = unknown.where(~F.coalesce(real_plate, F.lit(False))).withColumn(
         "imputed_type", F.lit(None).cast("string")
     )
