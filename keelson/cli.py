@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"keelson-{args.command}").getOrCreate()
     if args.command == "merge-dimension":

@@ -22,6 +22,9 @@ _NULL_KEY_SALTS = 64
 
 @dataclass(frozen=True)
 class DimensionSpec:
+    """Names of the key, tracked and validity columns, the open-end value, the two flag
+    values, and how changes are detected (``fingerprint`` or ``columns``)."""
+
     key: str = "customer_id"
     tracked: tuple[str, ...] = ("name", "city", "email")
     effective: str = "update_date"
@@ -47,6 +50,7 @@ class DimensionSpec:
 
 
 def with_fingerprint(df: DataFrame, spec: DimensionSpec, name: str = "hash_value") -> DataFrame:
+    """Add the change-detection fingerprint of the tracked columns as ``name``."""
     return df.withColumn(name, spec.fingerprint())
 
 

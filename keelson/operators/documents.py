@@ -79,6 +79,7 @@ def usable_item(docs: DataFrame, array_col: str = "items"):
 
 
 def item_value(docs: DataFrame, array_col: str = "items"):
+    """Function of one list element: price times quantity (NULL when either is invalid)."""
     etype = _element_type(docs, array_col)
 
     def value(x: Column) -> Column:

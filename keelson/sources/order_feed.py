@@ -90,6 +90,7 @@ def parse_feed(feed: DataFrame, line_col: str = "line", carry: tuple[str, ...] =
 
 
 def accepted_orders(parsed: DataFrame, carry: tuple[str, ...] = ("file_name", "exported_at", "line_no")) -> DataFrame:
+    """Accepted lines as typed order rows with their export position."""
     return parsed.where("__ok").select(*carry, "order_id", "order_date", "customer", "items")
 
 

@@ -91,6 +91,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

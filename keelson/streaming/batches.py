@@ -24,6 +24,8 @@ _MARKER = "_COMMITTED"
 
 
 class BatchStore:
+    """Committed per-batch folders (and compactions) under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

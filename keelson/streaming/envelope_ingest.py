@@ -32,6 +32,9 @@ _ROWS = T.StructType(
 
 
 class EnvelopeSink:
+    """``foreachBatch`` handler that records deliveries, quarantines rejected files and
+    writes the rows of accepted ones."""
+
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 100):
         self.store = BatchStore(spark, root)
         self.compact_every = compact_every

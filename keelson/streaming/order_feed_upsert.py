@@ -28,6 +28,8 @@ _IMAGES = T.StructType(
 
 
 class OrderFeedSink:
+    """``foreachBatch`` handler that quarantines bad lines and logs accepted order images."""
+
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 100):
         self.store = BatchStore(spark, root)
         self.compact_every = compact_every

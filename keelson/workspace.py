@@ -45,6 +45,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (any Hadoop-supported URI)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
