@@ -17,7 +17,7 @@ from keelson.operators import dimensions as dims
 from keelson.operators.dimensions import DimensionSpec
 from keelson.operators.sequences import previous_value
 from keelson.sources.tables import read_table, table_path, write_table
-from keelson.workspace import is_complete, list_folders, run_folder
+from keelson.workspace import ensure_checkpoint_dir, is_complete, list_folders, run_folder
 
 SPEC = DimensionSpec()
 
@@ -250,6 +250,7 @@ def customer_email_clusters(spark: SparkSession, tables_dir: str, max_rounds: in
     distance a label still has to travel along a chain. Labels are checkpointed each
     round so lineage stays short; the loop ends when no label moves.
     """
+    ensure_checkpoint_dir(spark)
     dim = _target(spark, tables_dir).where(F.col("customer_id").isNotNull())
     email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
     edges = (

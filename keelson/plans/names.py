@@ -14,7 +14,7 @@ from keelson.functions.numbers import text_to_number
 from keelson.operators.sequences import position_in_groups
 from keelson.sources import envelopes as env
 from keelson.sources.tables import read_table, write_table
-from keelson.workspace import run_folder
+from keelson.workspace import ensure_checkpoint_dir, run_folder
 
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +75,7 @@ def ingest_envelopes(envelopes: DataFrame, output_root: str, on_reject: str = "q
         raise ValueError("on_reject must be 'quarantine' or 'fail'")
     # Decode and parse once into a checkpoint: both outputs read it, and a filter on the
     # status cannot be pushed under the parse and re-run it once per use.
+    ensure_checkpoint_dir(envelopes.sparkSession)
     parsed = env.parse(env.decode(env.latest_deliveries(envelopes))).drop("json_text").checkpoint()
     if on_reject == "fail":
         rejected = env.quarantine(parsed).limit(20).collect()

@@ -17,7 +17,7 @@ from keelson.operators import pricing
 from keelson.operators.common import broadcast_if_small, skew_safe_left_join
 from keelson.operators.sequences import previous_in_sequence, running_total
 from keelson.sources.tables import read_table, write_table
-from keelson.workspace import run_folder
+from keelson.workspace import ensure_checkpoint_dir, run_folder
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,6 +287,7 @@ def class_imputation_by_plate(spark: SparkSession, tables_dir: str, placeholder:
     )
     # The crossings to fill are a small share of all rows: checkpoint them once, so
     # finding hot plates among them costs no second pass over every crossing.
+    ensure_checkpoint_dir(spark)
     unknown = flagged.where(~F.col("__is_known")).select("txn_id", "vehicle_no", "vehicle_type").checkpoint()
     # Placeholder and NULL plates never get a class, so they skip the join; a plate with
     # very many unknown-class crossings is spread over several tasks by transaction id.

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from keelson.sources import envelopes as env
 from keelson.sources.tables import NAME_ENVELOPES
 from keelson.streaming.batches import BatchStore
+from keelson.workspace import ensure_checkpoint_dir
 
 _DELIVERIES = T.StructType(
     [
@@ -45,6 +46,7 @@ class EnvelopeSink:
         attempt = self.store.new_attempt(batch_id)
         known = self.store.read("deliveries", _DELIVERIES, before=batch_id).select("path", "modified_at")
         fresh = env.distinct_deliveries(batch).join(known, ["path", "modified_at"], "left_anti")
+        ensure_checkpoint_dir(batch.sparkSession)
         parsed = env.parse(env.decode(fresh)).drop("json_text").checkpoint()
         parsed.select("path", "modified_at", "status").write.parquet(f"{attempt}/deliveries")
         env.quarantine(parsed).write.parquet(f"{attempt}/quarantine")

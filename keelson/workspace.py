@@ -61,3 +61,11 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a folder to write to; returns it."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return root
