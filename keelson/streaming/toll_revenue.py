@@ -172,7 +172,13 @@ def run_toll_revenue_stream(
         first_seen = on_time.dropDuplicates(["txn_id"])
     else:
         horizon = f"{int(dedupe_horizon.total_seconds())} seconds"
-        first_seen = on_time.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["txn_id"])
+        # Watermarks need a zoned timestamp; the conversion keeps arrival order.
+        first_seen = (
+            on_time.withColumn("__arrival", F.col("received_at").cast("timestamp"))
+            .withWatermark("__arrival", horizon)
+            .dropDuplicatesWithinWatermark(["txn_id"])
+            .drop("__arrival")
+        )
     sink = TollRevenueSink(spark, root, tariff, compact_every, exact=dedupe == "exact")
     query = (
         first_seen.writeStream.foreachBatch(sink)

@@ -100,7 +100,11 @@ def test_earliest_copy_counts_even_when_copies_differ(spark):
     assert totals == {dt.date(2026, 3, 1): 40}
 
 
-def test_state_store_mode_on_identical_copies(spark):
+import pytest
+
+
+@pytest.mark.parametrize("horizon", [None, dt.timedelta(days=3)])
+def test_state_store_mode_on_identical_copies(spark, horizon):
     root = run_folder(spark, "toll-stream-state")
     glob = f"{root}/landing/*/*.parquet"
     # Made-up copies that differ only in arrival time, spread over two files.
@@ -110,5 +114,6 @@ def test_state_store_mode_on_identical_copies(spark):
          TOLL_CROSSINGS, f"{root}/landing/f1")
     land(spark, [(1, "P1", "car", "2026-03-01 08:00", T0 + dt.timedelta(hours=10))],
          TOLL_CROSSINGS, f"{root}/landing/f2")
-    totals = {r[0]: r[1] for r in run_toll_revenue_stream(spark, glob, tariff(spark), f"{root}/s", dedupe="state").collect()}
+    out = run_toll_revenue_stream(spark, glob, tariff(spark), f"{root}/s", dedupe="state", dedupe_horizon=horizon)
+    totals = {r[0]: r[1] for r in out.collect()}
     assert totals == {dt.date(2026, 3, 1): 60}
