@@ -241,51 +241,26 @@ def update_batch_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def customer_email_clusters(spark: SparkSession, tables_dir: str, max_rounds: int = 100) -> DataFrame:
+def customer_email_clusters(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
     """Customers linked through shared normalised e-mail addresses, as connected groups.
 
-    Minimum-label propagation over the bipartite customer/e-mail graph: each round every
-    e-mail takes the smallest label of its customers, every customer the smallest label
-    of its e-mails, and then the label of its label (pointer jumping), which halves the
-    distance a label still has to travel along a chain. Labels are checkpointed each
-    round so lineage stays short; the loop ends when no label moves.
+    Every customer of an e-mail is linked with its smallest customer, so an address shared
+    by very many costs one link each. Groups grow until no link changes;
+    reaching ``max_rounds``, if given, raises an error.
     """
-    ensure_checkpoint_dir(spark)
     dim = _target(spark, tables_dir).where(F.col("customer_id").isNotNull())
     email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
-    edges = (
-        dim.select("customer_id", email.alias("e"))
-        .where(F.col("e").isNotNull() & (F.col("e") != ""))
+    used = dim.select("customer_id", email.alias("e")).where(F.col("e").isNotNull() & (F.col("e") != "")).distinct()
+    first = used.groupBy("e").agg(F.min("customer_id").alias("first_id"))
+    groups = connected_components(used.join(first, "e"), "customer_id", "first_id", max_rounds)
+    labels = (
+        dim.select("customer_id")
         .distinct()
-        .checkpoint()
-    )
-    labels = dim.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_email = edges.join(labels, "customer_id").groupBy("e").agg(F.min("label").alias("elabel"))
-        pulled = edges.join(by_email, "e").groupBy("customer_id").agg(F.min("elabel").alias("nlabel"))
-        stepped = labels.join(pulled, "customer_id", "left").select(
-            "customer_id", "label", F.least("label", F.coalesce("nlabel", "label")).alias("next")
-        )
-        jumped = stepped.alias("a").join(
-            labels.select(F.col("customer_id").alias("__via"), F.col("label").alias("__via_label")),
-            F.col("a.next") == F.col("__via"),
-            "left",
-        )
-        nxt = jumped.select(
-            "customer_id",
-            F.least("next", F.coalesce("__via_label", "next")).alias("new_label"),
-            "label",
-        ).select(
-            "customer_id", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("__moved")
-        ).checkpoint()
-        moved = nxt.where("__moved").limit(1).count()
-        labels = nxt.drop("__moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+        .join(groups, F.col("customer_id") == F.col("node"), "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", F.col("cluster_size").cast("bigint"))
 
 
 def dimension_history_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
