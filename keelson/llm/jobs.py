@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import jaccard_join, mixing, packing, token_file
+from keelson.llm import jaccard_join, language, mixing, packing, personal_data, token_file
 from keelson.llm.rows import table
 from keelson.workspace import run_folder
 
+# Fixes the surrogates for personal data. Pass a secret of your own where texts leave the house.
+SURROGATE_KEY = "keelson"
+
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to a token file, read it back and describe each document in it."""
@@ -51,3 +54,22 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         F.col("key").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, told from its text alone.
+
+    A quarter of the documents, chosen by their id, is held out from learning.
+    """
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    profiles = language.learn_profiles(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(profiles)(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = SURROGATE_KEY) -> DataFrame:
+    """All documents with surrogates for personal data, and how many pieces were replaced."""
+    docs = table(spark, tables_dir, "documents")
+    counted = docs.withColumn("n_replaced", F.coalesce(F.size(personal_data.entities(F.col("text"))), F.lit(0)))
+    return personal_data.replace_personal_data(counted, key)

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.llm.rows import slices
 from keelson.llm.token_file import END_ID
-from keelson.llm.tokens import ID, encoder
+from keelson.llm.tokens import BATCH_BYTES, ID, encoder
 
 WINDOW = 1024
 _ROWS = 4096
@@ -144,10 +145,10 @@ def pack_documents(
                     offset += length
                 sequence += 1
 
-        for batch in batches:
+        for batch in slices(batches, "text", BATCH_BYTES):
             key_type = batch.schema.field("key").type
-            for k, value in zip(batch["key"].to_pylist(), batch["text"], strict=True):
-                place(packer.add(k, encode(value.as_py()) + end))
+            for k, ids in zip(batch["key"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+                place(packer.add(k, ids + end))
                 if len(out) >= _ROWS:
                     yield batch_of(out)
                     out = []

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.llm.rows import partitions
-from keelson.llm.tokens import ID, encoder
+from keelson.llm.rows import partitions, slices
+from keelson.llm.tokens import BATCH_BYTES, ID, encoder
 
 END_ID = 0
 BLOCK_IDS = 1 << 18
@@ -106,13 +106,13 @@ def write_token_file(
             )
 
         types = None
-        for batch in batches:
+        for batch in slices(batches, "text", BATCH_BYTES):
             types = types or [
                 pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(),
                 pa.list_(batch.schema.field("key").type), pa.list_(pa.int64()), pa.binary(),
             ]
-            for k, value in zip(batch["key"].to_pylist(), batch["text"], strict=True):
-                ids = encode(value.as_py()) + end
+            for k, ids in zip(batch["key"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+                ids += end
                 keys.append(k)
                 parts.append(ids)
                 size += len(ids) // ID.itemsize

@@ -12,18 +12,22 @@ import functools
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
+# Text bytes to encode in one call: enough for words to repeat, little enough to hold.
+BATCH_BYTES = 2 << 20
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 800_000
 _KEPT_LENGTH = 40
+_JOINED_PIECES = 1000
 
 
 class Encoder:
@@ -41,27 +45,36 @@ class Encoder:
             and not described["normalizer"]
         )
         self._known: dict[str, bytes] = {}
+        # A byte-level token is written with one character for each of its bytes.
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary))
+        self._lengths = np.array([len(token or "") for token in tokens])
 
-    def __call__(self, text: str | None) -> bytes:
-        """The ids of one text; none for a null or empty text."""
-        if not text:
-            return b""
-        if not self._by_piece or _SEPARATORS.search(text):
-            return self._encode([text])[0]
-        pieces = _PIECE.findall(text)
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text; none for a null or empty text."""
+        whole = [i for i, text in enumerate(texts) if text and (not self._by_piece or _SEPARATORS.search(text))]
+        alone = dict(zip(whole, self._encode([texts[i] for i in whole]), strict=True))
+        pieces = [_PIECE.findall(text) if text and i not in alone else [] for i, text in enumerate(texts)]
         known = self._known
-        try:
-            return b"".join([known[piece] for piece in pieces])
-        except KeyError:
-            pass
-        new = [piece for piece in set(pieces) if piece not in known]
-        found = dict(zip(new, self._encode(new), strict=True))
-        ids = b"".join([known.get(piece) or found[piece] for piece in pieces])
-        if len(known) > _KEPT_PIECES:
-            known.clear()
-        known.update((piece, x) for piece, x in found.items() if len(piece) <= _KEPT_LENGTH)
+        new = list(set().union(*pieces).difference(known))
+        known.update(self._encode_pieces(new))
+        ids = [alone.get(i) or b"".join(map(known.__getitem__, found)) for i, found in enumerate(pieces)]
+        for piece in new if len(known) > _KEPT_PIECES else [x for x in new if len(x) > _KEPT_LENGTH]:
+            del known[piece]
         return ids
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode many pieces in few calls: joined, then cut where each piece's bytes end."""
+        joined = [piece for piece in pieces if piece[0].isspace() and not piece.isspace()]
+        single = [piece for piece in pieces if not piece[0].isspace() or piece.isspace()]
+        yield from zip(single, self._encode(single), strict=True)
+        for at in range(0, len(joined), _JOINED_PIECES):
+            part = joined[at : at + _JOINED_PIECES]
+            ids = np.frombuffer(self._encode(["".join(part)])[0], ID)
+            ends = np.cumsum([len(piece.encode()) for piece in part])
+            cuts = (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1) * ID.itemsize
+            packed = ids.tobytes()
+            yield from zip(part, map(packed.__getitem__, map(slice, [0, *cuts[:-1]], cuts)), strict=True)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, ID).tobytes() for x in encoded]
