@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import jaccard_join, language, mixing, packing, personal_data, token_file
+from keelson.llm import (
+    curve_search,
+    impact_search,
+    jaccard_join,
+    language,
+    mixing,
+    packing,
+    personal_data,
+    token_file,
+)
 from keelson.llm.rows import table
 from keelson.workspace import run_folder
 
@@ -73,3 +82,15 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: s
     docs = table(spark, tables_dir, "documents")
     counted = docs.withColumn("n_replaced", F.coalesce(F.size(personal_data.entities(F.col("text"))), F.lit(0)))
     return personal_data.replace_personal_data(counted, key)
+
+
+def exact_vector_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches among all embeddings for every embedding whose id is divisible by 50."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return impact_search.top_matches(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the 20 nearest embeddings for every embedding whose id is divisible by 20."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return curve_search.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
