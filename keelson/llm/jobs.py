@@ -13,6 +13,7 @@ from keelson.llm import (
     impact_search,
     jaccard_join,
     language,
+    main_text,
     mixing,
     packing,
     personal_data,
@@ -94,3 +95,9 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 20 nearest embeddings for every embedding whose id is divisible by 20."""
     vectors = table(spark, tables_dir, "embeddings")
     return curve_search.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    texts = main_text.extract_pages(table(spark, tables_dir, "pages"))
+    return texts.select(F.col("key").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
