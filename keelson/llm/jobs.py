@@ -13,6 +13,7 @@ from keelson.llm import (
     impact_search,
     jaccard_join,
     language,
+    language_model,
     main_text,
     mixing,
     packing,
@@ -101,3 +102,10 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length in code points."""
     texts = main_text.extract_pages(table(spark, tables_dir, "pages"))
     return texts.select(F.col("key").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents; a fifth, chosen by id, is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(docs, "doc_id", "text", held_out).withColumnRenamed("key", "doc_id")
