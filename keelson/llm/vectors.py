@@ -51,7 +51,9 @@ def best_answers(found: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     possibly more than once; ``queries`` has ``id`` and ``group``.
     """
     by_score = Window.partitionBy("group").orderBy(F.desc("score"), "vec_id")
-    answers = found.select("group", F.explode("ids").alias("vec_id"), "score").distinct()
+    # The same pair may come from several tasks, with scores that differ in the last bit.
+    pairs = found.select("group", F.explode("ids").alias("vec_id"), "score")
+    answers = pairs.groupBy("group", "vec_id").agg(F.max("score").alias("score"))
     # One more than asked for: a query is no answer to itself.
     best = answers.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k + 1)
     own = queries.join(best, "group").where(F.col("id") != F.col("vec_id"))
