@@ -83,7 +83,8 @@ def ngram_sets(docs: DataFrame, key: str, text: str, n: int = WORDS) -> DataFram
 def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
     """``signature`` and ``shared``: n-grams of the set that other sets have too.
 
-    Exact copies in different tasks may count an n-gram twice, never too seldom.
+    Exact copies in different tasks may count an n-gram twice, and only half of each hash is sent, so
+    a count may be too high, never too low.
     """
     count = partitions(docs.sparkSession)
     buckets = 4 * count
@@ -114,9 +115,9 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
                 named = who[who != _SEVERAL]
                 if len(place):
                     width = np.uint16 if len(who) < 1 << 16 else np.uint32
-                    out.append((bucket, values[part].tobytes(), signatures[named].tobytes(), place.astype(width).tobytes()))
+                    out.append((bucket, values[part].astype(np.uint32).tobytes(), signatures[named].tobytes(), place.astype(width).tobytes()))
             told = np.flatnonzero(here)
-            out.append((-1, here[told].astype(np.uint64).tobytes(), signatures[told].tobytes(), b""))
+            out.append((-1, here[told].astype(np.uint32).tobytes(), signatures[told].tobytes(), b""))
             columns = list(zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -128,7 +129,7 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
         current = None
         for batch in batches:
             for bucket, ngrams, sets, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                values, sets = np.frombuffer(ngrams, np.uint64), np.frombuffer(sets, np.int64)
+                values, sets = np.frombuffer(ngrams, np.uint32), np.frombuffer(sets, np.int64)
                 if bucket < 0:
                     yield _counted(sets, values.astype(np.int64))
                     continue
@@ -148,7 +149,7 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
     # What tasks have counted themselves needs no meeting place.
     spread = F.when(F.col("bucket") < 0, F.crc32("sets")).otherwise(F.col("bucket"))
     return (
-        sent.repartition(count, spread)
+        sent.repartitionById(count, F.pmod(spread, F.lit(count)).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(count_shared, "signature long, shared long")
         .groupBy("signature")
