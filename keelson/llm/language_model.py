@@ -289,9 +289,10 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: Column, smoothin
         send,
         f"batch long, bucket int, held_out boolean, words binary, times binary, before binary, places binary, {about}",
     )
+    # One bucket for each task; what only tells of a batch goes anywhere.
     meeting = F.when(F.col("bucket") < 0, F.xxhash64("batch")).otherwise(F.col("bucket"))
     return (
-        sent.repartition(buckets, meeting)
+        sent.repartitionById(buckets, F.pmod(meeting, F.lit(buckets)).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(score, f"batch long, places binary, known binary, base binary, score binary, {about}")
         .groupBy("batch")
