@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.functions.numbers import price_value, quantity_value, valid_price, valid_quantity
+from keelson.functions.numbers import price_value, valid_price, valid_quantity
+from keelson.functions.times import strip_spaces
 
 CUSTOMER_FIELDS = {"customer_id": "customer_id", "customer_name": "name", "customer_email": "email"}
 ITEM_FIELDS = {"product_id": "product_id", "product_name": "product_name", "price": "price", "quantity": "quantity"}
@@ -79,12 +80,16 @@ def usable_item(docs: DataFrame, array_col: str = "items"):
 
 
 def item_value(docs: DataFrame, array_col: str = "items"):
-    """Function of one list element: price times quantity (NULL when either is invalid)."""
+    """Function of one list element: price times quantity (NULL when either is invalid).
+
+    The quantity is taken as a DOUBLE, so one beyond the range of BIGINT still counts.
+    """
     etype = _element_type(docs, array_col)
 
     def value(x: Column) -> Column:
-        return price_value(_lookup(x, etype, "price").cast("string")) * quantity_value(
-            _lookup(x, etype, "quantity").cast("string")
+        quantity = _lookup(x, etype, "quantity").cast("string")
+        return price_value(_lookup(x, etype, "price").cast("string")) * F.when(
+            valid_quantity(quantity), strip_spaces(quantity).cast("double")
         )
 
     return value

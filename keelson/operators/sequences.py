@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.workspace import ensure_checkpoint_dir
+
 _BUCKET = "__seq_bucket"
 _CARRY = "__seq_carry"
 
@@ -134,15 +136,17 @@ def position_in_groups(
     after the sort), and a summary with one row per (partition, group) adds the rows
     of the same group held by earlier partitions.
 
-    The range repartition has an explicit partition count, so adaptive execution keeps
-    its layout and both reads of it see the same partition indices.
+    Range partitioning samples its boundaries anew each time it runs, so the sorted rows
+    and their ids are checkpointed once and both the places and the summary come from that copy.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     groups = [F.col(g).asc_nulls_first() for g in group_cols]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = (
         df.repartitionByRange(n, *groups, *order)
         .sortWithinPartitions(*groups, *order)
         .withColumn("__id", F.monotonically_increasing_id())
+        .checkpoint()
     )
     keyed = ids.withColumn("__pid", F.shiftright("__id", _ID_BITS)).withColumn(
         "__idx", F.col("__id").bitwiseAND(F.lit((1 << _ID_BITS) - 1))

@@ -17,6 +17,7 @@ from keelson.functions.fingerprint import FINGERPRINT_SEPARATOR
 from keelson.functions.numbers import text_to_number
 from keelson.functions.times import parse_local_time
 from keelson.operators.pricing import REPEAT_WINDOW
+from keelson.operators.common import broadcast_if_small
 from keelson.sources.tables import read_table, scan_inferred, table_path, write_table
 from keelson.workspace import run_folder
 
@@ -84,7 +85,7 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "toll_crossings")
     tariff = read_table(spark, tables_dir, "toll_tariff")
     return (
-        raw.join(F.broadcast(tariff.select("vehicle_type", "full_toll")), "vehicle_type", "left")
+        raw.join(broadcast_if_small(tariff.select("vehicle_type", "full_toll")), "vehicle_type", "left")
         .groupBy("vehicle_type")
         .agg(F.sum("full_toll").cast("bigint").alias("total_full_toll"))
     )

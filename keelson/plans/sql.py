@@ -21,7 +21,7 @@ def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFr
 # CTEs and quoted names.
 DAILY_ACTIVITY_SQL = r"""
 WITH trimmed AS (
-    SELECT *, regexp_replace(crossing_time, '^\\s+|\\s+$', '') AS `time text` FROM toll_log
+    SELECT *, regexp_replace(crossing_time, '^\\s+|\\s+$', '') AS `time text` FROM crossings_as_received
 ),
 typed AS (
     SELECT txn_id, vehicle_no, vehicle_type, received_at,
@@ -71,7 +71,7 @@ def sql_over_registered_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return sql_over_views(
         spark,
         DAILY_ACTIVITY_SQL,
-        toll_log=read_table(spark, tables_dir, "toll_crossings"),
+        crossings_as_received=read_table(spark, tables_dir, "toll_crossings"),
         toll_tariff=read_table(spark, tables_dir, "toll_tariff"),
         name_exports=read_table(spark, tables_dir, "name_envelopes"),
     )

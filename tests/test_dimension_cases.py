@@ -1,8 +1,10 @@
 """Type 2 merge behaviour on small hand-built dimensions (made-up customers)."""
 
+import pytest
+
 from keelson.operators import dimensions as dims
 from keelson.operators.dimensions import DimensionSpec
-from keelson.plans.dimension import merge_dimension, replay_batches
+from keelson.plans.dimension import customer_email_clusters, merge_dimension, replay_batches
 from keelson.workspace import list_folders, run_folder
 
 TARGET = "customer_id bigint, name string, city string, email string, start_date string, end_date string, is_current string"
@@ -17,52 +19,58 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def sample(spark):
-    target = spark.createDataFrame(
-        [
-            open_row(1, "Ann", "Oslo", "ann@x.test"),
-            open_row(2, "Bo", "Rome", "bo@x.test"),
-            open_row(3, "Cy", "Lima", "cy@x.test"),
-            open_row(4, "Di", "Kiev", "di@x.test"),
-            open_row(5, "Ed", "Bern", "ed@x.test"),
-            open_row(6, "Fy", "Riga", "fy@x.test"),
-        ],
-        TARGET,
-    )
-    source = spark.createDataFrame(
-        [
-            (1, "Ann", "Paris", "ann@x.test", "2024-02-01"),
-            (2, "Bo", "Rome", "bo@y.test", "2024-02-01"),
-            (3, "Cy", "Lima", "cy@x.test", "2024-02-01"),
-            (5, "Ed", "Bern", "ed@y.test", "2024-02-01"),
-            (7, "Gu", "Oslo", "gu@x.test", "2024-02-01"),
-        ],
-        SOURCE,
-    )
-    return target, source
+def closed_row(k, name, city, email, start, end):
+    return (k, name, city, email, start, end, "N")
+
+
+# One made-up customer per situation a merge has to tell apart.
+CITY_CHANGED, VALUE_LOST, RESENT, ONLY_HISTORY, NOT_SENT, FIRST_SEEN = range(100, 700, 100)
+HISTORY = [
+    closed_row(CITY_CHANGED, "Nils", "Turku", "n@mail.test", "2019-05-02", "2021-08-17"),
+    closed_row(ONLY_HISTORY, "Pia", "Gent", None, "2018-01-01", "2020-02-29"),
+    closed_row(NOT_SENT, "Raj", "Pune", "r@mail.test", "2020-07-07", "2022-03-03"),
+]
+OPEN = {
+    CITY_CHANGED: open_row(CITY_CHANGED, "Nils", "Vaasa", "n@mail.test", "2021-08-17"),
+    VALUE_LOST: open_row(VALUE_LOST, "Olga", "Brno", "o@mail.test", "2022-11-30"),
+    RESENT: open_row(RESENT, "Theo", None, "t@mail.test", "2023-06-15"),
+    NOT_SENT: open_row(NOT_SENT, "Raj", "Agra", "r@mail.test", "2022-03-03"),
+}
+UPDATES = [
+    (CITY_CHANGED, "Nils", "Oulu", "n@mail.test", "2024-09-01"),
+    (VALUE_LOST, "Olga", "Brno", None, "2024-09-01"),
+    (RESENT, "Theo", None, "t@mail.test", "2024-09-01"),
+    (ONLY_HISTORY, "Pia", "Gent", None, "2024-09-01"),
+    (FIRST_SEEN, "Uma", "Kobe", "u@mail.test", "2024-09-01"),
+]
+
+
+def situations(spark):
+    return spark.createDataFrame(HISTORY + list(OPEN.values()), TARGET), spark.createDataFrame(UPDATES, SOURCE)
+
+
+def ended(k):
+    return (*OPEN[k][:5], "2024-09-01", "N")
 
 
 def test_merge_stages_and_result(spark):
-    target, source = sample(spark)
+    target, source = situations(spark)
     parts = dims.merge_parts(target, source)
-    assert parts["expired"].count() == 3
-    assert parts["new"].count() == 5
-    assert parts["carried"].count() == 2
-    assert dims.changed_rows(target, source).count() == 3
-    out = rows(dims.merge(target, source))
-    assert len(out) == 10
-    assert (1, "Ann", "Oslo", "ann@x.test", "2024-01-01", "2024-02-01", "N") in out
-    assert (1, "Ann", "Paris", "ann@x.test", "2024-02-01", "9999-12-31", "Y") in out
+    assert rows(parts["expired"]) == [ended(CITY_CHANGED), ended(VALUE_LOST)]
+    assert dims.changed_rows(target, source).count() == 2
+    opened = [open_row(*update) for update in UPDATES]
+    carried = [*HISTORY, OPEN[NOT_SENT]]
+    assert rows(parts["new"]) == sorted(opened, key=str)
+    assert rows(parts["carried"]) == sorted(carried, key=str)
     # An unchanged re-sent row replaces its open version: its start date moves.
-    assert [r for r in out if r[0] == 3] == [(3, "Cy", "Lima", "cy@x.test", "2024-02-01", "9999-12-31", "Y")]
-    assert [r for r in out if r[0] == 4] == [open_row(4, "Di", "Kiev", "di@x.test")]
+    expected = [*carried, *opened, ended(CITY_CHANGED), ended(VALUE_LOST)]
+    assert rows(dims.merge(target, source)) == sorted(expected, key=str)
 
 
 def test_keep_unchanged_keeps_start_date(spark):
-    target, source = sample(spark)
-    out = rows(dims.merge_keep_unchanged(target, source))
-    assert [r for r in out if r[0] == 3] == [open_row(3, "Cy", "Lima", "cy@x.test")]
-    assert len(out) == 10 and sum(1 for r in out if r[6] == "Y") == 7
+    out = rows(dims.merge_keep_unchanged(*situations(spark)))
+    assert [r for r in out if r[0] == RESENT] == [OPEN[RESENT]]
+    assert {r[0] for r in out if r[6] == "Y"} == {CITY_CHANGED, VALUE_LOST, RESENT, ONLY_HISTORY, NOT_SENT, FIRST_SEEN}
 
 
 def test_fingerprint_collision_and_column_compare(spark):
@@ -97,7 +105,7 @@ def test_history_kept_and_empty_sides(spark):
 
 
 def test_replay_resumes_from_completed_states(spark, tmp_path):
-    target, _ = sample(spark)
+    target, _ = situations(spark)
     ups = spark.createDataFrame(
         [(1, "Ann", "Paris", "ann@x.test", "2024-02-01", 1), (1, "Ann", "Rome", "ann@x.test", "2024-03-01", 2)],
         SOURCE + ", batch_no int",
@@ -128,7 +136,7 @@ def test_late_update_gives_inverted_interval(spark):
 
 
 def test_replaying_a_batch_in_keep_mode_changes_nothing(spark):
-    target, source = sample(spark)
+    target, source = situations(spark)
     once = dims.merge_keep_unchanged(target, source)
     twice = dims.merge_keep_unchanged(once, source)
     assert rows(twice) == rows(once)
@@ -154,6 +162,15 @@ def test_email_clusters_follow_long_chains(spark, tmp_path):
     assert out[100] == (100, 1) and out[101] == (101, 1)
 
 
+def test_email_clusters_raise_at_a_round_limit(spark, tmp_path):
+    chain = [open_row(k, "x", "y", f"{(k + odd) // 2}-{odd}@mail.test") for k in range(300) for odd in (0, 1)]
+    spark.createDataFrame(chain, TARGET).write.parquet(str(tmp_path / "customer_dim.parquet"))
+    found = customer_email_clusters(spark, str(tmp_path)).collect()
+    assert {(r["cluster_id"], r["cluster_size"]) for r in found} == {(0, 300)}
+    with pytest.raises(RuntimeError):
+        customer_email_clusters(spark, str(tmp_path), max_rounds=1)
+
+
 def test_unique_keys_keep_at_most_one_open_row(spark):
     import random
 

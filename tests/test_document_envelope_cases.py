@@ -206,3 +206,14 @@ def test_stray_bytes_inside_base64_are_ignored(spark):
     dirty = text[:10] + b"\xff\xfe" + text[10:20] + b"\t" + text[20:]
     parsed = env.parse(env.decode(envelope(spark, [dirty])))
     assert [(r["status"], r["n_records"]) for r in parsed.collect()] == [("ok", 1)]
+
+
+def test_huge_quantity_keeps_the_revenue_of_its_document(spark, tmp_path):
+    """A quantity beyond BIGINT is still a number of items sold."""
+    from keelson.plans.documents import order_daily_sales
+
+    items = [{"price": "2.5", "quantity": "4"}, {"price": "1", "quantity": "100000000000000000000"}]
+    schema = "order_id string, order_date string, customer map<string,string>, items array<map<string,string>>"
+    spark.createDataFrame([("A", "2024-05-06", None, items)], schema).write.parquet(str(tmp_path / "order_docs.parquet"))
+    row = order_daily_sales(spark, str(tmp_path)).first()
+    assert (row["n_items"], row["revenue"]) == (2, 1e20 + 10)

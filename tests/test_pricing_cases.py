@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -116,6 +117,24 @@ def test_range_query_uses_context_before_the_range(spark, tmp_path):
     assert out == {dt.date(2026, 3, 10): 20}
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_do_not_depend_on_reused_exchanges(spark, reuse):
+    from keelson.operators.sequences import position_in_groups
+
+    # Numbers in a shuffled order, so that the place of each in its group is known.
+    df = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("n")).withColumn("g", F.col("n") % 2)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = position_in_groups(df, ["g"], [F.col("n")])
+        last = ranked.groupBy("g").agg(F.max("rnk").alias("last"), F.count_distinct("rnk").alias("different"), F.count("*").alias("all"))
+        assert all(r["last"] == r["different"] == r["all"] for r in last.collect())
+        low = ranked.where("n < 1000").join(df.where("n < 1000").withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("n"))), ["g", "n"])
+        assert low.where("rnk != want").count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def test_position_in_groups_equals_row_number(spark):
     from keelson.operators.sequences import position_in_groups
 
@@ -161,15 +180,16 @@ def test_session_time_zone_changes_no_result(spark, data_root):
     assert results[0] == results[1]
 
 
-def test_two_day_scenario_totals(spark):
-    # Made-up plates and times; the charges per day are listed beside each crossing.
-    day1 = [("A", "car", "08:00"), ("B", "truck", "08:30"), ("C", "bus", "09:00"), ("A", "car", "10:00"),
-            ("D", "motorcycle", "10:30"), ("C", "bus", "11:00"), ("E", "car", "12:00"), ("B", "truck", "13:00"),
-            ("F", "car", "14:00"), ("F", "car", "15:00")]  # 40 80 70 20 0 30 40 80 40 20 = 420
-    day2 = [("A", "car", "08:00"), ("G", "bus", "08:30"), ("H", "truck", "09:00"), ("A", "car", "09:30"),
-            ("G", "bus", "10:00"), ("D", "motorcycle", "10:30"), ("H", "truck", "14:00"), ("B", "truck", "15:00"),
-            ("E", "car", "16:00"), ("I", "car", "17:00")]  # 40 70 80 20 30 0 80 80 40 40 = 480
-    rows = [(p, t, f"2026-01-10 {hm}") for p, t, hm in day1] + [(p, t, f"2026-01-11 {hm}") for p, t, hm in day2]
-    raw = spark.createDataFrame([(i, *r, RECEIVED) for i, r in enumerate(rows, 1)], RAW)
+def test_daily_totals_across_midnight(spark):
+    """Vehicles of every class cross twice, just within, at and just over the four hours."""
+    first = dt.datetime(2026, 3, 5, 21, 30)
+    crossings = [
+        (f"{vehicle}-{gap}", vehicle, (first + dt.timedelta(minutes=passed)).strftime("%Y-%m-%d %H:%M"))
+        for vehicle in ("motorcycle", "car", "bus", "truck")
+        for gap in (239, 240, 241)
+        for passed in (0, gap)
+    ]
+    raw = spark.createDataFrame([(i, *r, RECEIVED) for i, r in enumerate(crossings, 1)], RAW)
     daily = {r[0]: r[1] for r in pricing.daily_totals(pricing.priced_crossings(raw, tariff(spark))).collect()}
-    assert daily == {dt.date(2026, 1, 10): 420, dt.date(2026, 1, 11): 480}
+    full, repeat = 0 + 40 + 70 + 80, 0 + 20 + 30 + 40
+    assert daily == {dt.date(2026, 3, 5): 3 * full, dt.date(2026, 3, 6): 2 * repeat + full}
