@@ -35,7 +35,7 @@ GIVEN_NAMES = {
     ("female", "Latin"): ("Alma", "Bella", "Clara", "Diana", "Elena", "Flora", "Greta", "Helen", "Irene", "Julia", "Laura", "Maria"),
     ("male", "Cyrillic"): ("Борис", "Виктор", "Глеб", "Иван", "Олег", "Пётр"),
     ("female", "Cyrillic"): ("Алла", "Вера", "Галина", "Елена", "Ирина", "Ольга"),
-}
+}
 
 # Letters and digits that may stand for one another.
 ALPHABETS = (
