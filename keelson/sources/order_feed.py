@@ -53,9 +53,20 @@ _PARSE = T.StructType(
 )
 
 
+def _parsed(line: Column) -> Column:
+    """The one JSON value that ``line`` holds, as a variant; NULL for anything else.
+
+    The JSON parser stops after the first value and ignores what follows. As the first of two
+    elements of an array, a value with anything after it no longer parses to those two.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    whole = F.try_variant_get(pair, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+
 def accepted(line: Column) -> Column:
     """True when ``line`` is a JSON object with a text ``order_id``."""
-    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(line), "$.order_id", "variant"))
+    kind = F.schema_of_variant(F.variant_get(_parsed(line), "$.order_id", "variant"))
     return F.coalesce(kind == F.lit("STRING"), F.lit(False))
 
 
@@ -96,7 +107,7 @@ def accepted_orders(parsed: DataFrame, carry: tuple[str, ...] = ("file_name", "e
 
 def rejection_reason(line: Column) -> Column:
     """Why a line is not accepted (NULL for accepted lines)."""
-    doc = F.try_parse_json(line)
+    doc = _parsed(line)
     order_id = F.variant_get(doc, "$.order_id", "variant")
     return (
         F.when(line.isNull() | (F.trim(line) == ""), "empty")

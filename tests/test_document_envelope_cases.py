@@ -123,6 +123,7 @@ def test_feed_lines(spark):
     lines = [
         '{"order_id":"O1","customer":{"customer_id":"C1"},"items":[{"price":2.5,"quantity":"3"},null,{"quantity":"two"}]}',
         '{"order_id":7}', "[1]", "null", "", '{"order_id":"O2"', '{"order_date":"2024-01-01"}',
+        '{"order_id":"O3"} more', '{"order_id":"O4"}{"order_id":"O5"}', "{'order_id':'O6'}", '{"order_id":"O7"}]', '{"order_id":"O8"},1',
     ]
     feed = spark.createDataFrame(
         [("f", AT, i, line) for i, line in enumerate(lines)], "file_name string, exported_at timestamp_ntz, line_no bigint, line string"
@@ -133,7 +134,7 @@ def test_feed_lines(spark):
     items = ok[0]["items"]
     assert (items[0]["price"], items[0]["quantity"]) == (2.5, 3) and items[1] is None and items[2]["quantity"] is None
     reasons = [r["reason"] for r in order_feed.rejected_lines(parsed).orderBy("line_no").collect()]
-    assert reasons == ["order_id_not_text", "not_an_object", "not_an_object", "empty", "invalid_json", "no_order_id"]
+    assert reasons == ["order_id_not_text", "not_an_object", "not_an_object", "empty", "invalid_json", "no_order_id", *["invalid_json"] * 5]
     assert parsed.schema["items"].dataType == T.ArrayType(order_feed.ITEM)
 
 
