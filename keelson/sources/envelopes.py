@@ -8,11 +8,15 @@ comes from having many files, and no file passes through the driver.
 Cells become text: JSON strings as they are, numbers and booleans as their JSON text,
 ``null`` as NULL and nested values as compact JSON text. Files are aligned by column
 name, so headers may come in any order.
+
+Spark's JSON functions rewrite numbers (``2.50`` becomes ``2.5``). So every number outside
+a string is first turned into a string that starts with ``NUMBER_MARK``, a code point that
+Unicode keeps out of exchanged text, and the mark is taken off the finished cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +56,15 @@ _ENVELOPE = T.StructType(
 )
 _ROW = T.ArrayType(T.StringType())
 
+NUMBER_MARK = "\ufdd0"
+# Everything up to the next number, whole strings included, then the number itself.
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_MARKED_NUMBER = f'"?{NUMBER_MARK}(-?[0-9][0-9.eE+-]*+)"?'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 
 def decode_base64_lenient(content: Column) -> Column:
     """Bytes of Base64 text, ignoring characters outside ``A-Z a-z 0-9 + / =`` (line
@@ -78,16 +91,43 @@ def decode(envelopes: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` as ``path, modified_at, content``, read by the executors."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+
+
+def _with_json_object(decoded: DataFrame) -> DataFrame:
+    """Add ``__object``: the text with marked numbers if it is exactly one JSON object, else NULL.
+
+    The text is read as the first element of a list that ends with a mark of its own, so
+    whatever follows the object breaks the list or adds to it.
+    """
+    text = F.col("json_text")
+    marked = F.regexp_replace(text, F.lit(_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+    listed = F.concat(F.lit("["), marked, F.lit(f',"{NUMBER_MARK}"]'))
+    alone = (F.size("__parts") == 2) & (F.get("__parts", F.lit(1)) == NUMBER_MARK) & text.rlike(r"^\s*\{")
+    return (
+        decoded.withColumn("__parts", F.from_json(listed, _ROW, _STRICT))
+        .withColumn("__object", F.when(alone, F.get("__parts", F.lit(0))))
+        .drop("__parts")
+    )
+
+
+def _unmarked(cell: Column) -> Column:
+    return F.when(cell.contains(NUMBER_MARK), F.regexp_replace(cell, _MARKED_NUMBER, "$1")).otherwise(cell)
+
+
 def parse(decoded: DataFrame) -> DataFrame:
     """Add the parsed header names, raw rows and a ``status`` per file."""
     text = F.col("json_text")
-    doc = F.from_json(text, _ENVELOPE)
-    is_object = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-    entries = F.when(is_object, doc["meta"]["view"]["columns"])
-    names = F.transform(entries, lambda e: F.get_json_object(e, "$.name"))
-    rows = F.when(is_object, doc["data"])
-    parsed = decoded.select(
-        "*",
+    doc = F.from_json("__object", _ENVELOPE, _STRICT)
+    is_object = F.col("__object").isNotNull()
+    entries = doc["meta"]["view"]["columns"]
+    names = F.transform(entries, lambda e: _unmarked(F.get_json_object(e, "$.name")))
+    rows = doc["data"]
+    parsed = _with_json_object(decoded).select(
+        *decoded.columns,
         is_object.alias("__is_object"),
         entries.alias("__entries"),
         names.alias("header"),
@@ -103,7 +143,7 @@ def parse(decoded: DataFrame) -> DataFrame:
 def _status(n_bytes: Column, text: Column, is_object: Column, entries: Column, names: Column, rows: Column) -> Column:
     # Widths depend on each row alone, so no whole-document expression is evaluated
     # once per row inside the lambda.
-    widths = F.transform(rows, lambda r: F.size(F.from_json(r, _ROW)))
+    widths = F.transform(rows, lambda r: F.size(F.from_json(r, _ROW, _STRICT)))
     uniform = (F.size(F.array_distinct(widths)) == 1) & ~F.exists(widths, lambda w: w.isNull() | (w < 0))
     widths_ok = uniform & (F.element_at(widths, 1) == F.size(names))
     return (
@@ -163,16 +203,16 @@ def rows_of(
     positions = parsed.select(
         *keys,
         F.when(F.col("status") == "ok", F.col("__rows")).alias("__rows"),
-        *[(F.array_position("header", F.lit(h)) - 1).cast("int").alias(f"__p_{out}") for out, h in columns.items()],
+        *[(F.array_position("header", F.lit(h)) - 1).cast("int").alias(f"__p_{i}") for i, h in enumerate(columns.values())],
     )
     exploded = (
         positions.select("*", F.explode_outer("__rows").alias("__row_text"))
         .where(F.col("__row_text").isNotNull())
-        .withColumn("__row", F.from_json("__row_text", _ROW))
+        .withColumn("__row", F.from_json("__row_text", _ROW, _STRICT))
     )
     return exploded.select(
         *keys,
-        *[F.when(F.col(f"__p_{out}") >= 0, F.get("__row", F.col(f"__p_{out}"))).alias(out) for out in columns],
+        *[F.when(F.col(f"__p_{i}") >= 0, _unmarked(F.get("__row", F.col(f"__p_{i}")))).alias(out) for i, out in enumerate(columns)],
     )
 
 

@@ -107,6 +107,28 @@ def test_cells_alignment_and_latest_delivery(spark):
     ]
 
 
+def test_only_one_whole_json_object_is_accepted(spark):
+    good = json.dumps({"meta": header("a"), "data": [["1"]]})
+    # Deliberately corrupted payloads, made up for this test.
+    bad = [good + " x", good + good, good + ",0", good + "]", good + ',"0"],[0', good.replace('"', "'"), "\ufeff" + good,
+           good.replace('"1"', "01"), good.replace('"1"', "NaN"), good.replace('"1"', "1."), json.dumps(good), "5", "null", ""]
+    fine = [good, f"\n {good}\n", good[:-1] + ', "data": [["2"]]}']
+    parsed = env.parse(env.decode(envelope(spark, [b64(text) for text in bad + fine])))
+    got = {r["path"]: r["status"] for r in parsed.select("path", "status").collect()}
+    assert [got[f"f{i}"] for i in range(len(got))] == ["bad_json"] * len(bad) + ["ok"] * len(fine)
+
+
+def test_numbers_keep_their_text(spark):
+    cells = ["2.50", "1E3", "100000000.0", "12345678901234.123456789", "-0", '"x, 5, \\" 7,"', '"8.10"',
+             '{"k": [1.50, "6.0", -2e+5], "5": 7}', '" 3 "', "false"]
+    names = [f"c{i}" for i in range(len(cells))]
+    text = f'{{"meta": {json.dumps(header(*names))}, "data": [[{", ".join(cells)}]]}}'
+    parsed = env.parse(env.decode(envelope(spark, [b64(text)])))
+    row = env.rows_of(parsed, {name: name for name in names}, keys=()).first()
+    assert list(row) == ["2.50", "1E3", "100000000.0", "12345678901234.123456789", "-0", 'x, 5, " 7,', "8.10",
+                         '{"k":[1.50,"6.0",-2e+5],"5":7}', " 3 ", "false"]
+
+
 def test_counts_are_numbers_and_text_fails(spark):
     ok = spark.createDataFrame([("2001", "A", "9"), ("2001", "A", "10"), ("2001", "B", "1.5")], "year string, first_name string, count string")
     totals = {r["name"]: r["total_counts"] for r in name_totals(ok).collect()}
