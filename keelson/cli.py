@@ -40,6 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--envelopes", required=True)
     e.add_argument("--output", required=True)
     e.add_argument("--fail-on-reject", action="store_true", help="stop instead of quarantining bad files")
+    f = sub.add_parser("load-exports", help="load a folder of Base64 JSON export files, with columns from their headers")
+    f.add_argument("--folder", required=True)
+    f.add_argument("--output", required=True)
     return p
 
 
@@ -79,6 +82,10 @@ def main(argv: list[str] | None = None) -> int:
             args.output,
             on_reject="fail" if args.fail_on_reject else "quarantine",
         )
+    elif args.command == "load-exports":
+        from keelson.plans.exports import load_export_folder
+
+        load_export_folder(spark, args.folder, args.output)
     return 0
 
 
