@@ -43,6 +43,10 @@ BLOCK_NGRAMS = 1_000_000
 _BATCH_BYTES = 4 << 20
 _SEVERAL = np.uint32(0xFFFFFFFF)
 _PROBE_CELLS = 64 << 20
+# Counts that a task gathers before it adds them up by set and passes them on.
+_HELD_COUNTS = 2 << 20
+
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 def _distinct_sets(texts: pa.Array, n: int) -> tuple[Words, np.ndarray]:
@@ -125,13 +129,16 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
             )
 
     def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(by_bucket(batches))
+
+    def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         current = None
         for batch in batches:
             for bucket, ngrams, sets, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 values, sets = np.frombuffer(ngrams, np.uint32), np.frombuffer(sets, np.int64)
                 if bucket < 0:
-                    yield _counted(sets, values.astype(np.int64))
+                    yield sets, values.astype(np.int64)
                     continue
                 if bucket != current and held:
                     yield _shared_in(held)
@@ -157,11 +164,28 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
     )
 
 
-def _counted(sets: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+def _summed(counts: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's counts for each set, so that a set costs one row and not one for each bucket."""
+    held: list[Counts] = []
+    size = 0
+    for sets, shared in counts:
+        held.append((sets, shared))
+        size += len(sets)
+        if size >= _HELD_COUNTS:
+            yield _added(held)
+            held, size = [], 0
+    if held:
+        yield _added(held)
+
+
+def _added(held: list[Counts]) -> pa.RecordBatch:
+    sets, place = np.unique(np.concatenate([sets for sets, _ in held]), return_inverse=True)
+    shared = np.zeros(len(sets), np.int64)
+    np.add.at(shared, place, np.concatenate([shared for _, shared in held]))
     return pa.RecordBatch.from_arrays([pa.array(sets), pa.array(shared)], names=["signature", "shared"])
 
 
-def _shared_in(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _shared_in(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Counts:
     """Count, for each set of a bucket, the n-grams that another set has as well."""
     values, sets, several = (np.concatenate(c) for c in zip(*held, strict=True))
     order = np.argsort(values, kind="stable")
@@ -170,10 +194,10 @@ def _shared_in(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Reco
     new[1:] = values[1:] != values[:-1]
     starts = np.flatnonzero(new)
     if not len(starts):
-        return _counted(np.empty(0, np.int64), np.empty(0, np.int64))
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     shared = (np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts)) | np.logical_or.reduceat(several, starts)
     hit = np.repeat(shared, np.diff(np.append(starts, len(values)))) & ~several
-    return _counted(*np.unique(sets[hit], return_counts=True))
+    return np.unique(sets[hit], return_counts=True)
 
 
 def _candidate_sets(docs: DataFrame, described: DataFrame, key: str, text: str, n: int, threshold: Fraction) -> DataFrame:
