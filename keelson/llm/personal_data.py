@@ -7,7 +7,8 @@ at any size; and equal values, in whatever document, get equal surrogates.
 
 People named with a title get a given name of the title's gender and a surname made from the
 old one. Given names come from short lists, so two people could end up alike; the names
-of all documents are checked for that, and surnames get further parts until none do.
+of all documents are checked for that. If any do, people also get a middle name: a permutation of
+their old given name, which keeps all of them distinct.
 
 Everything is a Spark SQL expression, evaluated where the documents are read. Only distinct
 names meet in a shuffle, to be checked.
@@ -134,8 +135,8 @@ def _address(value: Column, key: str) -> Column:
     return F.array_join(pairs, ".")
 
 
-def _person(value: Column, key: str, parts: int) -> Column:
-    """Title, a given name of its gender and script, and a surname of ``parts`` parts."""
+def _person(value: Column, key: str, middle: bool) -> Column:
+    """Title, a given name of its gender and script, a middle name if asked for, and a surname."""
     title, name = F.regexp_extract(value, r"^(\S+ )", 1), F.regexp_replace(value, r"^\S+ ", "")
     female = value.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b")
     cyrillic = name.rlike(r"^\p{IsCyrillic}")
@@ -145,11 +146,14 @@ def _person(value: Column, key: str, parts: int) -> Column:
     names = names.otherwise(F.array(*map(F.lit, GIVEN_NAMES["male", "Latin"])))
     digest = F.sha2(F.concat(F.lit(f"{key}/name/"), name), 256)
     given = _let(names, lambda n: F.get(n, _number(digest, 0) % F.size(n)))
-    surname = F.concat_ws("-", *(permuted(F.regexp_extract(name, r"(\S+)$", 1), f"{key}/{part}") for part in range(parts)))
-    return F.concat(title, F.when(name.contains(" "), F.concat(given, F.lit(" "))).otherwise(""), surname)
+    surname = permuted(F.regexp_extract(name, r"(\S+)$", 1), f"{key}/0")
+    given = F.concat(given, F.lit(" "))
+    if middle:
+        given = F.concat(given, permuted(F.regexp_extract(name, r"^(\S+ )", 1), f"{key}/1"))
+    return F.concat(title, F.when(name.contains(" "), given).otherwise(""), surname)
 
 
-def surrogate(value: Column, key: str, name_parts: int = 1) -> Column:
+def surrogate(value: Column, key: str, middle_names: bool = False) -> Column:
     """The surrogate of one detected entity."""
     # A mail address keeps its top-level domain, a phone number its country, a secret its label.
     kept = F.when(value.contains("@"), F.regexp_extract(value, r"(\.\p{L}+)$", 1)).otherwise("")
@@ -157,7 +161,7 @@ def surrogate(value: Column, key: str, name_parts: int = 1) -> Column:
     inner = F.substr(value, F.length(label) + 1, F.length(value) - F.length(label) - F.length(kept))
     return (
         F.when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), _address(value, key))
-        .when(value.rlike(rf"^(?U:{_TITLED})$"), _person(value, key, name_parts))
+        .when(value.rlike(rf"^(?U:{_TITLED})$"), _person(value, key, middle_names))
         .when(inner.rlike("^(?=.*[a-f])[0-9a-f]{12,}$"), F.concat(label, permuted(inner, key, _HEX)))
         .otherwise(F.concat(label, permuted(inner, key), kept))
     )
@@ -186,14 +190,11 @@ def entities(text: Column) -> Column:
     return F.when(~_may_hold_any(text), none).otherwise(F.transform(found, lambda x: F.substr(x, F.lit(2))))
 
 
-def _name_parts(docs: DataFrame, text: str, key: str) -> int:
-    """The fewest surname parts that keep all names of the documents distinct."""
+def _need_middle_names(docs: DataFrame, text: str, key: str) -> bool:
+    """Whether two names of the documents would get the same surrogate without middle names."""
     names = docs.where(_has_title(F.col(text))).select(F.explode(F.regexp_extract_all(F.col(text), F.lit(f"(?U:{_TITLED})"), F.lit(0))).alias("name"))
-    names = names.distinct()
-    parts = 1
-    while names.groupBy(_person(F.col("name"), key, parts)).count().where("count > 1").limit(1).count():
-        parts += 1
-    return parts
+    alike = names.distinct().groupBy(_person(F.col("name"), key, middle=False)).count().where("count > 1")
+    return not alike.isEmpty()
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -201,12 +202,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     ``key`` is the secret that fixes the surrogates: the same key gives the same ones.
     """
-    name_parts = _name_parts(docs, text, key)
+    middle_names = _need_middle_names(docs, text, key)
 
     def rebuilt(segment: Column) -> Column:
         rest = F.substr(segment, F.lit(2))
         return (
-            F.when(segment.startswith(_BEGIN), surrogate(rest, key, name_parts))
+            F.when(segment.startswith(_BEGIN), surrogate(rest, key, middle_names))
             .when(segment.startswith(_LITERAL), F.concat(F.lit(_MARK), rest))
             .when(segment.startswith(_END), rest)
             .otherwise(segment)

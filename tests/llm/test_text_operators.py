@@ -265,6 +265,15 @@ def test_surrogates_never_merge(spark):
     assert addresses.select(personal_data.surrogate(F.col("v"), "k")).distinct().count() == 5_000
 
 
+def test_people_with_one_surname_stay_distinct(spark):
+    # Invented people; with this key both draw the same given name.
+    rows = [(1, "Mr James Smith left."), (2, "Mr Henry Smith left."), (3, "Mr James Smith left.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(table, "keelson").collect()}
+    assert found[1] == found[3] != found[2]
+    assert all(re.fullmatch(r"Mr \w+ \w{5} \w{5} left\.", text) and "Smith" not in text for text in found.values())
+
+
 PAGE = """<html><body class="no-comments"><header><h1>Site</h1><nav><a href=x>Menu</a></nav></header>
 <div class="wrap has-sidebar"><div id="cookie-notice">We use cookies</div><article class="post-{n}"><header><h2>Title &amp; more</h2>
 <span>By X</span></header><p>First   part &lt;b&gt;<br>line, text.<p>Second <a href=1>link</a> with a < b.</p><div class="ad">Buy</div>
