@@ -7,8 +7,8 @@ under the most voted path of its host that holds text there; a page without any
 or without a host, uses its own best container.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are left out wherever they are. What a class or id merely calls so still counts as text
-if it holds most of the page.
+comments are left out wherever they are. What a class or id merely calls so, or a form, still counts
+as text if it holds most of the page.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ _CONTAINERS = frozenset(
     "body div section article main nav aside header footer form table tbody td th ul ol dl figure blockquote".split()
 )
 _BLOCKS = _CONTAINERS | frozenset("p li h1 h2 h3 h4 h5 h6 tr dt dd pre figcaption hr address caption details summary".split())
-_LEFT_OUT = frozenset("nav aside footer form button".split())
+_LEFT_OUT = frozenset("nav aside footer button".split())
 # Words in a class or id that tell what a container is for.
 _PURPOSES = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
@@ -62,6 +62,7 @@ class _Container:
     left_out: bool = False
     header: bool = False
     named: bool = False
+    named_header: bool = False
     text: int = 0
     score: float = 0.0
 
@@ -116,8 +117,9 @@ class Page:
         hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower()
         new.left_out = above.left_out or hidden or tag in _LEFT_OUT
         purposes = words & _PURPOSES if tag not in ("body", "main", "article") else set()
-        new.header = above.header or tag == "header" or bool(purposes & _HEADERS)
-        new.named = bool(purposes - _HEADERS)
+        new.header = tag == "header"
+        new.named = tag == "form" or bool(purposes - _HEADERS)
+        new.named_header = bool(purposes & _HEADERS)
         self.containers.append(new)
         return len(self.containers) - 1
 
@@ -136,7 +138,9 @@ class Page:
         everything = self.containers[0].text
         for container in self.containers[1:]:
             above = self.containers[container.parent]
-            container.left_out |= above.left_out or (container.named and container.text < _MOST * everything)
+            small = container.text < _MOST * everything
+            container.left_out |= above.left_out or (container.named and small)
+            container.header |= above.header or (container.named_header and small)
         for place, text, links, _ in self.blocks:
             if not self.containers[place].left_out and not self.containers[place].header:
                 self.containers[place].score += max(0, len(text) - 2 * links)

@@ -295,6 +295,15 @@ def test_main_text_by_host(spark):
     assert (found[7], found[8]) == ("", "")
 
 
+@pytest.mark.parametrize("around", ['div class="site has-sticky-header"', 'section id="header-wrap"', 'form action="/page.aspx"'])
+def test_wrappers_of_whole_pages_keep_their_text(around):
+    page = (
+        f'<body><{around}><div class="header">Site name</div><article><h1>Title</h1><p>The text of the article is here.</p>'
+        f"<form>Your mail</form></article></{around.split()[0]}></body>"
+    )
+    assert main_text.extract_text(page, None) == "Title\n\nThe text of the article is here."
+
+
 @pytest.mark.parametrize(("n", "low_bits", "top"), [(1, 32, 2**40), (5000, 32, 2**45), (5000, 48, 2**60), (0, 32, 2**40)])
 def test_sorted_values_find(n, low_bits, top):
     rng = np.random.default_rng(n)
