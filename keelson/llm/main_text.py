@@ -2,9 +2,10 @@
 
 Pages of a host share templates. Each page scores its containers (``div``, ``article`` and
 so on) by the running text in them, and votes for the path of the best one: its tags and classes,
-without digits. The votes are counted per host in Spark. Then each page gives the text
-under the most voted path of its host that holds text there; a page without any such path,
-or without a host, uses its own best container.
+without digits. If a title or a lead stands beside that container, the one around them is taken.
+The votes are counted per host in Spark. Then each page gives the text under the most voted path of its
+host that holds enough there, measured by the page's own best container; a page without any such
+path, or without a host, uses that container.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out wherever they are. What a class or id merely calls so, or a form, still counts
@@ -52,6 +53,8 @@ _PURPOSES = frozenset(
 )
 _HEADERS = frozenset({"header"})
 _MOST = 0.5
+# Characters in a line: a page whose best container has no more than that cannot tell its template.
+_LINE = 80
 
 
 @dataclass
@@ -149,15 +152,72 @@ class Page:
             self.containers[container.parent].score += 0.8 * container.score
 
     def best_path(self) -> str | None:
-        """The path of the container with the most running text; null if there is none."""
-        best = max(self.containers, key=lambda c: c.score)
-        return best.path if best.score > 0 else None
+        """The path of the container with the most running text, title and lead included; null if there is none."""
+        best = max(range(len(self.containers)), key=lambda i: self.containers[i].score)
+        return self.containers[self._widened(best)].path if self.containers[best].score > 0 else None
 
-    def text_under(self, path: str) -> str:
-        """The text blocks in all containers at ``path``; of headers, only the headings."""
+    def _widened(self, best: int) -> int:
+        """The container around ``best`` that also holds its title and lead.
+
+        It must hold mostly the same text. What is around an article, or the page's own header, is not part of it.
+        """
+        holders = {self._below_header(place) for place, _, _, _ in self.blocks}
+        around = best
+        while self.containers[around].tag not in ("article", "main", "body") and self.containers[around].parent > 0:
+            around = self.containers[around].parent
+            if around not in holders:
+                continue
+            inside, within = self._inside({best}), self._inside({around})
+            if self._running(inside) < _MOST * self._running(within):
+                break
+            titled = self._starts_with_heading(inside)
+            page = self.containers[around].tag == "body"
+            for place, text, links, heading in self.blocks:
+                if inside[place] or not within[place] or self.containers[place].left_out:
+                    continue
+                if heading:
+                    adds = not titled and around == (place if page else self._below_header(place))
+                else:
+                    adds = not page and place == around and len(text) > 2 * links
+                if adds:
+                    best = around
+                    break
+        return best
+
+    def _below_header(self, place: int) -> int:
+        """The container that text at ``place`` belongs to: for text in a header, the one around that."""
+        while self.containers[place].header:
+            place = self.containers[place].parent
+        return place
+
+    def _starts_with_heading(self, inside: list[bool]) -> bool:
+        return next((heading for place, _, _, heading in self.blocks if inside[place]), False)
+
+    def _inside(self, tops: set[int]) -> list[bool]:
+        """For every container, whether it is one of ``tops`` or lies in one."""
         inside = [False] * len(self.containers)
         for i, container in enumerate(self.containers):
-            inside[i] = container.path == path or (container.parent >= 0 and inside[container.parent])
+            inside[i] = i in tops or (container.parent >= 0 and inside[container.parent])
+        return inside
+
+    def _at(self, path: str) -> list[bool]:
+        return self._inside({i for i, container in enumerate(self.containers) if container.path == path})
+
+    def _running(self, inside: list[bool]) -> int:
+        """Characters of running text in the containers that ``inside`` marks."""
+        return sum(
+            max(0, len(text) - 2 * links)
+            for place, text, links, _ in self.blocks
+            if inside[place] and not self.containers[place].left_out and not self.containers[place].header
+        )
+
+    def running_under(self, path: str) -> int:
+        """Characters of running text in all containers at ``path``."""
+        return self._running(self._at(path))
+
+    def text_under(self, path: str) -> str:
+        """The text blocks in all containers at ``path``; of headers, only the headings."""
+        inside = self._at(path)
         return "\n\n".join(
             text
             for place, text, _, heading in self.blocks
@@ -166,12 +226,16 @@ class Page:
 
 
 def extract_text(source: str | None, paths: list[str] | None) -> str:
-    """The text under the first of ``paths`` that has any, else under the page's own best path."""
+    """The text under the first of ``paths`` that holds enough of it, else under the page's own best path.
+
+    Enough is half as much running text as the own path has, or any text if that has no more than a line.
+    """
     page = Page(source)
+    own = page.best_path()
+    most = page.running_under(own) if own is not None else 0
     for path in paths or []:
-        if text := page.text_under(path):
+        if (path == own or most <= _LINE or page.running_under(path) >= _MOST * most) and (text := page.text_under(path)):
             return text
-    own = page.best_path()
     return page.text_under(own) if own is not None else ""
 
 

@@ -304,6 +304,27 @@ def test_wrappers_of_whole_pages_keep_their_text(around):
     assert main_text.extract_text(page, None) == "Title\n\nThe text of the article is here."
 
 
+ENTRY = "A sentence of the article that is long enough to be its text. " * 5
+
+
+@pytest.mark.parametrize(
+    "start",
+    ["<h1>Title</h1><p>The lead.</p>", "<header><h1>Title</h1></header><p>The lead.</p>", "<h1>Title</h1><div class=text><p>The lead.</p>"],
+)
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_title_and_lead_beside_the_text_are_kept(start, around):
+    post = f"<{around} class=post>{start}<div class=entry><p>{ENTRY}</p></div>{'</div>' * start.count('<div')}</{around}>"
+    page = f"<body><header><h1>Site</h1></header><div class=page>{post}</div><p>Imprint</p></body>"
+    path = main_text.Page(page).best_path()
+    assert path == f"/body/div.page/{around}.post"
+    assert main_text.extract_text(page, [path]) == f"Title\n\nThe lead.\n\n{ENTRY.strip()}"
+
+
+def test_rare_templates_keep_their_articles():
+    page = f"<body><article><p>A teaser.</p></article><div class=about><h1>About</h1><p>{ENTRY}</p></div></body>"
+    assert main_text.extract_text(page, ["/body/article", "/body/div.other"]) == f"About\n\n{ENTRY.strip()}"
+
+
 @pytest.mark.parametrize(("n", "low_bits", "top"), [(1, 32, 2**40), (5000, 32, 2**45), (5000, 48, 2**60), (0, 32, 2**40)])
 def test_sorted_values_find(n, low_bits, top):
     rng = np.random.default_rng(n)
