@@ -51,6 +51,14 @@ def test_curve_search_recall(spark):
     assert len(hits) >= 0.9 * len(want)
 
 
+def test_queries_see_their_whole_share_of_a_curve(spark):
+    data = rows(600, equal=1)
+    table = spark.createDataFrame(data, SCHEMA)
+    asks = F.col("vec_id") % 5 == 0
+    found = curve_search.nearest(table, "vec_id", "embedding", asks, 5, curves=1, share=1.0, block_rows=50)
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()) == expected(data, 5, lambda i: i % 5 == 0)
+
+
 def test_few_and_no_vectors(spark):
     for search in (impact_search.top_matches, curve_search.nearest):
         three = spark.createDataFrame(rows(3, equal=1), SCHEMA)
