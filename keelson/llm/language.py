@@ -21,8 +21,8 @@ from keelson.llm.rows import slices
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 400
-# About so many labelled documents are read to learn the profiles.
-TRAINING_DOCS = 20_000
+# About so many distinct texts of each language are read to learn its profile.
+TRAINING_DOCS = 5_000
 
 _MAX_N = 3
 _BITS = 21  # of a code point
@@ -88,15 +88,15 @@ def learn_profiles(
 ) -> Profiles:
     """Learn a profile for every value of ``language``.
 
-    Beyond ``max_docs`` labelled documents, a sample of about that many is read, chosen by a
-    hash of the text. Rows without a language or a text teach nothing. What reaches the
-    Spark driver is ``length`` n-grams for each language.
+    Each language is learned from its distinct texts; beyond ``max_docs`` of them, from a sample of about
+    that many, chosen by a hash of the text. Rows without a language or a text teach nothing.
+    What reaches the Spark driver is ``length`` n-grams for each language.
     """
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
-    total = rows.select("language").count()
-    if total > max_docs:
-        part = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
-        rows = rows.where(part < max_docs / total)
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
+    part = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    sampled = rows.join(F.broadcast(sizes), "language").where(part * F.col("texts") < max_docs)
+    rows = sampled.select("language", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BATCH_BYTES):
