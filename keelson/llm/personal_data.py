@@ -8,7 +8,8 @@ at any size; and equal values, in whatever document, get equal surrogates.
 People named with a title get a given name of the title's gender and a surname made from the
 old one. Given names come from short lists, so two people could end up alike; the names
 of all documents are checked for that. If any do, people also get a middle name: a permutation of
-their old given name, which keeps all of them distinct.
+their old given name, which keeps all of them distinct. Where the same text names them without the
+title, in full or in part, the same surrogate stands.
 
 Everything is a Spark SQL expression, evaluated where the documents are read. Only distinct
 names meet in a shuffle, to be checked.
@@ -30,12 +31,15 @@ from pyspark.sql import functions as F
 TITLES = {
     "male": ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Господин"),
     "female": ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Госпожа"),
+    "any": ("Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор"),
 }
 GIVEN_NAMES = {
     ("male", "Latin"): ("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leon", "Martin", "Oscar", "Paul"),
     ("female", "Latin"): ("Alma", "Bella", "Clara", "Diana", "Elena", "Flora", "Greta", "Helen", "Irene", "Julia", "Laura", "Maria"),
     ("male", "Cyrillic"): ("Борис", "Виктор", "Глеб", "Иван", "Олег", "Пётр"),
     ("female", "Cyrillic"): ("Алла", "Вера", "Галина", "Елена", "Ирина", "Ольга"),
+    ("any", "Latin"): ("Alex", "Andrea", "Chris", "Dominique", "Kim", "Luca", "Nikita", "Noel", "Robin", "Sam", "Sascha", "Toni"),
+    ("any", "Cyrillic"): ("Валя", "Женя", "Саша", "Слава", "Тоша", "Шура"),
 }
 
 # Letters and digits that may stand for one another.
@@ -54,17 +58,23 @@ _HEX = ("0123456789abcdef",)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GAP = r"[^\p{L}\p{N}\n]{0,6}"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
-_TITLED = rf"\b(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? {_NAME}(?: {_NAME})?"
+_NAME = r"\p{Lu}(?:\p{L}|['’-]\p{L}(?=\p{L}))+"
+_TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )++"
+_TITLED = rf"\b{_TITLE}{_NAME}(?: {_NAME})?"
 EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 PHONE = rf"\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?{_GAP}\d{{3,4}}{_GAP}\d{{3,4}}(?!\d)"
+# Without a country: an area code in brackets, groups of 3, 3 and 4 digits, or 9 to 11 digits from a 0 on.
+NATIONAL_PHONE = (
+    r"(?<![\p{L}\d.-])(?:\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
+    r"|(?=0\d{1,4}[ /.-])0(?:[ /.-]?\d){8,10})(?![\p{L}\d]|[.-]\d)"
+)
 CARD = r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 _SECRET_KEY = r"""(?i:token|secret|password|passwd|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 SECRET = rf"{_SECRET_KEY}[\w+/-]{{12,}}"
-ENTITIES = (EMAIL, ADDRESS, PHONE, SOCIAL, CARD, ACCOUNT, SECRET, f"(?U:{_TITLED})")
+ENTITIES = (EMAIL, ADDRESS, PHONE, SOCIAL, CARD, ACCOUNT, SECRET, NATIONAL_PHONE, f"(?U:{_TITLED})")
 
 # Private-use characters that mark entities while a text is taken apart.
 _MARK, _LITERAL, _BEGIN, _END = "\ue000", "\ue001", "\ue002", "\ue003"
@@ -135,15 +145,23 @@ def _address(value: Column, key: str) -> Column:
     return F.array_join(pairs, ".")
 
 
+def _title(value: Column) -> Column:
+    return F.regexp_extract(value, f"^{_TITLE}", 0)
+
+
+def _untitled(value: Column) -> Column:
+    return F.regexp_replace(value, f"^{_TITLE}", "")
+
+
 def _person(value: Column, key: str, middle: bool) -> Column:
     """Title, a given name of its gender and script, a middle name if asked for, and a surname."""
-    title, name = F.regexp_extract(value, r"^(\S+ )", 1), F.regexp_replace(value, r"^\S+ ", "")
-    female = value.rlike(rf"^(?:{'|'.join(TITLES['female'])})\b")
+    title, name = _title(value), _untitled(value)
     cyrillic = name.rlike(r"^\p{IsCyrillic}")
-    names = F.when(female & cyrillic, F.array(*map(F.lit, GIVEN_NAMES["female", "Cyrillic"])))
-    names = names.when(cyrillic, F.array(*map(F.lit, GIVEN_NAMES["male", "Cyrillic"])))
-    names = names.when(female, F.array(*map(F.lit, GIVEN_NAMES["female", "Latin"])))
-    names = names.otherwise(F.array(*map(F.lit, GIVEN_NAMES["male", "Latin"])))
+    names = F
+    for gender in ("female", "male", "any"):
+        told = title.rlike(rf"(?:^| )(?:{'|'.join(TITLES[gender])})\.? ")
+        names = names.when(told & cyrillic, F.array(*map(F.lit, GIVEN_NAMES[gender, "Cyrillic"])))
+        names = names.when(told, F.array(*map(F.lit, GIVEN_NAMES[gender, "Latin"])))
     digest = F.sha2(F.concat(F.lit(f"{key}/name/"), name), 256)
     given = _let(names, lambda n: F.get(n, _number(digest, 0) % F.size(n)))
     surname = permuted(F.regexp_extract(name, r"(\S+)$", 1), f"{key}/0")
@@ -153,15 +171,33 @@ def _person(value: Column, key: str, middle: bool) -> Column:
     return F.concat(title, F.when(name.contains(" "), given).otherwise(""), surname)
 
 
-def surrogate(value: Column, key: str, middle_names: bool = False) -> Column:
-    """The surrogate of one detected entity."""
+def _named(value: Column, key: str, middle: bool, people: Column) -> Column:
+    """The surrogate of a name with a title, or of a later mention of one of ``people``."""
+    called = F.filter(people, lambda p: F.concat(F.lit(" "), _untitled(p), F.lit(" ")).contains(F.concat(F.lit(" "), value, F.lit(" "))))
+    owner = F.when(value.rlike(f"^(?U:{_TITLED})$"), value).otherwise(F.get(called, F.lit(0)))
+
+    def part(both: Column) -> Column:
+        old, new = both[0], _untitled(both[1])
+        return (
+            F.when(value == old, both[1])
+            .when(value == _untitled(old), new)
+            .when(old.endswith(F.concat(F.lit(" "), value)), F.regexp_extract(new, r"(\S+)$", 1))
+            .otherwise(F.regexp_extract(new, r"^(\S+)", 1))
+        )
+
+    return _let(_let(owner, lambda o: F.array(o, _person(o, key, middle))), part)
+
+
+def surrogate(value: Column, key: str, middle_names: bool = False, people: Column | None = None) -> Column:
+    """The surrogate of one detected entity; ``people`` are the names with titles in its text."""
+    people = F.array().cast("array<string>") if people is None else people
     # A mail address keeps its top-level domain, a phone number its country, a secret its label.
     kept = F.when(value.contains("@"), F.regexp_extract(value, r"(\.\p{L}+)$", 1)).otherwise("")
     label = F.regexp_extract(value, rf"^(\+\d{{1,3}}|{_SECRET_KEY})", 1)
     inner = F.substr(value, F.length(label) + 1, F.length(value) - F.length(label) - F.length(kept))
     return (
         F.when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), _address(value, key))
-        .when(value.rlike(rf"^(?U:{_TITLED})$"), _person(value, key, middle_names))
+        .when(value.rlike(rf"^(?U:{_TITLED}|{_NAME}(?: {_NAME})?)$"), _named(value, key, middle_names, people))
         .when(inner.rlike("^(?=.*[a-f])[0-9a-f]{12,}$"), F.concat(label, permuted(inner, key, _HEX)))
         .otherwise(F.concat(label, permuted(inner, key), kept))
     )
@@ -176,17 +212,29 @@ def _may_hold_any(text: Column) -> Column:
     return text.rlike(r"[\d@=:]") | _has_title(text)
 
 
-def _taken_apart(text: Column) -> Column:
+def _people(text: Column) -> Column:
+    """The names with titles in a text."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?U:{_TITLED})"), F.lit(0)))
+    return F.when(_has_title(text), found).otherwise(F.array().cast("array<string>"))
+
+
+def _taken_apart(text: Column, people: Column) -> Column:
     """The text in segments; those that begin with :data:`_BEGIN` are entities."""
     escaped = F.replace(text, F.lit(_MARK), F.lit(_MARK + _LITERAL))
-    marked = F.regexp_replace(escaped, "|".join(ENTITIES), f"{_MARK}{_BEGIN}$0{_MARK}{_END}")
+    names = F.transform(people, _untitled)
+    mentions = F.array_join(F.concat(names, F.flatten(F.transform(names, lambda n: F.split(n, " ")))), "|")
+    known = "|".join(ENTITIES)
+    pattern = F.when(F.size(people) == 0, F.lit(known)).otherwise(
+        F.concat(F.lit(rf"{known}|(?<![\p{{L}}\p{{N}}])(?:"), mentions, F.lit(r")(?![\p{L}\p{N}])"))
+    )
+    marked = F.regexp_replace(escaped, pattern, F.lit(f"{_MARK}{_BEGIN}$0{_MARK}{_END}"))
     return F.split(marked, _MARK)
 
 
 def entities(text: Column) -> Column:
     """The personal data found in a text, in order; null for a null text."""
     none = F.array().cast("array<string>")
-    found = F.filter(_taken_apart(text), lambda x: x.startswith(_BEGIN))
+    found = _let(_people(text), lambda people: F.filter(_taken_apart(text, people), lambda x: x.startswith(_BEGIN)))
     return F.when(~_may_hold_any(text), none).otherwise(F.transform(found, lambda x: F.substr(x, F.lit(2))))
 
 
@@ -204,14 +252,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """
     middle_names = _need_middle_names(docs, text, key)
 
-    def rebuilt(segment: Column) -> Column:
+    def rebuilt(segment: Column, people: Column) -> Column:
         rest = F.substr(segment, F.lit(2))
         return (
-            F.when(segment.startswith(_BEGIN), surrogate(rest, key, middle_names))
+            F.when(segment.startswith(_BEGIN), surrogate(rest, key, middle_names, people))
             .when(segment.startswith(_LITERAL), F.concat(F.lit(_MARK), rest))
             .when(segment.startswith(_END), rest)
             .otherwise(segment)
         )
 
-    replaced = F.array_join(F.transform(_taken_apart(F.col(text)), rebuilt), "")
+    replaced = _let(
+        _people(F.col(text)),
+        lambda people: F.array_join(F.transform(_taken_apart(F.col(text), people), lambda segment: rebuilt(segment, people)), ""),
+    )
     return docs.withColumn(text, F.when(_may_hold_any(F.col(text)), replaced).otherwise(F.col(text)))

@@ -274,6 +274,22 @@ def test_people_with_one_surname_stay_distinct(spark):
     assert all(re.fullmatch(r"Mr \w+ \w{5} \w{5} left\.", text) and "Smith" not in text for text in found.values())
 
 
+def test_national_phones_and_later_mentions(spark):
+    # Invented people and numbers.
+    rows = [
+        (1, "Call (555) 123-4567, 555-123-4567 or 030 12345678 before 2024-01-15, 10.50 or 1990-2000."),
+        (2, "Mr John Smith's car. John Smith drove; Smith and John left. Prof. Dr. Ada Byron met Smithson, then Byron."),
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(table, "k").collect()}
+    assert re.fullmatch(r"Call \(\d{3}\) \d{3}-\d{4}, \d{3}-\d{3}-\d{4} or \d{3} \d{8} before 2024-01-15, 10.50 or 1990-2000\.", found[1])
+    assert not any(number in found[1] for number in ("123-4567", "12345678"))
+    assert re.fullmatch(
+        r"Mr (\w+) (\w{5})'s car\. \1 \2 drove; \2 and \1 left\. Prof\. Dr\. (\w+) (\w{5}) met Smithson, then \4\.", found[2]
+    )
+    assert not re.search(r"\b(John|Smith|Ada|Byron)\b", found[2])
+
+
 PAGE = """<html><body class="no-comments"><header><h1>Site</h1><nav><a href=x>Menu</a></nav></header>
 <div class="wrap has-sidebar"><div id="cookie-notice">We use cookies</div><article class="post-{n}"><header><h2>Title &amp; more</h2>
 <span>By X</span></header><p>First   part &lt;b&gt;<br>line, text.<p>Second <a href=1>link</a> with a < b.</p><div class="ad">Buy</div>
