@@ -1,6 +1,6 @@
 """Jobs over the text tables: each applies one operator to its whole table.
 
-Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
+Every function takes ``(spark, tables_dir)``, or the rows of its table, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from keelson.llm import (
     mixing,
     packing,
     personal_data,
+    repeats,
     token_file,
 )
 from keelson.llm.rows import table
@@ -109,3 +110,29 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_texts(docs, "doc_id", "text", held_out).withColumnRenamed("key", "doc_id")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in every document: their number, the longest one, and digests of all runs
+    and of the text that is left when each run is cut to one period."""
+    found = docs.select("doc_id", repeats.collapse_runs()(F.col("text")).alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    by_length = F.transform("runs", lambda run: F.struct(run.length, (-run.start).alias("start"), (-run.period).alias("period")))
+    described = found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.array_max(by_length).alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return described.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )

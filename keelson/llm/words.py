@@ -1,6 +1,6 @@
 """Vectorised word and word n-gram hashes for Arrow batches of text.
 
-A word is a maximal run of bytes other than ASCII white space, with A-Z lower-cased. A
+A word is a maximal run of bytes other than ASCII white space, by default with A-Z lower-cased. A
 whole batch is hashed with a few numpy passes over its text buffer, so no Python object is
 made per word. Hashes are 64-bit and depend on nothing but the word, so every task and every
 run agrees on them.
@@ -26,14 +26,15 @@ def mix(x: np.ndarray) -> np.ndarray:
         return z ^ (z >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold_case: bool) -> np.ndarray:
     codes = mix(np.arange(256, dtype=np.uint64))
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold_case:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     codes[list(_SPACES)] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_CODES = {fold_case: _byte_codes(fold_case) for fold_case in (True, False)}
 _IS_SPACE = np.isin(np.arange(256), list(_SPACES))
 
 
@@ -45,8 +46,8 @@ class Words:
     bounds: np.ndarray
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text; a null text has no words."""
+def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
+    """Hash every word of every text; a null text has no words. ``fold_case`` takes A-Z as a-z."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if texts.offset:
         texts = pa.concat_arrays([texts])
@@ -67,7 +68,7 @@ def hash_words(texts: pa.Array) -> Words:
     spans = np.diff(np.append(starts, len(data)))
     places = mix(np.arange(spans.max(), dtype=np.uint64)) | np.uint64(1)
     with np.errstate(over="ignore"):
-        terms = _CODES[data[starts[0] :]]
+        terms = _CODES[fold_case][data[starts[0] :]]
         terms *= places[np.arange(len(terms)) - np.repeat(starts - starts[0], spans)]
         return Words(mix(np.add.reduceat(terms, starts - starts[0])), bounds)
 
