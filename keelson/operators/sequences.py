@@ -124,10 +124,16 @@ _ID_BITS = 33
 
 
 def position_in_groups(
-    df: DataFrame, group_cols: list[str], order: list[Column], out_col: str = "rnk", partitions: int | None = None
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    out_col: str = "rnk",
+    partitions: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row within its group in ``order``
-    (the order must be total within a group, e.g. end with a unique column).
+    (the order must be total within a group, e.g. end with a unique column) and, if
+    named, ``size_col`` = rows of the group. Without ``group_cols`` all rows are one group.
 
     A window partitioned by group sorts a whole group in one task. Here the rows are
     sorted globally instead: range partitioning spreads a large group over many tasks.
@@ -158,12 +164,13 @@ def position_in_groups(
         *[F.col(g).alias(f"__s_{g}") for g in group_cols],
         "__first",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+        *([F.sum("__n").over(Window.partitionBy(*group_cols)).alias(size_col)] if size_col else []),
     )
     cond = F.col("__pid") == F.col("__spid")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"__s_{g}"))
     joined = keyed.join(spans, cond)
-    position = (F.col("__before") + F.col("__idx") - F.col("__first") + 1).cast("int")
+    position = F.col("__before") + F.col("__idx") - F.col("__first") + 1
     return joined.withColumn(out_col, position).drop(
         "__id", "__pid", "__idx", "__spid", "__first", "__before", *[f"__s_{g}" for g in group_cols]
     )

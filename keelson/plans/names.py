@@ -122,7 +122,7 @@ def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (year, name) total with its rank, computed from a global sort so that a
     year with very many names is spread over many tasks."""
     return position_in_groups(name_totals(_rows(spark, tables_dir)), ["year"], _by_total()).select(
-        "year", "name", "total_counts", "rnk"
+        "year", "name", "total_counts", F.col("rnk").cast("int").alias("rnk")
     )
 
 
