@@ -15,6 +15,7 @@ from keelson.llm import (
     language,
     language_model,
     main_text,
+    manifest,
     mixing,
     packing,
     personal_data,
@@ -136,3 +137,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "runs_sha256",
         "collapsed_sha256",
     )
+
+
+def verified_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write a manifest of all documents and check the texts ``received`` against its root.
+
+    Each document comes with its leaf, the digests of its source and of the whole table, a digest of its proof, and the
+    root that the received text leads to.
+    """
+    leaf, received = (manifest.row_digest("doc_id", "source", "lang", "n_chars", text) for text in ("text", "received"))
+    path = run_folder(spark, "manifest")
+    manifest.write_manifest(spark, docs.select("doc_id", "source", leaf.alias("leaf"), received.alias("received")), path)
+    found = manifest.prove(spark, path).withColumn("folded_root", manifest.folded(F.col("row.received"), F.col("steps")))
+    siblings = F.flatten(F.transform("steps", lambda step: F.array(step.before, step.after)))
+    return found.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
