@@ -19,6 +19,7 @@ from keelson.llm import (
     mixing,
     packing,
     personal_data,
+    quality,
     repeats,
     token_file,
 )
@@ -81,6 +82,18 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
 
 
+def scored_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """The quality of every document by its text alone, learned from the labelled ones.
+
+    A quarter of the documents, chosen by their id, is held out from learning.
+    """
+    docs, labels = (table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    score = quality.quality_of(quality.learn_quality(docs, labels.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: str = SURROGATE_KEY) -> DataFrame:
     """All documents with surrogates for personal data, and how many pieces were replaced."""
     docs = table(spark, tables_dir, "documents")

@@ -23,10 +23,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keelson.llm.rows import text_slices
 from keelson.llm.words import Words, hash_words, mix
 
 MIN_WORDS = 6
@@ -207,17 +207,6 @@ def _collapse(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     return lists, pa.array(collapsed, pa.binary()).view(pa.string())
 
 
-def _spans(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array so that each part holds about ``_BATCH_BYTES`` of text; no text is cut."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < len(texts):
-        before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + _BATCH_BYTES, side="right")))
-        yield texts.slice(at, to - at)
-        at = to
-
-
 def collapse_runs() -> Callable[[Column], Column]:
     """A column function that gives a text's ``runs`` and the text ``collapsed`` to one period of each.
 
@@ -229,7 +218,7 @@ def collapse_runs() -> Callable[[Column], Column]:
 
     @F.arrow_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
     def collapse(texts: pa.Array) -> pa.Array:
-        parts = [_collapse(part) for part in _spans(texts)] or [_collapse(texts)]
+        parts = [_collapse(part) for part in text_slices(texts, _BATCH_BYTES)] or [_collapse(texts)]
         runs, collapsed = (pa.concat_arrays(x) for x in zip(*parts, strict=True))
         return pa.StructArray.from_arrays([runs, collapsed], names=["runs", "collapsed"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,3 +51,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
 
 def _joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """Cut an array of texts so that each part holds about ``max_bytes``; no text is ever cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+        yield texts.slice(at, to - at)
+        at = to

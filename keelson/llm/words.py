@@ -46,14 +46,17 @@ class Words:
     bounds: np.ndarray
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
-    """Hash every word of every text; a null text has no words. ``fold_case`` takes A-Z as a-z."""
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts in them, and the words' bounds by text.
+
+    A null text has no words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if texts.offset:
         texts = pa.concat_arrays([texts])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if len(texts) == 0 or offsets[0] == offsets[-1]:
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return np.empty(0, np.uint8), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = ~_IS_SPACE[data]
@@ -62,15 +65,25 @@ def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
     first = offsets[:-1][offsets[:-1] < len(data)]
     begins[first] = inside[first]  # a word never runs on into the next text
     starts = np.flatnonzero(begins)
-    bounds = np.searchsorted(starts, offsets)
+    return data, starts, np.searchsorted(starts, offsets)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hash the word that begins at each start. ``fold_case`` takes A-Z as a-z."""
     if len(starts) == 0:
-        return Words(np.empty(0, np.uint64), bounds)
+        return np.empty(0, np.uint64)
     spans = np.diff(np.append(starts, len(data)))
     places = mix(np.arange(spans.max(), dtype=np.uint64)) | np.uint64(1)
     with np.errstate(over="ignore"):
         terms = _CODES[fold_case][data[starts[0] :]]
         terms *= places[np.arange(len(terms)) - np.repeat(starts - starts[0], spans)]
-        return Words(mix(np.add.reduceat(terms, starts - starts[0])), bounds)
+        return mix(np.add.reduceat(terms, starts - starts[0]))
+
+
+def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
+    """Hash every word of every text."""
+    data, starts, bounds = split_words(texts)
+    return Words(hash_spans(data, starts, fold_case), bounds)
 
 
 def hash_ngrams(words: Words, n: int) -> Words:
