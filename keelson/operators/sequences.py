@@ -14,6 +14,8 @@ truncated time or a prefix of ISO date text.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from keelson.workspace import ensure_checkpoint_dir
 
 _BUCKET = "__seq_bucket"
 _CARRY = "__seq_carry"
+# Rows without a time are dealt over so many buckets before every real one.
+_UNTIMED_BUCKETS = 64
 
 
 def _time_bucket(df: DataFrame, time_col: str, unit: str) -> Column:
@@ -74,13 +78,67 @@ def previous_in_sequence(
     df: DataFrame,
     entity: list[str],
     time_col: str,
-    tie_col: str,
+    tie_col: str | list[str],
     out_col: str,
     bucket_unit: str = "hour",
 ) -> DataFrame:
     """Add ``out_col`` = ``time_col`` of the previous row per entity, ordered by time
-    (NULL first) then ``tie_col``; buckets are ``bucket_unit`` slices of time."""
-    return previous_value(df, entity, [time_col, tie_col], time_col, out_col, _time_bucket(df, time_col, bucket_unit))
+    (NULL first) then ``tie_col``; buckets are ``bucket_unit`` slices of time.
+
+    Rows without a time follow only on each other, so their order changes nothing and they are spread by a hash.
+    """
+    ties = [tie_col] if isinstance(tie_col, str) else tie_col
+    untimed = F.lit(-(1 << 60)) + F.pmod(F.xxhash64(*ties), F.lit(_UNTIMED_BUCKETS))
+    bucket = F.coalesce(_time_bucket(df, time_col, bucket_unit), untimed)
+    return previous_value(df, entity, [time_col, *ties], time_col, out_col, bucket)
+
+
+def smallest_shortly_before(
+    df: DataFrame,
+    entity: list[str],
+    time_col: str,
+    tie_col: str,
+    value_col: str,
+    span: _dt.timedelta,
+    out_col: str,
+    slices: int = 4,
+) -> DataFrame:
+    """Add ``out_col`` = smallest ``value_col`` among the rows of the same entity that come before in (time, tie)
+    order, by at most ``span``; NULL if there are none. Rows without a time are left out.
+
+    Time is cut into slices of ``span / slices``. A row's span covers its own slice so far, whole slices before it, and
+    the end of one more. Whole slices are summed up in one row each; only the last one is read again, so
+    a task holds two slices of one entity however busy it is. ``span`` must divide into ``slices`` of whole microseconds.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast(df.schema[time_col].dataType)
+    width, rest = divmod(span, _dt.timedelta(microseconds=slices))
+    if rest:
+        raise ValueError(f"{span} does not divide into {slices} slices of whole microseconds")
+    timed = df.where(F.col(time_col).isNotNull()).select(
+        *entity, F.struct(*df.columns).alias("__row"), F.timestamp_diff("MICROSECOND", epoch, F.col(time_col)).alias("__at")
+    )
+    timed = timed.withColumns({_BUCKET: F.floor(F.col("__at") / width), "__value": F.col(f"__row.{value_col}")})
+    copies = timed.withColumn("__ahead", F.explode(F.array(F.lit(0), F.lit(slices)))).select(
+        *entity,
+        (F.col(_BUCKET) + F.col("__ahead")).alias(_BUCKET),
+        "__at",
+        "__value",
+        F.when(F.col("__ahead") == 0, F.col("__row")).alias("__row"),
+    )
+    whole = (
+        timed.groupBy(*entity, _BUCKET)
+        .agg(F.min("__value").alias("__value"))
+        .withColumn("__at", (F.col(_BUCKET) + 1) * width - 1)
+        .withColumn("__ahead", F.explode(F.sequence(F.lit(1), F.lit(slices - 1))))
+        .select(*entity, (F.col(_BUCKET) + F.col("__ahead")).alias(_BUCKET), "__at", "__value")
+    )
+    merged = copies.unionByName(whole, allowMissingColumns=True)
+    part = [*entity, _BUCKET]
+    earlier = Window.partitionBy(*part).orderBy("__at").rangeBetween(-(span // _dt.timedelta(microseconds=1)), -1)
+    same_time = Window.partitionBy(*part, "__at").orderBy(F.col(f"__row.{tie_col}").asc_nulls_first())
+    before_tie = same_time.rowsBetween(Window.unboundedPreceding, -1)
+    found = merged.withColumn("__earlier", F.min("__value").over(earlier)).withColumn("__tied", F.min("__value").over(before_tie))
+    return found.where(F.col("__row").isNotNull()).select("__row.*", F.least("__earlier", "__tied").alias(out_col))
 
 
 def running_total(

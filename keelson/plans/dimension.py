@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.times import is_iso_date
 from keelson.operators import dimensions as dims
 from keelson.operators.components import connected_components
 from keelson.operators.dimensions import DimensionSpec
+from keelson.operators.ranking import best_per_group
 from keelson.operators.sequences import previous_value
+from keelson.operators.timelines import rebuild_timeline
 from keelson.sources.tables import read_table, table_path, write_table
 from keelson.workspace import is_complete, list_folders, run_folder
 
@@ -150,6 +152,36 @@ def scd2_replay_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(final)
 
 
+def dimension_timeline_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every customer's history from all versions and updates in the order of their dates.
+
+    A merge applies updates in the order they arrive, so a late one leaves an interval that ends before it starts. Here
+    it lands in its place. On one day, updates count before stored versions. Rows without a key or
+    a valid date go to a quarantine table; the rebuilt dimension is written beside it.
+    """
+    dim, ups = _target(spark, tables_dir), _updates(spark, tables_dir)
+    closed = (F.col("is_current") != SPEC.open_flag) & is_iso_date(F.col("end_date")) & (F.col("end_date") > F.col("start_date"))
+    stored = dim.select(
+        F.lit("dimension").alias("origin"),
+        *["customer_id", *SPEC.tracked, "start_date"],
+        F.when(closed, F.col("end_date")).alias("end_date"),
+        F.struct((F.col("is_current") == SPEC.open_flag).alias("open"), F.col("end_date").alias("until")).alias("stored"),
+    )
+    sent = ups.select(F.lit("update").alias("origin"), "customer_id", *SPEC.tracked, F.col("update_date").alias("start_date"), "batch_no")
+    images = stored.unionByName(sent, allowMissingColumns=True)
+    usable = F.col("customer_id").isNotNull() & is_iso_date(F.col("start_date"))
+    out = run_folder(spark, "dimension_timeline")
+    rejected = images.where(~usable).select("origin", "customer_id", *SPEC.tracked, F.col("start_date").alias("dated"), "batch_no")
+    write_table(rejected, f"{out}/quarantine")
+    precedence = [
+        F.col("batch_no").desc_nulls_last(),
+        F.col("stored.open").desc(),
+        F.col("stored.until").desc_nulls_last(),
+        *(F.col(c).asc_nulls_first() for c in SPEC.tracked),
+    ]
+    return spark.read.parquet(write_table(rebuild_timeline(images.where(usable), precedence, SPEC), f"{out}/dimension"))
+
+
 def current_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The open versions of the dimension."""
     return _target(spark, tables_dir).where(F.col("is_current") == "Y")
@@ -194,15 +226,8 @@ def update_batch_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest update image per customer: highest batch, then latest date, then the
     smallest name, city and e-mail."""
     ups = _updates(spark, tables_dir).where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("batch_no").desc(),
-        F.col("update_date").desc_nulls_last(),
-        F.col("name").asc_nulls_first(),
-        F.col("city").asc_nulls_first(),
-        F.col("email").asc_nulls_first(),
-    )
-    # row_number() = 1 is planned as a per-group limit that also runs before the shuffle.
-    return ups.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    newest = [F.col("batch_no").desc(), F.col("update_date").desc_nulls_last()]
+    return best_per_group(ups, ["customer_id"], [*newest, *(F.col(c).asc_nulls_first() for c in SPEC.tracked)])
 
 
 def update_batch_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

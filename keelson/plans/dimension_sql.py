@@ -155,3 +155,31 @@ SELECT customer_id, t_start AS start_date, update_date,
                     CASE WHEN email IS DISTINCT FROM t_email THEN 'email' END], lambda x: x IS NOT NULL) AS changed_columns
 FROM changed
 """
+
+DIMENSION_TIMELINE_SQL = r"""
+WITH images AS (
+    SELECT customer_id, name, city, email, start_date AS d, 0 AS from_update, NULL AS batch_no, is_current, end_date FROM customer_dim
+    UNION ALL
+    SELECT customer_id, name, city, email, update_date, 1, batch_no, NULL, NULL FROM customer_updates
+), daily AS (
+    SELECT * FROM images
+    WHERE customer_id IS NOT NULL AND regexp_matches(d, '^\d{4}-\d{2}-\d{2}$') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, d
+        ORDER BY from_update DESC, batch_no DESC NULLS LAST, (is_current = 'Y') DESC NULLS LAST, end_date DESC NULLS LAST,
+                 name NULLS FIRST, city NULLS FIRST, email NULLS FIRST) = 1
+), marked AS (
+    SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR city IS DISTINCT FROM lag(city) OVER w
+              OR email IS DISTINCT FROM lag(email) OVER w AS starts
+    FROM daily WINDOW w AS (PARTITION BY customer_id ORDER BY d)
+), last_images AS (
+    SELECT customer_id, CASE WHEN from_update = 0 AND is_current <> 'Y' AND end_date > d AND regexp_matches(end_date, '^\d{4}-\d{2}-\d{2}$')
+                                  AND try_strptime(end_date, '%Y-%m-%d') IS NOT NULL THEN end_date END AS closed_on
+    FROM daily QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY d DESC) = 1
+), versions AS (
+    SELECT *, lead(d) OVER (PARTITION BY customer_id ORDER BY d) AS next_start FROM marked WHERE starts
+)
+SELECT v.customer_id, v.name, v.city, v.email, v.d AS start_date, coalesce(next_start, closed_on, '9999-12-31') AS end_date,
+       CASE WHEN next_start IS NULL AND closed_on IS NULL THEN 'Y' ELSE 'N' END AS is_current
+FROM versions v JOIN last_images USING (customer_id)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.numbers import text_to_number
+from keelson.operators.ranking import best_per_group
 from keelson.operators.sequences import position_in_groups
 from keelson.sources import envelopes as env
 from keelson.sources.tables import read_table, write_table
@@ -127,11 +128,8 @@ def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
-    """Ranks up to ``k`` per year; ``row_number() <= k`` is planned as a per-group limit
-    that also runs before the shuffle, so no year sends more than k rows per task."""
-    w = Window.partitionBy("year").orderBy(*_by_total())
-    ranked = name_totals(_rows(spark, tables_dir)).withColumn("rnk", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rnk") <= k)
+    """The ``k`` best names of each year."""
+    return best_per_group(name_totals(_rows(spark, tables_dir)), ["year"], _by_total(), k, rank="rnk")
 
 
 def name_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:

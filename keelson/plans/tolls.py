@@ -73,6 +73,14 @@ def daily_toll_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).orderBy("crossing_date")
 
 
+def daily_close_restatement_job(
+    spark: SparkSession, tables_dir: str, close_after: _dt.timedelta = _dt.timedelta(hours=6)
+) -> DataFrame:
+    """Compare each day's revenue as known at its close with the final figure, to book late crossings as adjustments."""
+    restated = pricing.daily_close_restatement(_deduped(spark, tables_dir), _tariff(spark, tables_dir), close_after)
+    return spark.read.parquet(write_table(restated, f"{run_folder(spark, 'daily_close_restatement')}/days"))
+
+
 def daily_revenue_range(
     spark: SparkSession, tables_dir: str, from_date: str = "2026-03-10", to_date: str = "2026-03-16"
 ) -> DataFrame:

@@ -161,3 +161,24 @@ SELECT k.txn_id, k.vehicle_no, k.vehicle_type, u.imputed_type
 FROM known k LEFT JOIN usual u ON k.vehicle_no = u.vehicle_no
 WHERE NOT k.is_known
 """
+
+# For every day, the crossings known at its close (6 hours after its end) are charged anew among themselves.
+DAILY_CLOSE_RESTATEMENT_SQL = _CROSSINGS + """
+, days AS (
+    SELECT DISTINCT crossing_date AS d, crossing_date + INTERVAL 30 HOUR AS closes FROM priced WHERE crossing_date IS NOT NULL
+), known AS (
+    SELECT d, txn_id, crossing_time, vehicle_type,
+           lag(crossing_time) OVER (PARTITION BY d, vehicle_no ORDER BY crossing_time ASC NULLS FIRST, txn_id) AS prev_time
+    FROM deduped JOIN days ON received_at < closes AND crossing_time > d - INTERVAL 2 DAY AND crossing_time < closes
+), at_close AS (
+    SELECT k.txn_id, CASE WHEN k.vehicle_type = 'motorcycle' THEN 0
+                          WHEN k.crossing_time <= k.prev_time + INTERVAL 4 HOUR THEN t.repeat_toll ELSE t.full_toll END AS amount
+    FROM known k LEFT JOIN toll_tariff t USING (vehicle_type) WHERE CAST(k.crossing_time AS DATE) = d
+)
+SELECT crossing_date, CAST(coalesce(sum(a.amount), 0) AS BIGINT) AS closed_total,
+       CAST(coalesce(sum(p.toll_amount), 0) AS BIGINT) AS final_total,
+       CAST(coalesce(sum(p.toll_amount), 0) - coalesce(sum(a.amount), 0) AS BIGINT) AS adjustment,
+       count(*) - count(a.txn_id) AS n_late,
+       count(*) FILTER (a.txn_id IS NOT NULL AND a.amount IS DISTINCT FROM p.toll_amount) AS n_repriced
+FROM priced p LEFT JOIN at_close a USING (txn_id) WHERE crossing_date IS NOT NULL GROUP BY crossing_date
+"""

@@ -79,6 +79,17 @@ NAME_ENVELOPES = T.StructType(
     ]
 )
 
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "customer_dim": CUSTOMER_DIM,
     "customer_updates": CUSTOMER_UPDATES,
@@ -87,6 +98,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "toll_crossings": TOLL_CROSSINGS,
     "toll_tariff": TOLL_TARIFF,
     "name_envelopes": NAME_ENVELOPES,
+    "events": EVENTS,
 }
 
 

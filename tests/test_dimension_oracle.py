@@ -21,6 +21,7 @@ CASES = [
     (dimension.update_batch_latest, dimension_sql.UPDATE_BATCH_LATEST_SQL),
     (dimension.update_batch_checks, dimension_sql.UPDATE_BATCH_CHECKS_SQL),
     (dimension.customer_email_clusters, dimension_sql.CUSTOMER_EMAIL_CLUSTERS_SQL),
+    (dimension.dimension_timeline_rebuild_job, dimension_sql.DIMENSION_TIMELINE_SQL),
     (dimension.scd2_change_details, dimension_sql.SCD2_CHANGE_DETAILS_SQL),
 ]
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keelson.operators import pricing
+from keelson.operators.sequences import smallest_shortly_before
 from keelson.operators.sequences import previous_value
 
 RAW = "txn_id bigint, vehicle_no string, vehicle_type string, crossing_time string, received_at timestamp_ntz"
@@ -193,3 +194,53 @@ def test_daily_totals_across_midnight(spark):
     daily = {r[0]: r[1] for r in pricing.daily_totals(pricing.priced_crossings(raw, tariff(spark))).collect()}
     full, repeat = 0 + 40 + 70 + 80, 0 + 20 + 30 + 40
     assert daily == {dt.date(2026, 3, 5): 3 * full, dt.date(2026, 3, 6): 2 * repeat + full}
+
+
+def test_smallest_shortly_before_equals_plain_search(spark):
+    rng = random.Random(8)
+    start = dt.datetime(2026, 3, 1)
+    rows = [
+        (rng.choice(["a", "b", None]), start + dt.timedelta(minutes=10 * rng.randint(0, 200)) if rng.random() < 0.95 else None, i, rng.randint(0, 99))
+        for i in range(500)
+    ]
+    df = spark.createDataFrame(rows, "who string, at timestamp_ntz, n bigint, v int")
+    span = dt.timedelta(hours=2)
+    got = smallest_shortly_before(df, ["who"], "at", "n", "v", span, "low").collect()
+    timed = [r for r in rows if r[1]]
+    want = [
+        (*r, min((v for who, at, n, v in timed if who == r[0] and (at, n) < (r[1], r[2]) and r[1] - at <= span), default=None))
+        for r in timed
+    ]
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
+    with pytest.raises(ValueError):
+        smallest_shortly_before(df, ["who"], "at", "n", "v", dt.timedelta(microseconds=5), "low")
+
+
+def restated(spark, rows, hours=6):
+    crossings = spark.createDataFrame(rows, "txn_id bigint, vehicle_no string, vehicle_type string, crossing_time timestamp_ntz, received_at timestamp_ntz")
+    days = pricing.daily_close_restatement(crossings, tariff(spark), dt.timedelta(hours=hours)).orderBy("crossing_date")
+    return [tuple(r)[1:] for r in days.collect()]
+
+
+def test_late_crossing_reprices_the_next_one(spark):
+    at = dt.datetime(2026, 3, 2, 10)
+    late = (1, "V", "car", at, at + dt.timedelta(days=1))
+    on_time = [(2, "V", "car", at + dt.timedelta(hours=3), at + dt.timedelta(hours=4)), (3, "W", "tractor", at, at)]
+    # Known at the close: one full toll. In the end: a full toll and a repeat.
+    assert restated(spark, [late, *on_time]) == [(40, 60, 20, 1, 1)]
+    assert restated(spark, [late, *on_time], hours=48) == [(60, 60, 0, 0, 0)]
+    assert restated(spark, on_time[1:]) == [(0, 0, 0, 0, 0)]
+    # Arriving at the very moment of the close is late.
+    assert restated(spark, [(1, "V", "car", at, dt.datetime(2026, 3, 3, 6))]) == [(0, 40, 40, 1, 0)]
+
+
+def test_events_under_other_names(spark):
+    columns = pricing.EventColumns("who", "at", "what", ("n",), "before", "day", "price")
+    at = dt.datetime(2026, 3, 2, 10)
+    events = spark.createDataFrame(
+        [("a", at, "scan", 1), ("a", at + dt.timedelta(minutes=30), "scan", 2), ("a", at + dt.timedelta(hours=2), "scan", 3), ("a", None, "scan", 4), (None, at, "copy", 5)],
+        "who string, at timestamp_ntz, what string, n int",
+    )
+    prices = spark.createDataFrame([("scan", 9, 3)], "article string, first int, again int")
+    out = pricing.price_events(events, prices, columns, dt.timedelta(hours=1))
+    assert {r["n"]: r["price"] for r in out.collect()} == {1: 9, 2: 3, 3: 9, 4: 9, 5: None}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from keelson.plans import tolls, tolls_sql
+from keelson.plans import billing, billing_sql, tolls, tolls_sql
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     (tolls.vehicle_daily_charges, tolls_sql.VEHICLE_DAILY_CHARGES_SQL),
     (tolls.vehicle_monthly_statement, tolls_sql.VEHICLE_MONTHLY_STATEMENT_SQL),
     (tolls.repeat_share_daily, tolls_sql.REPEAT_SHARE_DAILY_SQL),
+    (tolls.daily_close_restatement_job, tolls_sql.DAILY_CLOSE_RESTATEMENT_SQL),
+    (billing.event_log_billing_job, billing_sql.EVENT_LOG_BILLING_SQL),
     (tolls.unpriced_crossings, tolls_sql.UNPRICED_CROSSINGS_SQL),
     (tolls.vehicle_trip_sessions, tolls_sql.VEHICLE_TRIP_SESSIONS_SQL),
     (tolls.hourly_crossing_counts, tolls_sql.HOURLY_CROSSING_COUNTS_SQL),
