@@ -104,8 +104,7 @@ def _with_json_object(decoded: DataFrame) -> DataFrame:
     whatever follows the object breaks the list or adds to it.
     """
     text = F.col("json_text")
-    marked = F.regexp_replace(text, F.lit(_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
-    listed = F.concat(F.lit("["), marked, F.lit(f',"{NUMBER_MARK}"]'))
+    listed = F.concat(F.lit("["), _mark_numbers(text), F.lit(f',"{NUMBER_MARK}"]'))
     alone = (F.size("__parts") == 2) & (F.get("__parts", F.lit(1)) == NUMBER_MARK) & text.rlike(r"^\s*\{")
     return (
         decoded.withColumn("__parts", F.from_json(listed, _ROW, _STRICT))
@@ -114,7 +113,17 @@ def _with_json_object(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _unmarked(cell: Column) -> Column:
+def _mark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, F.lit(_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+
+
+def row_cells(row: Column) -> Column:
+    """Cells of one row's JSON text, numbers still marked (see :func:`unmarked`); NULL if it is not a JSON list."""
+    return F.from_json(_mark_numbers(row), _ROW, _STRICT)
+
+
+def unmarked(cell: Column) -> Column:
+    """A cell as it was written in the file."""
     return F.when(cell.contains(NUMBER_MARK), F.regexp_replace(cell, _MARKED_NUMBER, "$1")).otherwise(cell)
 
 
@@ -124,7 +133,7 @@ def parse(decoded: DataFrame) -> DataFrame:
     doc = F.from_json("__object", _ENVELOPE, _STRICT)
     is_object = F.col("__object").isNotNull()
     entries = doc["meta"]["view"]["columns"]
-    names = F.transform(entries, lambda e: _unmarked(F.get_json_object(e, "$.name")))
+    names = F.transform(entries, lambda e: unmarked(F.get_json_object(e, "$.name")))
     rows = doc["data"]
     parsed = _with_json_object(decoded).select(
         *decoded.columns,
@@ -212,7 +221,7 @@ def rows_of(
     )
     return exploded.select(
         *keys,
-        *[F.when(F.col(f"__p_{i}") >= 0, _unmarked(F.get("__row", F.col(f"__p_{i}")))).alias(out) for i, out in enumerate(columns)],
+        *[F.when(F.col(f"__p_{i}") >= 0, unmarked(F.get("__row", F.col(f"__p_{i}")))).alias(out) for i, out in enumerate(columns)],
     )
 
 
