@@ -219,6 +219,39 @@ def stage_counts(obs: dict[str, Observation]) -> dict[str, int]:
     return counts
 
 
+def merge_partial_images(target: DataFrame, images: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:
+    """Merge images that hold the key, ``spec.effective`` and only some tracked columns, where a NULL means unknown.
+
+    An open version is closed and copied with the image's values if one of them is not NULL and differs
+    from its own. A key without an open version gets one. ``images`` has one row per key. Merging the same images again
+    changes nothing. Dates keep the type of ``target``.
+    """
+    known = [c for c in spec.tracked if c in images.columns]
+    date = target.schema[spec.start].dataType
+    sent = images.select(spec.key, F.struct(F.col(spec.effective).cast(date).alias("since"), *known).alias("__image"))
+    # History and rows without a key match nothing and pass by the join.
+    matchable = F.coalesce(spec.is_open() & F.col(spec.key).isNotNull(), F.lit(False))
+    open_rows = target.where(matchable).join(sent, spec.key, "left")
+    image = F.col("__image")
+    differs = F.exists(F.array(*[image[c].isNotNull() & ~image[c].eqNullSafe(F.col(c)) for c in known]), lambda x: x)
+
+    def version(values: dict[str, Column], since: Column, until: Column, flag: str) -> Column:
+        columns = values | {spec.start: since.cast(date), spec.end: until.cast(date), spec.flag: F.lit(flag)}
+        return F.struct(F.col(spec.key), *[columns[c].alias(c) for c in spec.columns[1:]])
+
+    own = {c: F.col(c) for c in spec.tracked}
+    updated = own | {c: F.coalesce(image[c], F.col(c)) for c in known}
+    forever = F.lit(spec.open_end)
+    closed = version(own, F.col(spec.start), image["since"], spec.closed_flag)
+    opened = version(updated, image["since"], forever, spec.open_flag)
+    same = F.struct(*[F.col(c) for c in spec.columns])
+    kept = open_rows.select(F.inline(F.when(F.coalesce(differs, F.lit(False)), F.array(closed, opened)).otherwise(F.array(same))))
+    first = {c: image[c] if c in known else F.lit(None).cast(target.schema[c].dataType) for c in spec.tracked}
+    fresh = sent.join(target.where(matchable).select(spec.key).distinct(), spec.key, "left_anti").where(F.col(spec.key).isNotNull())
+    fresh = fresh.select(F.inline(F.array(version(first, image["since"], forever, spec.open_flag))))
+    return target.where(~matchable).select(*spec.columns).unionByName(kept).unionByName(fresh)
+
+
 def merge_keep_unchanged(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:
     """Textbook type 2 merge: an open version stays when its key is absent from the batch
     or some batch row of its key has the same values; batch rows identical to an open

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.numbers import text_to_number
+from keelson.operators.frequent import frequent_items
 from keelson.operators.ranking import best_per_group
 from keelson.operators.sequences import position_in_groups
 from keelson.sources import envelopes as env
@@ -200,12 +201,10 @@ def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_top_names(spark: SparkSession, tables_dir: str, share: float = 0.0095) -> DataFrame:
-    """Names holding at least ``share`` of all counts (every name of 1% or more and none
-    below 0.9% with the default). Totals are exact: one aggregation by name, combined
-    map-side, then a filter against the grand total."""
-    rows = _rows(spark, tables_dir).where(F.col("first_name").isNotNull())
-    value = F.col("count").try_cast("double")
-    totals = rows.where(value.isNotNull()).groupBy(F.col("first_name").alias("name")).agg(F.sum(value).alias("est_total"))
-    grand = totals.agg(F.sum("est_total")).first()[0] or 0.0
-    return totals.where(F.col("est_total") >= F.lit(grand * share)).select("name", "est_total")
+def approx_top_names(spark: SparkSession, tables_dir: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """Names that hold at least ``share`` of all counts, from one pass over the exports.
+
+    Totals are at most ``error`` of all counts too low; names below ``share - error`` are never listed.
+    """
+    rows = _rows(spark, tables_dir).select("first_name", F.col("count").try_cast("double").alias("n"))
+    return frequent_items(rows, "first_name", "n", share, error).select(F.col("item").alias("name"), F.col("weight").alias("est_total"))

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.operators.common import broadcast_if_small
+from keelson.operators.ranking import best_per_group
+
 # Output columns and the header names they are taken from.
 ENVELOPE_COLUMNS = {
     "sid": "sid",
@@ -62,6 +65,8 @@ _NUMBER = (
     r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,\]}])"
 )
+# What Spark rewrites is a fraction, an exponent or a negative zero; most files hold none and need no marks.
+_REWRITTEN = r"[\[,:]\s*+-?(?:[0-9]++[.eE]|0)"
 _MARKED_NUMBER = f'"?{NUMBER_MARK}(-?[0-9][0-9.eE+-]*+)"?'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
@@ -114,7 +119,8 @@ def _with_json_object(decoded: DataFrame) -> DataFrame:
 
 
 def _mark_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, F.lit(_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+    marked = F.regexp_replace(text, F.lit(_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+    return F.when(text.rlike(_REWRITTEN), marked).otherwise(text)
 
 
 def row_cells(row: Column) -> Column:
@@ -188,9 +194,13 @@ def delivery_status(envelopes: DataFrame, path: str = "path", modified: str = "m
 
 
 def latest_deliveries(envelopes: DataFrame, path: str = "path", modified: str = "modified_at") -> DataFrame:
-    """The newest delivery of every path, copies collapsed."""
-    w = Window.partitionBy(path).orderBy(F.col(modified).desc())
-    return envelopes.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n")
+    """The newest delivery of every path, copies collapsed.
+
+    The paths alone tell which were delivered more than once. Only the contents of those are shuffled.
+    """
+    again = broadcast_if_small(envelopes.groupBy(path).count().where("count > 1").select(path))
+    newest = best_per_group(envelopes.join(again, path, "left_semi"), [path], [F.desc(modified)])
+    return envelopes.join(again, path, "left_anti").unionByName(newest)
 
 
 def header_columns(parsed: DataFrame) -> DataFrame:

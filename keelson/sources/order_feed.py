@@ -53,21 +53,29 @@ _PARSE = T.StructType(
 )
 
 
-def _parsed(line: Column) -> Column:
-    """The one JSON value that ``line`` holds, as a variant; NULL for anything else.
+# A code point that Unicode keeps out of exchanged text.
+_MARK = "\ufdd0"
+
+
+def _only_value(line: Column) -> Column:
+    """True when ``line`` holds exactly one JSON value, NULL or false otherwise.
 
     The JSON parser stops after the first value and ignores what follows. As the first of two
     elements of an array, a value with anything after it no longer parses to those two.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
-    whole = F.try_variant_get(pair, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+    pair = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_MARK}"]')), "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return (F.size(pair) == 2) & (F.get(pair, F.lit(1)) == _MARK)
+
+
+def _order_id(line: Column) -> Column:
+    """The ``order_id`` as a variant, which keeps its JSON type; the last one where the key is repeated."""
+    return F.from_json(line, "order_id variant")["order_id"]
 
 
 def accepted(line: Column) -> Column:
     """True when ``line`` is a JSON object with a text ``order_id``."""
-    kind = F.schema_of_variant(F.variant_get(_parsed(line), "$.order_id", "variant"))
-    return F.coalesce(kind == F.lit("STRING"), F.lit(False))
+    is_object = F.json_object_keys(line).isNotNull()
+    return F.coalesce(_only_value(line) & is_object & (F.schema_of_variant(_order_id(line)) == "STRING"), F.lit(False))
 
 
 def _quantity(x: Column) -> Column:
@@ -107,11 +115,10 @@ def accepted_orders(parsed: DataFrame, carry: tuple[str, ...] = ("file_name", "e
 
 def rejection_reason(line: Column) -> Column:
     """Why a line is not accepted (NULL for accepted lines)."""
-    doc = _parsed(line)
-    order_id = F.variant_get(doc, "$.order_id", "variant")
+    order_id = _order_id(line)
     return (
         F.when(line.isNull() | (F.trim(line) == ""), "empty")
-        .when(doc.isNull(), "invalid_json")
+        .when(~F.coalesce(_only_value(line), F.lit(False)), "invalid_json")
         .when(F.json_object_keys(line).isNull(), "not_an_object")
         .when(order_id.isNull() | F.is_variant_null(order_id), "no_order_id")
         .when(F.schema_of_variant(order_id) != F.lit("STRING"), "order_id_not_text")
