@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--work", required=True)
     d = sub.add_parser("normalize-documents", help="split order documents into three tables")
     d.add_argument("--documents", required=True)
+    d.add_argument("--format", choices=["parquet", "json"], default="parquet", help="json: files of JSON Lines")
     d.add_argument("--output", required=True)
     t = sub.add_parser("toll-revenue", help="price crossings and write daily totals")
     t.add_argument("--tables", required=True, help="folder with toll_crossings and toll_tariff")
@@ -61,8 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         print(replay_batches(spark, args.target, args.updates, args.work))
     elif args.command == "normalize-documents":
         from keelson.plans.documents import normalize_documents
+        from keelson.sources.tables import ORDER_DOCS, scan_documents
 
-        docs = spark.read.parquet(args.documents)
+        docs = spark.read.parquet(args.documents) if args.format == "parquet" else scan_documents(spark, args.documents, ORDER_DOCS)
         for row in normalize_documents(docs, args.output).collect():
             print(f"{row['table_name']}\t{row['n_rows']}")
     elif args.command == "toll-revenue":

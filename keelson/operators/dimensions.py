@@ -17,7 +17,6 @@ from keelson.functions.fingerprint import row_fingerprint
 
 _FP = "__fp"
 _SFP = "__src_fp"
-_NULL_KEY_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -128,33 +127,27 @@ def carried_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = Dim
     return closed.unionByName(open_null).unionByName(open_untouched).select(*spec.columns)
 
 
+def _history_and_open(target: DataFrame, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+    """Rows that no batch can match (closed versions and rows without a key), and open versions."""
+    matchable = F.coalesce(spec.is_open() & F.col(spec.key).isNotNull(), F.lit(False))
+    return target.where(~matchable), target.where(matchable)
+
+
 def merge_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = DimensionSpec()) -> DataFrame:
     """Every row of the next state with ``__kind`` = carried, expired or new.
 
-    One left join of the whole target to the batch, with the open-row test inside the
-    join condition so closed history always comes through unmatched. Each joined row
+    History and rows without a key pass straight through. Only open versions are joined to the batch. Each joined row
     yields at most one output row (itself when unmatched, its closed copy when the
-    values differ, nothing when unchanged), chosen in a single projection, so the join
-    is planned once and the target is read once. The batch fingerprint is never NULL,
+    values differ, nothing when unchanged), chosen in a single projection. The batch fingerprint is never NULL,
     so it tells matched from unmatched rows.
     """
-    # NULL keys never match, but a join would still send them all to one task; a salt
-    # that is non-zero only for them spreads them out.
-    def null_salt(cols: list[str]):
-        return F.when(
-            F.col(spec.key).isNull(), F.pmod(F.hash(*cols), F.lit(_NULL_KEY_SALTS))
-        ).otherwise(F.lit(0))
-
-    t = (
-        target.withColumn("__open", F.coalesce(spec.is_open(), F.lit(False)))
-        .withColumn(_FP, spec.fingerprint())
-        .withColumn("__salt", null_salt(spec.columns))
-        .alias("t")
-    )
-    # The same kind of expression on the batch side (its NULL keys never match either)
-    # keeps the salt a join key instead of being folded into a constant filter.
-    s = _keyed_source(source, spec).withColumn("__salt", null_salt([spec.key, *spec.tracked, spec.effective])).alias("s")
-    joined = t.join(s, (t[spec.key] == s[spec.key]) & (t["__salt"] == s["__salt"]) & t["__open"], "left")
+    return _merge_open(*_history_and_open(target, spec), source, spec)
+
+
+def _merge_open(history: DataFrame, open_rows: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    t = open_rows.withColumn(_FP, spec.fingerprint()).alias("t")
+    s = _keyed_source(source, spec).where(F.col(spec.key).isNotNull()).alias("s")
+    joined = t.join(s, t[spec.key] == s[spec.key], "left")
     matched = s[_SFP].isNotNull()
     carried = F.struct(*[t[c].alias(c) for c in spec.columns], F.lit("carried").alias("__kind"))
     expired = F.struct(
@@ -170,8 +163,9 @@ def merge_rows(target: DataFrame, source: DataFrame, spec: DimensionSpec = Dimen
         .where(F.col("__r").isNotNull())
         .select("__r.*")
     )
+    passed = history.select(*spec.columns, F.lit("carried").alias("__kind"))
     fresh = new_versions(source, spec).withColumn("__kind", F.lit("new"))
-    return kept.unionByName(fresh)
+    return passed.unionByName(kept).unionByName(fresh)
 
 
 def merge_parts(
@@ -199,10 +193,11 @@ def observed_merge(
     Counts are filled in by the first action on the returned frame (such as its write),
     so stages are never run a second time just to be counted.
     """
-    obs = {name: Observation(name) for name in ("target", "source", "rows")}
-    t = target.observe(obs["target"], F.count(F.lit(1)).alias("n"))
-    s = source.observe(obs["source"], F.count(F.lit(1)).alias("n"))
-    rows = merge_rows(t, s, spec).observe(
+    obs = {name: Observation(name) for name in ("history", "open", "rows")}
+    history, open_rows = _history_and_open(target, spec)
+    history = history.observe(obs["history"], F.count(F.lit(1)).alias("n"))
+    open_rows = open_rows.observe(obs["open"], F.count(F.lit(1)).alias("n"))
+    rows = _merge_open(history, open_rows, source, spec).observe(
         obs["rows"],
         *[F.count_if(F.col("__kind") == k).alias(k) for k in ("carried", "expired", "new")],
         F.count(F.lit(1)).alias("final"),
@@ -213,7 +208,8 @@ def observed_merge(
 def stage_counts(obs: dict[str, Observation]) -> dict[str, int]:
     """Row counts per stage from a finished :func:`observed_merge`."""
     rows = obs["rows"].get
-    counts = {"target": int(obs["target"].get["n"]), "source": int(obs["source"].get["n"])}
+    # Every row of the batch opens a version.
+    counts = {"target": int(obs["history"].get["n"] + obs["open"].get["n"]), "source": int(rows["new"])}
     counts.update({k: int(rows[k]) for k in ("carried", "expired", "new", "final")})
     counts["changed"] = counts["expired"]
     return counts

@@ -7,7 +7,7 @@ delivery of each path, accepted files only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.numbers import text_to_number
@@ -128,9 +128,9 @@ def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _top(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
+def _top(rows: DataFrame, k: int) -> DataFrame:
     """The ``k`` best names of each year."""
-    return best_per_group(name_totals(_rows(spark, tables_dir)), ["year"], _by_total(), k, rank="rnk")
+    return best_per_group(name_totals(rows), ["year"], _by_total(), k, rank="rnk")
 
 
 def name_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,18 +140,19 @@ def name_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_k_names_per_year(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most popular names of each year."""
-    return _top(spark, tables_dir, k)
+    return _top(_rows(spark, tables_dir), k)
 
 
 def top_name_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most popular first name of each year, written ordered by year together with the
     number of loaded rows."""
-    rows = _rows(spark, tables_dir)
+    # The rows are counted while the winners are written, so the exports are decoded once.
+    loaded = Observation("loaded")
+    rows = _rows(spark, tables_dir).observe(loaded, F.count(F.lit(1)).alias("total_counts"))
     out = run_folder(spark, "top_name_per_year")
-    write_table(rows.agg(F.count(F.lit(1)).alias("total_counts")), f"{out}/row_count")
     # One row per year: a single sorted file, without a range-partitioning pass.
-    winners = _top(spark, tables_dir, 1).select("year", "name").coalesce(1).sortWithinPartitions("year")
-    path = write_table(winners, f"{out}/winners")
+    path = write_table(_top(rows, 1).select("year", "name").coalesce(1).sortWithinPartitions("year"), f"{out}/winners")
+    write_table(spark.createDataFrame([(int(loaded.get["total_counts"]),)], "total_counts bigint").coalesce(1), f"{out}/row_count")
     return spark.read.parquet(path).orderBy("year")
 
 

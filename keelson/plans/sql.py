@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelson.operators import pricing
 from keelson.sources.tables import read_table
 
 
@@ -13,46 +14,21 @@ def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFr
     Views are session-scoped, so concurrent sessions do not see each other's names.
     """
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+        df.createOrReplaceTempView(f"`{name}`")
     return spark.sql(sql)
 
 
 # Daily toll revenue and daily export deliveries in one report, written with chained
 # CTEs and quoted names.
 DAILY_ACTIVITY_SQL = r"""
-WITH trimmed AS (
-    SELECT *, regexp_replace(crossing_time, '^\\s+|\\s+$', '') AS `time text` FROM crossings_as_received
-),
-typed AS (
-    SELECT txn_id, vehicle_no, vehicle_type, received_at,
-           CASE WHEN `time text` RLIKE '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}(:\\d{2})?$'
-                 AND coalesce(CAST(nullif(substr(`time text`, 18, 2), '') AS INT), 0) < 60
-                THEN try_make_timestamp_ntz(
-                    CAST(substr(`time text`, 1, 4) AS INT), CAST(substr(`time text`, 6, 2) AS INT),
-                    CAST(substr(`time text`, 9, 2) AS INT), CAST(substr(`time text`, 12, 2) AS INT),
-                    CAST(substr(`time text`, 15, 2) AS INT),
-                    CAST(coalesce(nullif(substr(`time text`, 18, 2), ''), '0') AS DECIMAL(16, 6)))
-           END AS `crossing time`
-    FROM trimmed
-),
-first_copies AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at) AS `copy no`
-        FROM typed) WHERE `copy no` = 1
-),
-ordered AS (
-    SELECT *, lag(`crossing time`) OVER (PARTITION BY vehicle_no
-                                         ORDER BY `crossing time` ASC NULLS FIRST, txn_id) AS `previous time`
-    FROM first_copies
-),
-charged AS (
-    SELECT to_date(o.`crossing time`) AS `crossing date`,
+WITH charged AS (
+    SELECT to_date(o.crossing_time) AS `crossing date`,
            CASE WHEN o.vehicle_type = 'motorcycle' THEN 0
                 WHEN t.vehicle_type IS NULL THEN NULL
-                WHEN o.`previous time` IS NOT NULL AND o.`crossing time` <= o.`previous time` + INTERVAL 4 HOURS
+                WHEN o.prev_crossing_time IS NOT NULL AND o.crossing_time <= o.prev_crossing_time + INTERVAL 4 HOURS
                      THEN t.repeat_toll
                 ELSE t.full_toll END AS `toll amount`
-    FROM ordered o LEFT JOIN toll_tariff t ON o.vehicle_type = t.vehicle_type
+    FROM `crossings in order` o LEFT JOIN toll_tariff t ON o.vehicle_type = t.vehicle_type
 ),
 revenue AS (
     SELECT 'toll revenue' AS report, `crossing date` AS day, CAST(sum(`toll amount`) AS BIGINT) AS value
@@ -67,11 +43,14 @@ SELECT * FROM revenue UNION ALL SELECT * FROM deliveries
 
 
 def sql_over_registered_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A report in SQL over the crossings, tariff and export tables registered as views."""
-    return sql_over_views(
-        spark,
-        DAILY_ACTIVITY_SQL,
-        crossings_as_received=read_table(spark, tables_dir, "toll_crossings"),
-        toll_tariff=read_table(spark, tables_dir, "toll_tariff"),
-        name_exports=read_table(spark, tables_dir, "name_envelopes"),
-    )
+    """A report in SQL over the crossings, tariff and export tables registered as views.
+
+    Each crossing comes with the one before. A ``LAG`` in the statement would send all crossings of one plate to one task.
+    """
+    crossings = pricing.dedupe_crossings(pricing.type_crossings(read_table(spark, tables_dir, "toll_crossings")))
+    tables = {
+        "crossings in order": pricing.with_previous_crossing(crossings),
+        "toll_tariff": read_table(spark, tables_dir, "toll_tariff"),
+        "name_exports": read_table(spark, tables_dir, "name_envelopes"),
+    }
+    return sql_over_views(spark, DAILY_ACTIVITY_SQL, **tables)

@@ -136,9 +136,10 @@ def scan_inferred(
 def scan_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Load nested documents from JSON Lines; objects become structs unless a schema says maps.
 
-    Declare maps when keys may differ only in case: inferred structs cannot hold both.
+    Declare maps when keys may differ only in case: inferred structs cannot hold both. A line that is not a
+    JSON object stops the load.
     """
-    reader = spark.read
+    reader = spark.read.option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

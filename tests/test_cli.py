@@ -29,5 +29,8 @@ def test_other_commands(spark, data_root, capsys):
     assert spark.read.parquet(final).count() > 0
     assert cli.main(["normalize-documents", "--documents", f"{tables}/order_docs.parquet", "--output", f"{root}/docs"]) == 0
     assert "order_items" in capsys.readouterr().out
+    spark.read.parquet(f"{tables}/order_docs.parquet").write.json(f"{root}/lines")
+    assert cli.main(["normalize-documents", "--documents", f"{root}/lines", "--format", "json", "--output", f"{root}/from-json"]) == 0
+    assert spark.read.parquet(f"{root}/from-json/order_items").count() == spark.read.parquet(f"{root}/docs/order_items").count()
     assert cli.main(["ingest-envelopes", "--envelopes", f"{tables}/name_envelopes.parquet", "--output", f"{root}/env"]) == 0
     assert spark.read.parquet(f"{root}/env/rows").count() > 0
