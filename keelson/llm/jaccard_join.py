@@ -26,7 +26,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.rows import partitions, slices
@@ -379,9 +379,13 @@ def similar_groups(
 def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest key stays.
 
-    A document without a key stays only if nothing else is like it. Rows that repeat the
-    smallest key of a group all stay.
+    Rows are told apart by key and text: a row goes only if its own text has a near copy, whatever other rows with its key have.
+    Of texts under one key, or without a key, any one counts as the smallest; a key comes before none. Rows equal in both stay or go together.
     """
-    groups = similar_groups(docs, key, text, **options)
-    dropped = groups.where(F.col("key") != F.col("component")).select(F.col("key").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(key) == F.col("_dropped"), "left_anti")
+
+    def identity(rows: DataFrame) -> Column:
+        return F.struct(rows[key].isNull().alias("unnamed"), rows[key].alias("key"), F.xxhash64(rows[text]).alias("text"))
+
+    groups = similar_groups(docs.select(identity(docs).alias("row"), docs[text].alias("text")), "row", "text", **options)
+    dropped = groups.where(F.col("key") != F.col("component")).select("key").distinct()
+    return docs.join(dropped, identity(docs) == dropped["key"], "left_anti")

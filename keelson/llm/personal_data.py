@@ -58,10 +58,12 @@ _HEX = ("0123456789abcdef",)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GAP = r"[^\p{L}\p{N}\n]{0,6}"
-_NAME = r"\p{Lu}(?:\p{L}|['’-]\p{L}(?=\p{L}))+"
+# Repetition that never gives back (++) takes no stack, so words may be of any length.
+_NAME = r"\p{Lu}(?:\p{L}++|['’-]\p{L}(?=\p{L}))++"
 _TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )++"
 _TITLED = rf"\b{_TITLE}{_NAME}(?: {_NAME})?"
-EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+# A domain name has at most 127 labels.
+EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){0,125}\.\p{L}{2,}"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 PHONE = rf"\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?{_GAP}\d{{3,4}}{_GAP}\d{{3,4}}(?!\d)"
 # Without a country: an area code in brackets, groups of 3, 3 and 4 digits, or 9 to 11 digits from a 0 on.

@@ -213,6 +213,14 @@ def test_groups_of_odd_rows(docs, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    other = " ".join(f"quite{i} different{i}" for i in range(50))
+    rows = [(1, STORY), (2, STORY + " more"), (2, other), (None, STORY), (None, other + " end"), (3, None), (3, "")]
+    table = spark.createDataFrame(rows, "key long, text string").withColumn("_dropped", F.lit(1))
+    kept = jaccard_join.keep_one_per_group(table, "key").collect()
+    assert {(r["key"], r["text"]) for r in kept} == {(1, STORY), (2, other), (3, None), (3, "")}
+
+
 def test_language_profiles(spark, empty):
     english = "the cat and the dog went to the house with the other thing and then they were there"
     german = "der hund und die katze gingen in das haus mit dem anderen ding und dann waren sie da"
@@ -384,3 +392,12 @@ def test_near_copies_have_equal_crc_digests(docs):
     """Digests that Spark makes of the packed ids are those of the raw integers."""
     row = packing.pack_documents(docs.where("doc_id = 7")).select("ids", F.crc32("ids").alias("crc")).first()
     assert row["crc"] == zlib.crc32(np.frombuffer(row["ids"], ID).tobytes())
+
+
+def test_personal_data_in_very_long_words(spark):
+    """Made-up text whose words are longer than any real one."""
+    long = ["Mr " + "J" + "x" * 100_000, "a@" + "b." * 20_000 + "org", "Mr A" + "'bb" * 20_000, "x " * 500_000, "7" * 100_000]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(long)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(table, "key").collect()}
+    assert [len(found[i]) for i in range(5)] == [len(text) for text in long]
+    assert found[0] != long[0] and found[3] == long[3]
