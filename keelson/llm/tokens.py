@@ -25,7 +25,7 @@ BATCH_BYTES = 2 << 20
 _PIECE = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_KEPT_PIECES = 800_000
+_KEPT_PIECES = 200_000
 _KEPT_LENGTH = 40
 _JOINED_PIECES = 1000
 
