@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _SPACES = b" \t\n\v\f\r"
+_BLOCK_BYTES = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,14 +71,19 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Hash the word that begins at each start. ``fold_case`` takes A-Z as a-z."""
-    if len(starts) == 0:
-        return np.empty(0, np.uint64)
-    spans = np.diff(np.append(starts, len(data)))
-    places = mix(np.arange(spans.max(), dtype=np.uint64)) | np.uint64(1)
-    with np.errstate(over="ignore"):
-        terms = _CODES[fold_case][data[starts[0] :]]
-        terms *= places[np.arange(len(terms)) - np.repeat(starts - starts[0], spans)]
-        return mix(np.add.reduceat(terms, starts - starts[0]))
+    hashes = np.empty(len(starts), np.uint64)
+    ends = np.append(starts[1:], len(data))
+    places = mix(np.arange((ends - starts).max(initial=0), dtype=np.uint64)) | np.uint64(1)
+    at = 0
+    while at < len(starts):  # in blocks, since every byte takes several numbers
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + _BLOCK_BYTES)))
+        first = starts[at:to] - starts[at]
+        with np.errstate(over="ignore"):
+            terms = _CODES[fold_case][data[starts[at] : ends[to - 1]]]
+            terms *= places[np.arange(len(terms)) - np.repeat(first, ends[at:to] - starts[at:to])]
+            hashes[at:to] = mix(np.add.reduceat(terms, first))
+        at = to
+    return hashes
 
 
 def hash_words(texts: pa.Array, fold_case: bool = True) -> Words:
