@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keelson.functions.times import truncate_to_hour
 from keelson.operators import pricing
 from keelson.operators.common import broadcast_if_small, skew_safe_left_join
+from keelson.operators.ledger import TollLedger
 from keelson.operators.sequences import previous_in_sequence, running_total
 from keelson.sources.tables import read_table, write_table
 from keelson.workspace import ensure_checkpoint_dir, run_folder
@@ -81,6 +82,26 @@ def daily_close_restatement_job(
     return spark.read.parquet(write_table(restated, f"{run_folder(spark, 'daily_close_restatement')}/days"))
 
 
+def post_weekly_deliveries(ledger: TollLedger, crossings: DataFrame, tariff: DataFrame) -> None:
+    """Post raw crossings week by week, from Monday to Sunday, in the order in which they were received.
+
+    Called again, with the same or more crossings, it posts only the weeks that the ledger lacks.
+    """
+    typed = pricing.type_crossings(crossings)
+    week = F.trunc(F.to_date("received_at"), "week")
+    for start in sorted(row[0] for row in typed.select(week).distinct().collect()):
+        bounds = [F.lit(f"{day} 00:00:00").cast("timestamp_ntz") for day in (start, start + _dt.timedelta(days=7))]
+        ledger.post(start, typed.where((F.col("received_at") >= bounds[0]) & (F.col("received_at") < bounds[1])), tariff)
+
+
+def toll_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book every weekly delivery in a ledger, with corrections for earlier crossings that late ones turn into repeats."""
+    ensure_checkpoint_dir(spark)
+    ledger = TollLedger(spark, f"{run_folder(spark, 'toll_ledger')}/postings")
+    post_weekly_deliveries(ledger, _raw(spark, tables_dir), _tariff(spark, tables_dir))
+    return ledger.daily()
+
+
 def daily_revenue_range(
     spark: SparkSession, tables_dir: str, from_date: str = "2026-03-10", to_date: str = "2026-03-16"
 ) -> DataFrame:

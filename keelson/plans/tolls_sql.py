@@ -182,3 +182,23 @@ SELECT crossing_date, CAST(coalesce(sum(a.amount), 0) AS BIGINT) AS closed_total
        count(*) FILTER (a.txn_id IS NOT NULL AND a.amount IS DISTINCT FROM p.toll_amount) AS n_repriced
 FROM priced p LEFT JOIN at_close a USING (txn_id) WHERE crossing_date IS NOT NULL GROUP BY crossing_date
 """
+
+# Everything received by the end of each week is charged in full; a posting is what changed since the week before.
+TOLL_LEDGER_SQL = _CROSSINGS + """
+, weeks AS (
+    SELECT DISTINCT CAST(date_trunc('week', received_at) AS DATE) AS week_start FROM deduped
+), known AS (
+    SELECT week_start, d.*, lag(crossing_time) OVER (PARTITION BY week_start, vehicle_no ORDER BY crossing_time ASC NULLS FIRST, txn_id) AS before
+    FROM weeks JOIN deduped d ON d.received_at < week_start + INTERVAL 7 DAY
+), amounts AS (
+    SELECT week_start, txn_id, CAST(crossing_time AS DATE) AS crossing_date,
+           CASE WHEN k.vehicle_type = 'motorcycle' THEN 0 WHEN coalesce(crossing_time <= before + INTERVAL 4 HOUR, false) THEN repeat_toll
+                ELSE full_toll END AS amount
+    FROM known k LEFT JOIN toll_tariff t ON k.vehicle_type = t.vehicle_type
+), steps AS (
+    SELECT *, row_number() OVER w AS nth, lag(amount) OVER w AS old FROM amounts WINDOW w AS (PARTITION BY txn_id ORDER BY week_start)
+)
+SELECT week_start, crossing_date, count(*) FILTER (WHERE nth = 1) AS n_new, count(*) FILTER (WHERE nth > 1) AS n_repriced,
+       CAST(sum(coalesce(amount, 0) - coalesce(old, 0)) AS BIGINT) AS amount
+FROM steps WHERE nth = 1 OR amount IS DISTINCT FROM old GROUP BY week_start, crossing_date
+"""

@@ -17,6 +17,7 @@ CASES = [
     (tolls.vehicle_monthly_statement, tolls_sql.VEHICLE_MONTHLY_STATEMENT_SQL),
     (tolls.repeat_share_daily, tolls_sql.REPEAT_SHARE_DAILY_SQL),
     (tolls.daily_close_restatement_job, tolls_sql.DAILY_CLOSE_RESTATEMENT_SQL),
+    (tolls.toll_ledger_job, tolls_sql.TOLL_LEDGER_SQL),
     (billing.event_log_billing_job, billing_sql.EVENT_LOG_BILLING_SQL),
     (tolls.unpriced_crossings, tolls_sql.UNPRICED_CROSSINGS_SQL),
     (tolls.vehicle_trip_sessions, tolls_sql.VEHICLE_TRIP_SESSIONS_SQL),
