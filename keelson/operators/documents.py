@@ -95,6 +95,12 @@ def item_value(docs: DataFrame, array_col: str = "items"):
     return value
 
 
+def order_value(docs: DataFrame, array_col: str = "items") -> Column:
+    """Sum of price times quantity over the usable items of each document; 0 when there are none."""
+    values = F.transform(F.filter(array_col, usable_item(docs, array_col)), item_value(docs, array_col))
+    return F.coalesce(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.lit(0.0))
+
+
 def item_problem(docs: DataFrame, array_col: str = "items"):
     """First problem of one list element, NULL when it is usable."""
     etype = _element_type(docs, array_col)
