@@ -5,14 +5,13 @@ letters stay letters of their script and case, digits stay digits, and everythin
 them stays. A permutation never maps two values to one, so distinct people stay distinct
 at any size; and equal values, in whatever document, get equal surrogates.
 
-People named with a title get a given name of the title's gender and a surname made from the
-old one. Given names come from short lists, so two people could end up alike; the names
-of all documents are checked for that. If any do, people also get a middle name: a permutation of
-their old given name, which keeps all of them distinct. Where the same text names them without the
-title, in full or in part, the same surrogate stands.
+People are found by a title or a common given name before their surname. A common given name becomes another one of its gender and
+script, by a keyed order of each list; a rarer one after a title becomes a name of the title's gender with a permutation of the old
+name behind it. Surnames are permuted. No step maps two names to one, so people stay distinct without being compared, and what a
+name becomes depends on the key alone, not on the other documents. Where a text names the same person again, in full or in part, the same
+surrogate stands. :func:`collisions` checks all this on any documents.
 
-Everything is a Spark SQL expression, evaluated where the documents are read. Only distinct
-names meet in a shuffle, to be checked.
+Everything is a Spark SQL expression, evaluated where the documents are read, without a shuffle.
 
 Defined cases: a null text stays null and an empty one empty; other columns, null keys and rows
 that repeat pass through; an empty table gives an empty result.
@@ -20,6 +19,7 @@ that repeat pass through; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -33,22 +33,38 @@ TITLES = {
     "female": ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Госпожа"),
     "any": ("Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор"),
 }
+# Common given names, each in one list only.
 GIVEN_NAMES = {
-    ("male", "Latin"): ("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leon", "Martin", "Oscar", "Paul"),
-    ("female", "Latin"): ("Alma", "Bella", "Clara", "Diana", "Elena", "Flora", "Greta", "Helen", "Irene", "Julia", "Laura", "Maria"),
-    ("male", "Cyrillic"): ("Борис", "Виктор", "Глеб", "Иван", "Олег", "Пётр"),
-    ("female", "Cyrillic"): ("Алла", "Вера", "Галина", "Елена", "Ирина", "Ольга"),
+    ("male", "Latin"): (
+        "Adam", "Alexander", "Andrew", "Anthony", "Antonio", "Benjamin", "Bruno", "Carl", "Carlos", "Charles", "Christopher", "Daniel",
+        "David", "Edward", "Emil", "Felix", "François", "Frank", "George", "Hans", "Henry", "Hugo", "Ivan", "Jacques", "James", "Johann",
+        "John", "José", "Joseph", "Juan", "Jürgen", "Karl", "Klaus", "Leon", "Luis", "Mark", "Martin", "Michael", "Miguel", "Oscar",
+        "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Piotr", "Richard", "Robert", "Thomas", "William", "Wolfgang",
+    ),
+    ("female", "Latin"): (
+        "Ada", "Alice", "Alma", "Angela", "Anna", "Barbara", "Bella", "Carmen", "Catherine", "Clara", "Claudia", "Diana", "Elena",
+        "Elizabeth", "Emily", "Emma", "Flora", "Greta", "Helen", "Ingrid", "Irene", "Isabel", "Jane", "Jennifer", "Julia", "Karen",
+        "Katarzyna", "Laura", "Linda", "Margaret", "Maria", "María", "Marie", "Mary", "Monika", "Patricia", "Petra", "Sabine", "Sarah",
+        "Sophie", "Susan", "Teresa", "Ursula",
+    ),
+    ("male", "Cyrillic"): ("Александр", "Алексей", "Андрей", "Борис", "Виктор", "Владимир", "Глеб", "Дмитрий", "Иван", "Михаил", "Олег", "Пётр", "Сергей"),
+    ("female", "Cyrillic"): ("Алла", "Анна", "Вера", "Галина", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна"),
     ("any", "Latin"): ("Alex", "Andrea", "Chris", "Dominique", "Kim", "Luca", "Nikita", "Noel", "Robin", "Sam", "Sascha", "Toni"),
     ("any", "Cyrillic"): ("Валя", "Женя", "Саша", "Слава", "Тоша", "Шура"),
 }
+# Names that are ordinary words too. At the start of a sentence they are taken for the word.
+WORD_NAMES = (
+    "Baker", "Bill", "Bishop", "Black", "Brown", "Bush", "Chase", "Cook", "Frank", "Grace", "Grant", "Green", "Hill", "Hope", "Hunter",
+    "King", "Long", "Mark", "May", "Page", "Price", "Rich", "Rose", "Stone", "Summer", "Swift", "Walker", "White", "Will", "Wood", "Young",
+)
 
 # Letters and digits that may stand for one another.
 ALPHABETS = (
     "0123456789",
     "abcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "àáâäçèéêëíîïñóôöùúûüß",
-    "ÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜ",
+    "àáâäçèéêëíîïñóôöùúûüßąćęłńśźżčďěňřšťůžøåæõãşğőű",
+    "ÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜĄĆĘŁŃŚŹŻČĎĚŇŘŠŤŮŽØÅÆÕÃŞĞŐŰ",
     "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
     "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
     "αβγδεζηθικλμνξοπρστυφχψω",
@@ -61,22 +77,25 @@ _GAP = r"[^\p{L}\p{N}\n]{0,6}"
 # Repetition that never gives back (++) takes no stack, so words may be of any length.
 _NAME = r"\p{Lu}(?:\p{L}++|['’-]\p{L}(?=\p{L}))++"
 _TITLE = rf"(?:(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? )++"
-_TITLED = rf"\b{_TITLE}{_NAME}(?: {_NAME})?"
+_GIVEN = rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})"
+_PERSON = rf"(?U:\b{_TITLE}{_NAME}(?: {_NAME})?|{_GIVEN} {_NAME})"
 # A domain name has at most 127 labels.
 EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+){0,125}\.\p{L}{2,}"
-ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
+# Four numbers behind such a word are a version.
+ADDRESS = rf"(?<![\d.])(?<!\b(?i:version|release|build|firmware|v)[ :.]{{0,2}}){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 PHONE = rf"\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?{_GAP}\d{{3,4}}{_GAP}\d{{3,4}}(?!\d)"
 # Without a country: an area code in brackets, groups of 3, 3 and 4 digits, or 9 to 11 digits from a 0 on.
 NATIONAL_PHONE = (
     r"(?<![\p{L}\d.-])(?:\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"
     r"|(?=0\d{1,4}[ /.-])0(?:[ /.-]?\d){8,10})(?![\p{L}\d]|[.-]\d)"
 )
-CARD = r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
+# 13 to 19 digits whose check digit is right, but no book number.
+CARD = r"(?<!\d)(?!97[89]\d{10}(?!\d))\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 _SECRET_KEY = r"""(?i:token|secret|password|passwd|api_?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 SECRET = rf"{_SECRET_KEY}[\w+/-]{{12,}}"
-ENTITIES = (EMAIL, ADDRESS, PHONE, SOCIAL, CARD, ACCOUNT, SECRET, NATIONAL_PHONE, f"(?U:{_TITLED})")
+ENTITIES = (EMAIL, ADDRESS, PHONE, SOCIAL, CARD, ACCOUNT, SECRET, NATIONAL_PHONE, _PERSON)
 
 # Private-use characters that mark entities while a text is taken apart.
 _MARK, _LITERAL, _BEGIN, _END = "\ue000", "\ue001", "\ue002", "\ue003"
@@ -155,9 +174,19 @@ def _untitled(value: Column) -> Column:
     return F.regexp_replace(value, f"^{_TITLE}", "")
 
 
-def _person(value: Column, key: str, middle: bool) -> Column:
-    """Title, a given name of its gender and script, a middle name if asked for, and a surname."""
+def _other_names(key: str) -> dict[str, str]:
+    """Every common given name with the next one of its list in a keyed order, so none stays and no two become one."""
+    others = {}
+    for names in GIVEN_NAMES.values():
+        order = sorted(names, key=lambda name: hashlib.sha256(f"{key}/{name}".encode()).digest())
+        others |= zip(order, order[1:] + order[:1], strict=True)
+    return others
+
+
+def _person(value: Column, key: str) -> Column:
+    """Title, given name and surname, as far as ``value`` has them."""
     title, name = _title(value), _untitled(value)
+    given = F.regexp_extract(name, r"^(\S+) ", 1)
     cyrillic = name.rlike(r"^\p{IsCyrillic}")
     names = F
     for gender in ("female", "male", "any"):
@@ -165,18 +194,15 @@ def _person(value: Column, key: str, middle: bool) -> Column:
         names = names.when(told & cyrillic, F.array(*map(F.lit, GIVEN_NAMES[gender, "Cyrillic"])))
         names = names.when(told, F.array(*map(F.lit, GIVEN_NAMES[gender, "Latin"])))
     digest = F.sha2(F.concat(F.lit(f"{key}/name/"), name), 256)
-    given = _let(names, lambda n: F.get(n, _number(digest, 0) % F.size(n)))
+    rare = F.concat(_let(names, lambda n: F.get(n, _number(digest, 0) % F.size(n))), F.lit(" "), permuted(given, f"{key}/1"))
+    common = F.try_element_at(F.create_map(*[F.lit(n) for pair in _other_names(key).items() for n in pair]), given)
     surname = permuted(F.regexp_extract(name, r"(\S+)$", 1), f"{key}/0")
-    given = F.concat(given, F.lit(" "))
-    if middle:
-        given = F.concat(given, permuted(F.regexp_extract(name, r"^(\S+ )", 1), f"{key}/1"))
-    return F.concat(title, F.when(name.contains(" "), given).otherwise(""), surname)
+    return F.concat(title, F.when(given != "", F.concat(F.coalesce(common, rare), F.lit(" "))).otherwise(""), surname)
 
 
-def _named(value: Column, key: str, middle: bool, people: Column) -> Column:
-    """The surrogate of a name with a title, or of a later mention of one of ``people``."""
+def _named(value: Column, key: str, people: Column) -> Column:
+    """The surrogate of a person, or of a further mention of one of ``people``."""
     called = F.filter(people, lambda p: F.concat(F.lit(" "), _untitled(p), F.lit(" ")).contains(F.concat(F.lit(" "), value, F.lit(" "))))
-    owner = F.when(value.rlike(f"^(?U:{_TITLED})$"), value).otherwise(F.get(called, F.lit(0)))
 
     def part(both: Column) -> Column:
         old, new = both[0], _untitled(both[1])
@@ -187,11 +213,11 @@ def _named(value: Column, key: str, middle: bool, people: Column) -> Column:
             .otherwise(F.regexp_extract(new, r"^(\S+)", 1))
         )
 
-    return _let(_let(owner, lambda o: F.array(o, _person(o, key, middle))), part)
+    return _let(_let(F.coalesce(F.get(called, F.lit(0)), value), lambda o: F.array(o, _person(o, key))), part)
 
 
-def surrogate(value: Column, key: str, middle_names: bool = False, people: Column | None = None) -> Column:
-    """The surrogate of one detected entity; ``people`` are the names with titles in its text."""
+def surrogate(value: Column, key: str, people: Column | None = None) -> Column:
+    """The surrogate of one detected entity; ``people`` are the people named in its text."""
     people = F.array().cast("array<string>") if people is None else people
     # A mail address keeps its top-level domain, a phone number its country, a secret its label.
     kept = F.when(value.contains("@"), F.regexp_extract(value, r"(\.\p{L}+)$", 1)).otherwise("")
@@ -199,32 +225,45 @@ def surrogate(value: Column, key: str, middle_names: bool = False, people: Colum
     inner = F.substr(value, F.length(label) + 1, F.length(value) - F.length(label) - F.length(kept))
     return (
         F.when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), _address(value, key))
-        .when(value.rlike(rf"^(?U:{_TITLED}|{_NAME}(?: {_NAME})?)$"), _named(value, key, middle_names, people))
+        .when(value.rlike(rf"^(?:{_PERSON}|{_NAME}(?: {_NAME})?)$"), _named(value, key, people))
         .when(inner.rlike("^(?=.*[a-f])[0-9a-f]{12,}$"), F.concat(label, permuted(inner, key, _HEX)))
         .otherwise(F.concat(label, permuted(inner, key), kept))
     )
 
 
-def _has_title(text: Column) -> Column:
-    return reduce(or_, (text.contains(title) for titles in TITLES.values() for title in titles))
+def _names_someone(text: Column) -> Column:
+    titled = reduce(or_, (text.contains(title) for titles in TITLES.values() for title in titles))
+    return titled | text.rlike(rf"{_GIVEN} \p{{Lu}}")
 
 
 def _may_hold_any(text: Column) -> Column:
     """False only for texts without personal data: a quick look before the full patterns."""
-    return text.rlike(r"[\d@=:]") | _has_title(text)
+    return text.rlike(r"[\d@=:]") | _names_someone(text)
 
 
 def _people(text: Column) -> Column:
-    """The names with titles in a text."""
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?U:{_TITLED})"), F.lit(0)))
-    return F.when(_has_title(text), found).otherwise(F.array().cast("array<string>"))
+    """The people named in a text, those with a title first."""
+    found = _let(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), F.lit(0))),
+        lambda people: F.concat(F.filter(people, lambda p: _title(p) != ""), F.filter(people, lambda p: _title(p) == "")),
+    )
+    return F.when(_names_someone(text), found).otherwise(F.array().cast("array<string>"))
+
+
+def _is_personal(value: Column) -> Column:
+    """False for digits that look like a card number but have a wrong check digit."""
+    return ~value.rlike(f"^{CARD}$") | F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
 
 
 def _taken_apart(text: Column, people: Column) -> Column:
     """The text in segments; those that begin with :data:`_BEGIN` are entities."""
     escaped = F.replace(text, F.lit(_MARK), F.lit(_MARK + _LITERAL))
     names = F.transform(people, _untitled)
-    mentions = F.array_join(F.concat(names, F.flatten(F.transform(names, lambda n: F.split(n, " ")))), "|")
+    within = F.lit(r"(?<=[\p{L}\p{N}],? )")
+    parts = F.transform(
+        F.flatten(F.transform(names, lambda n: F.split(n, " "))), lambda p: F.when(p.isin(*WORD_NAMES), F.concat(within, p)).otherwise(p)
+    )
+    mentions = F.array_join(F.concat(names, parts), "|")
     known = "|".join(ENTITIES)
     pattern = F.when(F.size(people) == 0, F.lit(known)).otherwise(
         F.concat(F.lit(rf"{known}|(?<![\p{{L}}\p{{N}}])(?:"), mentions, F.lit(r")(?![\p{L}\p{N}])"))
@@ -236,15 +275,16 @@ def _taken_apart(text: Column, people: Column) -> Column:
 def entities(text: Column) -> Column:
     """The personal data found in a text, in order; null for a null text."""
     none = F.array().cast("array<string>")
-    found = _let(_people(text), lambda people: F.filter(_taken_apart(text, people), lambda x: x.startswith(_BEGIN)))
-    return F.when(~_may_hold_any(text), none).otherwise(F.transform(found, lambda x: F.substr(x, F.lit(2))))
+    marked = _let(_people(text), lambda people: F.filter(_taken_apart(text, people), lambda x: x.startswith(_BEGIN)))
+    found = F.filter(F.transform(marked, lambda x: F.substr(x, F.lit(2))), _is_personal)
+    return F.when(~_may_hold_any(text), none).otherwise(found)
 
 
-def _need_middle_names(docs: DataFrame, text: str, key: str) -> bool:
-    """Whether two names of the documents would get the same surrogate without middle names."""
-    names = docs.where(_has_title(F.col(text))).select(F.explode(F.regexp_extract_all(F.col(text), F.lit(f"(?U:{_TITLED})"), F.lit(0))).alias("name"))
-    alike = names.distinct().groupBy(_person(F.col("name"), key, middle=False)).count().where("count > 1")
-    return not alike.isEmpty()
+def collisions(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``surrogate`` and ``values`` of different entities in ``docs`` that would become one. There should be none."""
+    found = docs.select(F.explode(entities(F.col(text))).alias("value")).distinct()
+    alike = found.groupBy(surrogate(F.col("value"), key).alias("surrogate")).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("a"), F.max("value").alias("b"))
+    return alike.where("n > 1").select("surrogate", F.array("a", "b").alias("values"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -252,12 +292,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     ``key`` is the secret that fixes the surrogates: the same key gives the same ones.
     """
-    middle_names = _need_middle_names(docs, text, key)
 
     def rebuilt(segment: Column, people: Column) -> Column:
         rest = F.substr(segment, F.lit(2))
         return (
-            F.when(segment.startswith(_BEGIN), surrogate(rest, key, middle_names, people))
+            F.when(segment.startswith(_BEGIN), F.when(_is_personal(rest), surrogate(rest, key, people)).otherwise(rest))
             .when(segment.startswith(_LITERAL), F.concat(F.lit(_MARK), rest))
             .when(segment.startswith(_END), rest)
             .otherwise(segment)

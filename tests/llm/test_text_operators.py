@@ -238,7 +238,7 @@ def test_language_profiles(spark, empty):
 
 # Invented people, numbers and secrets.
 PRIVATE = (
-    "Mail ada.b7@mail4.example.com or +1 (068) 555-2748, host 175.102.247.55, card 3627072101032238, "
+    "Mail ada.b7@mail4.example.com or +1 (068) 555-2748, host 175.102.247.55, card 3627072101032239, "
     'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962". Mr John Smith met Mrs. Ada Byron and Госпожа Анна Петрова.'
 )
 
@@ -274,12 +274,12 @@ def test_surrogates_never_merge(spark):
 
 
 def test_people_with_one_surname_stay_distinct(spark):
-    # Invented people; with this key both draw the same given name.
+    # Invented people.
     rows = [(1, "Mr James Smith left."), (2, "Mr Henry Smith left."), (3, "Mr James Smith left.")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in personal_data.replace_personal_data(table, "keelson").collect()}
     assert found[1] == found[3] != found[2]
-    assert all(re.fullmatch(r"Mr \w+ \w{5} \w{5} left\.", text) and "Smith" not in text for text in found.values())
+    assert all(re.fullmatch(r"Mr \w+ \w{5} left\.", text) and "Smith" not in text for text in found.values())
 
 
 def test_national_phones_and_later_mentions(spark):
