@@ -19,23 +19,27 @@ def _group(text: Column, pattern: str, i: int) -> Column:
     return F.regexp_extract(text, pattern, i).cast("int")
 
 
+def _local_time(text: Column) -> Column:
+    """The time in ``text`` that matches the pattern, whose parts have fixed places."""
+
+    def part(start: int, length: int = 2) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    seconds = F.when(F.substring(text, 17, 1) == ":", part(18)).otherwise(F.lit(0))
+    # Seconds of 60 would roll into the next minute; they are not a real time.
+    return F.when(
+        seconds < 60,
+        F.try_make_timestamp_ntz(part(1, 4), part(6), part(9), part(12), part(15), seconds.cast("decimal(16,6)")),
+    )
+
+
 def parse_local_time(text: Column) -> Column:
     """Parse ``yyyy-MM-dd[ T]HH:mm[:ss]`` into TIMESTAMP_NTZ; NULL when the text does not
     match or is not a real calendar time (no exception under ANSI mode)."""
-    s = strip_spaces(text)
-    has_seconds = F.regexp_extract(s, LOCAL_TIME_PATTERN, 6) != ""
-    seconds = F.when(has_seconds, _group(s, LOCAL_TIME_PATTERN, 6)).otherwise(F.lit(0))
-    # Seconds of 60 would roll into the next minute; they are not a real time.
-    return F.when(
-        s.rlike(LOCAL_TIME_PATTERN) & (seconds < 60),
-        F.try_make_timestamp_ntz(
-            _group(s, LOCAL_TIME_PATTERN, 1),
-            _group(s, LOCAL_TIME_PATTERN, 2),
-            _group(s, LOCAL_TIME_PATTERN, 3),
-            _group(s, LOCAL_TIME_PATTERN, 4),
-            _group(s, LOCAL_TIME_PATTERN, 5),
-            seconds.cast("decimal(16,6)"),
-        ),
+    stripped = strip_spaces(text)
+    # Stripping costs more than all the rest, and hardly any text needs it.
+    return F.when(text.rlike(LOCAL_TIME_PATTERN), _local_time(text)).when(
+        stripped.rlike(LOCAL_TIME_PATTERN), _local_time(stripped)
     )
 
 
