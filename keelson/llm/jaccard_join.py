@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.rows import partitions, slices
+from keelson.llm.rows import partitions, release_memory, slices
 from keelson.llm.words import Words, hash_ngrams, hash_words, mix
 from keelson.operators.common import broadcast_if_small
 from keelson.operators.components import connected_components
@@ -135,7 +135,8 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         current = None
         for batch in batches:
-            for bucket, ngrams, sets, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for bucket, *parts in zip(batch["bucket"].to_pylist(), batch["ngrams"], batch["sets"], batch["places"], strict=True):
+                ngrams, sets, places = (part.as_buffer() for part in parts)  # views, so a batch is not held twice
                 values, sets = np.frombuffer(ngrams, np.uint32), np.frombuffer(sets, np.int64)
                 if bucket < 0:
                     yield sets, values.astype(np.int64)
@@ -144,11 +145,13 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
                     yield _shared_in(held)
                     held = []
                 current = bucket
-                places = np.frombuffer(places, np.uint16 if len(places) == 2 * len(values) else np.uint32)
+                places = np.frombuffer(places, np.uint16 if places.size == 2 * len(values) else np.uint32)
                 several = places >= len(sets)
                 held.append((values, np.append(sets, 0)[places], several))
         if held:
             yield _shared_in(held)
+        held = []
+        release_memory()
 
     sent = docs.select(F.col(text).alias("text")).mapInArrow(
         send, "bucket int, ngrams binary, sets binary, places binary"

@@ -47,6 +47,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
         held.append(batch.slice(done))
     if any(len(b) for b in held):
         yield _joined(held)
+    held, batch = [], None
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for later use: a Python worker outlives its task, and the next stage may need none of it."""
+    pa.default_memory_pool().release_unused()
 
 
 def _joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
