@@ -3,14 +3,17 @@
 Two documents link when the Jaccard similarity of their n-gram sets reaches a threshold
 ``t``. The join works on distinct sets, so exact copies cost one set however many there are.
 
-1. *Shared n-grams.* A set can link only if at least ``t`` of it also occurs in other sets.
+1. *Marks.* Every set has two marks, each made from two n-grams that its hashes pick. Near copies mostly
+   agree in one of them, and sets that do are candidates without further test.
+2. *Shared n-grams.* Any other set can link only if at least ``t`` of it also occurs in other sets.
    Each task sends every n-gram it holds once to the task that owns the n-gram's bucket; if
    several sets of the task have it, nobody needs to be told which. So a very common n-gram
-   costs one entry per task, not one per document. Most sets end here.
-2. *Clusters.* With n-grams in one global order, rarest first, linked sets share one of
+   costs one entry per task, not one per document. A task reports a set only if others share most of
+   what it holds of it, since elsewhere the set can but fall behind. Most sets end here.
+3. *Clusters.* With n-grams in one global order, rarest first, linked sets share one of
    their first ``n - ceil(t * n) + 1``. Connecting sets with such a common n-gram gives clusters
    that no link leaves.
-3. *Prefix tree.* The sets of a cluster, most common n-grams first, form a trie. One walk
+4. *Prefix tree.* The sets of a cluster, most common n-grams first, form a trie. One walk
    serves all sets of the cluster as probes: their overlaps with a path are counted once for all
    sets below it, and a probe leaves a subtree when the n-grams that remain cannot
    bring the overlap up to what the threshold asks. A cluster with too many n-grams for one
@@ -39,6 +42,8 @@ WORDS = 5
 THRESHOLD = Fraction(4, 5)
 # n-grams of one cluster that a task compares at once.
 BLOCK_NGRAMS = 1_000_000
+# A task reports a set if others share more than this part of the threshold of what it holds of the set.
+_REPORTED = Fraction(3, 4)
 
 _BATCH_BYTES = 4 << 20
 _SEVERAL = np.uint32(0xFFFFFFFF)
@@ -64,13 +69,38 @@ def _distinct_sets(texts: pa.Array, n: int) -> tuple[Words, np.ndarray]:
     return Words(values, bounds), mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
+def _marks(sets: Words) -> np.ndarray:
+    """Two marks of 32 bits for every set, side by side in one number.
+
+    Each comes from the smallest and the largest of one kind of hash, so sets with a similarity of s
+    agree in a given mark with a chance of about s * s, and sets that share little hardly ever do.
+    """
+    filled = np.diff(sets.bounds) > 0
+    marks = np.zeros((len(filled), 2), np.uint32)
+    starts = sets.bounds[:-1][filled]
+    if len(starts):
+        for place, values in enumerate((sets.hashes, mix(sets.hashes))):
+            ends = mix(np.minimum.reduceat(values, starts)) ^ np.maximum.reduceat(values, starts)
+            marks[filled, place] = mix(ends) >> np.uint64(32)
+    return marks.view(np.int64)[:, 0]
+
+
+def _alike(marks: np.ndarray) -> np.ndarray:
+    """Which of these sets have a mark that another one has too."""
+    alike = np.zeros(len(marks), bool)
+    for half in np.ascontiguousarray(marks).view(np.uint32).reshape(-1, 2).T:
+        _, place, count = np.unique(half, return_inverse=True, return_counts=True)
+        alike |= count[place] > 1
+    return alike
+
+
 def ngram_sets(docs: DataFrame, key: str, text: str, n: int = WORDS) -> DataFrame:
-    """``key``, ``size`` and ``signature`` of the n-gram set of every document.
+    """``key``, ``size``, ``signature`` and ``marks`` of the n-gram set of every document.
 
-    Documents with equal sets have equal signatures. An empty set has a null signature.
+    Documents with equal sets have equal signatures and marks. An empty set has a null signature.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, size long, signature long"
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, size long, signature long, marks long"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BATCH_BYTES):
@@ -78,17 +108,23 @@ def ngram_sets(docs: DataFrame, key: str, text: str, n: int = WORDS) -> DataFram
             sizes = np.diff(sets.bounds)
             signature = pa.array(signatures, mask=sizes == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(sizes), signature], names=["key", "size", "signature"]
+                [batch["key"], pa.array(sizes), signature, pa.array(_marks(sets))],
+                names=["key", "size", "signature", "marks"],
             )
 
     return rows.mapInArrow(describe, schema)
 
 
-def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
-    """``signature`` and ``shared``: n-grams of the set that other sets have too.
+def _shared_excess(docs: DataFrame, text: str, n: int, least: Fraction) -> DataFrame:
+    """``marks`` and ``excess``: by how much the n-grams that other sets have too exceed the share ``least`` of a set.
+
+    The excess of s shared n-grams among m is ``s - least * m``, times the denominator of ``least``. Each task
+    works it out for the n-grams it owns and returns it only if positive, so the sum over a set's rows may be too
+    high, never too low.
 
-    Exact copies in different tasks may count an n-gram twice, and only half of each hash is sent, so
-    a count may be too high, never too low.
+    Sets are told apart by their marks. Those that agree in one are candidates anyway, so a task that
+    sees two of them returns nothing for either; otherwise each near copy would cost a row in every task.
+    Exact copies in different tasks add up, and only half of each hash is sent; both only raise the sum.
     """
     count = partitions(docs.sparkSession)
     buckets = 4 * count
@@ -96,7 +132,11 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BATCH_BYTES):
             sets, signatures = _distinct_sets(batch["text"], n)
+            marks = _marks(sets)
             _, first = np.unique(signatures, return_index=True)
+            filled = first[np.diff(sets.bounds)[first] > 0]
+            alike = np.zeros(len(batch), bool)
+            alike[filled] = _alike(marks[filled])
             owners = np.repeat(np.arange(len(batch), dtype=np.uint32), np.diff(sets.bounds))
             once = np.isin(np.arange(len(batch)), first)[owners]
             values, owners = sets.hashes[once], owners[once]
@@ -107,8 +147,9 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
             starts = np.flatnonzero(new)
             several = np.diff(np.append(starts, len(values))) > 1
             here = np.bincount(owners[np.repeat(several, np.diff(np.append(starts, len(values))))], minlength=len(batch))
-            values = values[starts]
-            owners = np.where(several, _SEVERAL, owners[starts])
+            here[alike] = 0
+            values, owners = values[starts], owners[starts]
+            owners = np.where(several | alike[owners], _SEVERAL, owners)
             # Buckets are ranges of hashes, so sorted values cut into one run for each.
             edges = (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
             cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
@@ -119,9 +160,9 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
                 named = who[who != _SEVERAL]
                 if len(place):
                     width = np.uint16 if len(who) < 1 << 16 else np.uint32
-                    out.append((bucket, values[part].astype(np.uint32).tobytes(), signatures[named].tobytes(), place.astype(width).tobytes()))
+                    out.append((bucket, values[part].astype(np.uint32).tobytes(), marks[named].tobytes(), place.astype(width).tobytes()))
             told = np.flatnonzero(here)
-            out.append((-1, here[told].astype(np.uint32).tobytes(), signatures[told].tobytes(), b""))
+            out.append((-1, here[told].astype(np.uint32).tobytes(), marks[told].tobytes(), b""))
             columns = list(zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -139,17 +180,17 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
                 ngrams, sets, places = (part.as_buffer() for part in parts)  # views, so a batch is not held twice
                 values, sets = np.frombuffer(ngrams, np.uint32), np.frombuffer(sets, np.int64)
                 if bucket < 0:
-                    yield sets, values.astype(np.int64)
+                    yield sets, values.astype(np.int64) * (least.denominator - least.numerator)
                     continue
                 if bucket != current and held:
-                    yield _shared_in(held)
+                    yield _excess_in(held, least)
                     held = []
                 current = bucket
                 places = np.frombuffer(places, np.uint16 if places.size == 2 * len(values) else np.uint32)
                 several = places >= len(sets)
                 held.append((values, np.append(sets, 0)[places], several))
         if held:
-            yield _shared_in(held)
+            yield _excess_in(held, least)
         held = []
         release_memory()
 
@@ -161,18 +202,16 @@ def _shared_counts(docs: DataFrame, text: str, n: int) -> DataFrame:
     return (
         sent.repartitionById(count, F.pmod(spread, F.lit(count)).cast("int"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(count_shared, "signature long, shared long")
-        .groupBy("signature")
-        .agg(F.sum("shared").alias("shared"))
+        .mapInArrow(count_shared, "marks long, excess long")
     )
 
 
 def _summed(counts: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's counts for each set, so that a set costs one row and not one for each bucket."""
+    """Add up a task's excess for each set over its buckets, and return what matters."""
     held: list[Counts] = []
     size = 0
-    for sets, shared in counts:
-        held.append((sets, shared))
+    for sets, excess in counts:
+        held.append((sets, excess))
         size += len(sets)
         if size >= _HELD_COUNTS:
             yield _added(held)
@@ -183,13 +222,15 @@ def _summed(counts: Iterator[Counts]) -> Iterator[pa.RecordBatch]:
 
 def _added(held: list[Counts]) -> pa.RecordBatch:
     sets, place = np.unique(np.concatenate([sets for sets, _ in held]), return_inverse=True)
-    shared = np.zeros(len(sets), np.int64)
-    np.add.at(shared, place, np.concatenate([shared for _, shared in held]))
-    return pa.RecordBatch.from_arrays([pa.array(sets), pa.array(shared)], names=["signature", "shared"])
+    excess = np.zeros(len(sets), np.int64)
+    np.add.at(excess, place, np.concatenate([excess for _, excess in held]))
+    sets, excess = sets[excess > 0], excess[excess > 0]
+    alone = ~_alike(sets)
+    return pa.RecordBatch.from_arrays([pa.array(sets[alone]), pa.array(excess[alone])], names=["marks", "excess"])
 
 
-def _shared_in(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Counts:
-    """Count, for each set of a bucket, the n-grams that another set has as well."""
+def _excess_in(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], least: Fraction) -> Counts:
+    """For each set of a bucket, the excess of the n-grams that another set has as well."""
     values, sets, several = (np.concatenate(c) for c in zip(*held, strict=True))
     order = np.argsort(values, kind="stable")
     values, sets, several = values[order], sets[order], several[order]
@@ -199,17 +240,32 @@ def _shared_in(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Counts:
     if not len(starts):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     shared = (np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts)) | np.logical_or.reduceat(several, starts)
-    hit = np.repeat(shared, np.diff(np.append(starts, len(values)))) & ~several
-    return np.unique(sets[hit], return_counts=True)
+    shared = np.repeat(shared, np.diff(np.append(starts, len(values))))[~several]
+    sets, place, held_here = np.unique(sets[~several], return_inverse=True, return_counts=True)
+    shared_here = np.bincount(place[shared], minlength=len(sets))
+    return sets, least.denominator * shared_here - least.numerator * held_here
+
+
+def _alike_sets(sets: DataFrame) -> DataFrame:
+    """``signature`` of every set that has a mark in common with another set."""
+    first, second = F.shiftrightunsigned("marks", 32), F.col("marks").bitwiseAND(F.lit(0xFFFFFFFF))
+    marks = sets.select("signature", F.explode(F.array(first, -1 - second)).alias("mark"))
+    common = marks.groupBy("mark").agg(F.min("signature").alias("low"), F.max("signature").alias("high"))
+    return marks.join(common.where("low != high"), "mark", "left_semi").select("signature").distinct()
 
 
 def _candidate_sets(docs: DataFrame, described: DataFrame, key: str, text: str, n: int, threshold: Fraction) -> DataFrame:
-    """``signature``, ``size`` and ``ngrams`` of every set that enough other sets share."""
-    sizes = described.where("signature is not null and key is not null").groupBy("signature").agg(
-        F.min("key").alias("key"), F.first("size").alias("size")
+    """``signature``, ``size`` and ``ngrams`` of every set that is like another or that enough other sets share."""
+    distinct = described.where("signature is not null").groupBy("signature").agg(
+        F.min("key").alias("key"), F.first("size").alias("size"), F.first("marks").alias("marks")
     )
-    enough = F.col("shared") * threshold.denominator >= F.col("size") * threshold.numerator
-    wanted = _shared_counts(docs, text, n).join(sizes, "signature").where(enough).select("key", "signature").checkpoint()
+    alike = _alike_sets(distinct).withColumn("alike", F.lit(True))
+    least = threshold * _REPORTED
+    needed = (threshold - least) * least.denominator
+    enough = F.col("excess") * needed.denominator >= F.col("size") * needed.numerator
+    shared = _shared_excess(docs, text, n, least).groupBy("marks").agg(F.sum("excess").alias("excess"))
+    tested = distinct.join(shared, "marks", "left").join(alike, "signature", "left")
+    wanted = tested.where(F.col("key").isNotNull() & (F.col("alike") | enough)).select("key", "signature").checkpoint()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(wanted), "key")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,6 +295,7 @@ def _clusters(sets: DataFrame, threshold: Fraction) -> DataFrame:
                 )
 
     entries = sets.select("signature", "ngrams").mapInArrow(expand, "signature long, ngram long")
+    entries = entries.repartition("ngram")  # one shuffle for the counts and the join
     common = entries.groupBy("ngram").agg(F.count("*").alias("n"), F.min("signature").alias("first")).where("n > 1")
     # A set's rarest n-grams are those that no other candidate has; only the rest can connect.
     shared = entries.join(common, "ngram").groupBy("signature").agg(

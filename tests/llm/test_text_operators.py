@@ -213,6 +213,24 @@ def test_groups_of_odd_rows(docs, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("tasks", ["4", "64"])
+def test_near_copies_do_not_report_from_every_task(spark, tasks):
+    """Made-up texts: 40 near copies of one text, and 40 texts of which a tenth is common to all."""
+    story = [f"s{i}" for i in range(600)]
+    copies = [" ".join([*story[:at], "changed", *story[at + 1 :]]) for at in range(0, 600, 15)]
+    others = [" ".join([*story[:60], *(f"o{k}x{i}" for i in range(540))]) for k in range(40)]
+    table = spark.createDataFrame(list(enumerate(copies + others)), "doc_id long, text string").repartition(8)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        reports = jaccard_join._shared_excess(table, "text", 5, Fraction(3, 5)).count()
+        groups = {r["key"]: r["component"] for r in jaccard_join.similar_groups(table).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert reports <= 3 * len(copies + others)
+    assert groups == {key: 0 if key < 40 else key for key in range(80)}
+
+
 def test_near_copies_are_dropped_by_row(spark):
     other = " ".join(f"quite{i} different{i}" for i in range(50))
     rows = [(1, STORY), (2, STORY + " more"), (2, other), (None, STORY), (None, other + " end"), (3, None), (3, "")]
