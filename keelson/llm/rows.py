@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# What this Python worker keeps from task to task, by stage.
+_kept: dict[int | None, dict[tuple, Any]] = {}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a tables folder."""
@@ -33,6 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
 
     A single longer value makes a batch of its own; no value is ever cut.
     """
+    _of_this_stage()
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -51,6 +57,27 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
     release_memory()
 
 
+def _of_this_stage() -> dict[tuple, Any]:
+    """What the worker keeps for the stage of its task; what it kept for others goes."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if _kept and stage not in _kept:
+        _kept.clear()
+        release_memory()
+    return _kept.setdefault(stage, {})
+
+
+def kept_in_stage(make: Callable[..., Any], *args: Any) -> Any:
+    """``make(*args)``, made once by each Python worker and kept for its further tasks of the same stage.
+
+    A worker serves one stage after another, so what it kept for good would take memory from all that follow.
+    """
+    kept = _of_this_stage()
+    if (make, args) not in kept:
+        kept[make, args] = make(*args)
+    return kept[make, args]
+
+
 def release_memory() -> None:
     """Give back what Arrow keeps for later use: a Python worker outlives its task, and the next stage may need none of it."""
     pa.default_memory_pool().release_unused()

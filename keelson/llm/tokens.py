@@ -8,7 +8,6 @@ gets the whole text.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -17,6 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
+from keelson.llm.rows import kept_in_stage
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
 # Text bytes to encode in one call: enough for words to repeat, little enough to hold.
@@ -80,8 +81,7 @@ class Encoder:
         return [np.array(x.ids, ID).tobytes() for x in encoded]
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str | None = None) -> Encoder:
-    """This worker's encoder for a tokenizer file, by default one in ``$TOKENIZER_DIR``."""
+    """This worker's encoder for a tokenizer file, by default one in ``$TOKENIZER_DIR``; kept for the tasks of one stage."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
-    return Encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return kept_in_stage(Encoder, path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
