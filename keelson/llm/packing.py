@@ -147,7 +147,7 @@ def pack_documents(
 
         for batch in slices(batches, "text", BATCH_BYTES):
             key_type = batch.schema.field("key").type
-            for k, ids in zip(batch["key"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for k, ids in zip(batch["key"].to_pylist(), encode(batch["text"]), strict=True):
                 place(packer.add(k, ids + end))
                 if len(out) >= _ROWS:
                     yield batch_of(out)

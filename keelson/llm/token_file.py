@@ -111,7 +111,7 @@ def write_token_file(
                 pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(),
                 pa.list_(batch.schema.field("key").type), pa.list_(pa.int64()), pa.binary(),
             ]
-            for k, ids in zip(batch["key"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for k, ids in zip(batch["key"].to_pylist(), encode(batch["text"]), strict=True):
                 ids += end
                 keys.append(k)
                 parts.append(ids)
