@@ -77,9 +77,10 @@ def with_previous_crossing(
     tie_col: str = "txn_id",
     out_col: str = "prev_crossing_time",
     bucket_unit: str = "hour",
+    read_once: bool = False,
 ) -> DataFrame:
     """Add the previous crossing time of the same vehicle (NULL plates form one vehicle)."""
-    return previous_in_sequence(crossings, [vehicle], time_col, tie_col, out_col, bucket_unit)
+    return previous_in_sequence(crossings, [vehicle], time_col, tie_col, out_col, bucket_unit, read_once)
 
 
 def with_charges(

@@ -7,6 +7,8 @@ leading order column, compute within ``(entity, bucket)`` partitions, and pass w
 crosses a bucket border (the last value, a running total) through a small per-bucket
 summary. The summary has one row per entity and bucket and is merged back as a
 pseudo-row that sorts first in its bucket, so the large side is shuffled only once.
+Where the input is costly to read, ``read_once`` takes the first and last rows of the
+buckets instead of a summary.
 
 The bucket expression must not decrease along the order (NULLs first), e.g. a
 truncated time or a prefix of ISO date text.
@@ -23,6 +25,8 @@ from keelson.workspace import ensure_checkpoint_dir
 
 _BUCKET = "__seq_bucket"
 _CARRY = "__seq_carry"
+_FIRST = "__seq_first"
+_LAST = "__seq_last"
 # Rows without a time are dealt over so many buckets before every real one.
 _UNTIMED_BUCKETS = 64
 
@@ -45,12 +49,18 @@ def previous_value(
     value_col: str,
     out_col: str,
     bucket: Column,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = ``value_col`` of the row just before in the entity's order.
 
     Rows are ordered by ``order`` ascending with NULLs first; NULL entity values form
     one entity; the first row of an entity gets NULL.
+
+    The summary of the buckets takes a second reading of ``df``. With ``read_once`` there is none, but the rows come out in
+    another order, which shows in results that depend on it, such as approximate quantiles.
     """
+    if read_once:
+        return _previous_across_ends(df, entity, order, value_col, out_col, bucket)
     base = df.withColumn(_BUCKET, bucket).withColumn(_CARRY, F.lit(False))
     if value_col == order[0]:
         # The last value is then simply the largest one: a hash aggregate suffices.
@@ -74,6 +84,31 @@ def previous_value(
     )
 
 
+def _previous_across_ends(
+    df: DataFrame, entity: list[str], order: list[str], value_col: str, out_col: str, bucket: Column
+) -> DataFrame:
+    """``previous_value`` from one reading of ``df``.
+
+    A row that has another before it in its bucket needs nothing else. The first row of a bucket follows the last row of an
+    earlier one, so only these two are brought together by entity. Both parts of the result
+    need the same columns of the bucketed rows, so Spark reads and shuffles those once and uses them twice.
+    """
+    # The value breaks ties, so the last row of a bucket has the same value in every run.
+    keys = [F.col(c).asc_nulls_first() for c in dict.fromkeys([*order, value_col])]
+    in_bucket = Window.partitionBy(*entity, _BUCKET).orderBy(*keys)
+    rows = df.withColumn(_BUCKET, bucket).withColumns(
+        {
+            out_col: F.lag(value_col).over(in_bucket),
+            # Rows that tie for the first place all have rank 1, so each row lands in exactly one part.
+            _FIRST: F.rank().over(in_bucket) == 1,
+            _LAST: F.lead(F.lit(True)).over(in_bucket).isNull(),
+        }
+    )
+    by_entity = Window.partitionBy(*entity).orderBy(F.col(_BUCKET).asc_nulls_first(), *keys)
+    ends = rows.where(F.col(_FIRST) | F.col(_LAST)).withColumn(out_col, F.lag(value_col).over(by_entity))
+    return rows.where(~F.col(_FIRST)).unionByName(ends.where(_FIRST)).drop(_BUCKET, _FIRST, _LAST)
+
+
 def previous_in_sequence(
     df: DataFrame,
     entity: list[str],
@@ -81,6 +116,7 @@ def previous_in_sequence(
     tie_col: str | list[str],
     out_col: str,
     bucket_unit: str = "hour",
+    read_once: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = ``time_col`` of the previous row per entity, ordered by time
     (NULL first) then ``tie_col``; buckets are ``bucket_unit`` slices of time.
@@ -90,7 +126,7 @@ def previous_in_sequence(
     ties = [tie_col] if isinstance(tie_col, str) else tie_col
     untimed = F.lit(-(1 << 60)) + F.pmod(F.xxhash64(*ties), F.lit(_UNTIMED_BUCKETS))
     bucket = F.coalesce(_time_bucket(df, time_col, bucket_unit), untimed)
-    return previous_value(df, entity, [time_col, *ties], time_col, out_col, bucket)
+    return previous_value(df, entity, [time_col, *ties], time_col, out_col, bucket, read_once)
 
 
 def smallest_shortly_before(

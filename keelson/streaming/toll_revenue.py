@@ -117,11 +117,11 @@ class TollRevenueSink:
             window = log.where(
                 F.col("crossing_date").between(F.lit(dated[0] - _dt.timedelta(days=1)), F.lit(dated[-1]))
             )
-            charged = pricing.charge_crossings(pricing.with_previous_crossing(window.drop("crossing_date")), self.tariff)
+            charged = pricing.charge_crossings(pricing.with_previous_crossing(window.drop("crossing_date"), read_once=True), self.tariff)
             parts.append(pricing.daily_totals(charged.where(F.col("crossing_date").isin(dated))))
         if None in affected:
             undated = log.where(F.col("crossing_date").isNull()).drop("crossing_date")
-            charged = pricing.charge_crossings(pricing.with_previous_crossing(undated), self.tariff)
+            charged = pricing.charge_crossings(pricing.with_previous_crossing(undated, read_once=True), self.tariff)
             parts.append(pricing.daily_totals(charged))
         out = parts[0]
         for p in parts[1:]:

@@ -91,7 +91,8 @@ def test_first_copy_received_wins(spark):
     assert len(out) == 1 and out[0]["vehicle_type"] == "bus" and out[0]["n_copies"] == 2
 
 
-def test_bucketed_previous_value_equals_plain_window(spark):
+@pytest.mark.parametrize("read_once", [False, True])
+def test_bucketed_previous_value_equals_plain_window(spark, read_once):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
@@ -99,13 +100,37 @@ def test_bucketed_previous_value_equals_plain_window(spark):
         t = None if rng.random() < 0.05 else dt.datetime(2026, 3, 1) + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 5))
         rows.append((rng.randrange(0, 500), plate, t))
     df = spark.createDataFrame(rows, "tie bigint, plate string, t timestamp_ntz").repartition(7)
-    got = previous_value(df, ["plate"], ["t", "tie"], "t", "prev", F.date_trunc("hour", "t"))
+    got = previous_value(df, ["plate"], ["t", "tie"], "t", "prev", F.date_trunc("hour", "t"), read_once)
     w = Window.partitionBy("plate").orderBy(F.col("t").asc_nulls_first(), F.col("tie").asc_nulls_first())
     want = df.withColumn("prev", F.lag("t").over(w))
     key = ["plate", "t", "tie", "prev"]
     assert sorted(map(tuple, got.select(key).collect()), key=str) == sorted(map(tuple, want.select(key).collect()), key=str)
 
 
+@pytest.mark.parametrize("read_once", [False, True])
+def test_previous_value_keeps_rows_that_tie(spark, read_once):
+    # Every row comes three times and most share their time, also at the start and the end of an hour.
+    rows = [(n, plate, dt.datetime(2026, 3, 1, h, m) if h else None) for n in (1, 2, None) for plate in ("A", None) for h in (0, 5, 6, 9) for m in (0, 59)]
+    df = spark.createDataFrame(rows * 3, "tie bigint, plate string, t timestamp_ntz").repartition(5)
+    got = previous_value(df, ["plate"], ["t", "tie"], "t", "prev", F.date_trunc("hour", "t"), read_once)
+    w = Window.partitionBy("plate").orderBy(F.col("t").asc_nulls_first(), F.col("tie").asc_nulls_first())
+    want = df.withColumn("prev", F.lag("t").over(w))
+    key = ["plate", "t", "tie", "prev"]
+    assert sorted(map(tuple, got.select(key).collect()), key=str) == sorted(map(tuple, want.select(key).collect()), key=str)
+    assert previous_value(df.limit(0), ["plate"], ["t", "tie"], "t", "prev", F.date_trunc("hour", "t"), read_once).count() == 0
+
+
+def test_previous_crossing_reads_and_shuffles_crossings_once(spark, tmp_path):
+    spark.createDataFrame([(1, "P1", "car", "2026-03-09 23:00", RECEIVED)], RAW).write.parquet(f"{tmp_path}/crossings")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        crossings = pricing.type_crossings(spark.read.parquet(f"{tmp_path}/crossings"))
+        plan = pricing.with_previous_crossing(crossings, read_once=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_range_query_uses_context_before_the_range(spark, tmp_path):
     from keelson.plans import tolls
 
