toll_ledger_job: split the crossings by week once instead of scanning them for each week

Symptom: posting a backlog scanned all crossings once for every week and once more to list the weeks, and read nearby postings twice.
Evidence: for 263,530 crossings in 7 weeks the job read 3,221,115 rows, most of them from 8 scans of the same table.
Fix: weeks that the ledger lacks are written to a run folder by week in one scan, and each posting reads only its own week; nearby postings are read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 1160 s, shuffle 6.46 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.54 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 386 -> 503 MB; at 6 GB of input CPU 5232 -> 4544 s, shuffle 39.55 -> 29.23 GB, spill 1.16 -> 0.93 GB, read 19.46 -> 9.46 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 991 -> 1130 s, shuffle 5.87 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.48 GB, longest task 5 -> 16 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -61,7 +61,7 @@ class TollLedger:
         known = near.groupBy(*kept).agg(
             F.max("is_repeat").alias("was_repeat"), F.max_by("toll_amount", F.col("is_repeat")).alias("old_amount"), F.lit(False).alias("is_new")
         )
-        linked = pricing.with_previous_crossing(new.unionByName(known))
+        linked = pricing.with_previous_crossing(new.unionByName(known), read_once=True)
         follows = F.coalesce(F.col("crossing_time") <= F.col("prev_crossing_time") + F.lit(pricing.REPEAT_WINDOW), F.lit(False))
         # The crossing that made an earlier one a repeat may lie before the dates read.
         repeats = linked.withColumn("is_repeat", F.col("was_repeat") | follows)

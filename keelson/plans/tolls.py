@@ -18,7 +18,7 @@ from keelson.operators.common import broadcast_if_small, skew_safe_left_join
 from keelson.operators.ledger import TollLedger
 from keelson.operators.sequences import previous_in_sequence, running_total
 from keelson.sources.tables import read_table, write_table
-from keelson.workspace import ensure_checkpoint_dir, run_folder
+from keelson.workspace import ensure_checkpoint_dir, list_folders, run_folder
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,13 +85,17 @@ def daily_close_restatement_job(
 def post_weekly_deliveries(ledger: TollLedger, crossings: DataFrame, tariff: DataFrame) -> None:
     """Post raw crossings week by week, from Monday to Sunday, in the order in which they were received.
 
-    Called again, with the same or more crossings, it posts only the weeks that the ledger lacks.
+    Called again, with the same or more crossings, it posts only the weeks that the ledger lacks. Those are first written
+    to a run folder by week, so ``crossings`` are read once however many weeks there are.
     """
-    typed = pricing.type_crossings(crossings)
+    typed = pricing.type_crossings(crossings).drop("bad_time")
     week = F.trunc(F.to_date("received_at"), "week")
-    for start in sorted(row[0] for row in typed.select(week).distinct().collect()):
-        bounds = [F.lit(f"{day} 00:00:00").cast("timestamp_ntz") for day in (start, start + _dt.timedelta(days=7))]
-        ledger.post(start, typed.where((F.col("received_at") >= bounds[0]) & (F.col("received_at") < bounds[1])), tariff)
+    lacking = typed.where(~F.coalesce(week.isin(list(ledger.postings())), F.lit(False)))
+    deliveries = f"{run_folder(ledger.spark, 'toll_deliveries')}/weeks"
+    lacking.withColumn("week_start", week).write.partitionBy("week_start").parquet(deliveries)
+    for name in list_folders(ledger.spark, deliveries):
+        delivery = ledger.spark.read.schema(typed.schema).parquet(f"{deliveries}/{name}")
+        ledger.post(_dt.date.fromisoformat(name.removeprefix("week_start=")), delivery, tariff)
 
 
 def toll_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:

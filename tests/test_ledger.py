@@ -43,3 +43,22 @@ def test_late_crossings_correct_earlier_charges(spark):
         booked_later = [*booked, (second, dt.date(2026, 3, 2), 1, 0, 10), (second, dt.date(2026, 3, 3), 0, 1, -6)]
         assert sorted(map(tuple, ledger.daily().collect()), key=str) == sorted(booked_later, key=str)
         assert set(ledger.postings()) == {first, second}
+
+
+def test_crossings_are_read_once_for_all_weeks(spark):
+    tariff = spark.createDataFrame(TARIFF, "vehicle_type string, full_toll int, repeat_toll int")
+    rows = [(day, "A", "car", f"2026-03-{day:02} 01:00", received(day)) for day in (3, 10, 17, 24)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ledger = TollLedger(spark, run_folder(spark, "ledger_test"))
+    post_weekly_deliveries(ledger, spark.createDataFrame([], RAW), tariff)
+    assert ledger.postings() == {}
+    post_weekly_deliveries(ledger, spark.createDataFrame(rows, RAW).mapInArrow(counted, RAW), tariff)
+    assert read.value == len(rows)
+    assert sorted(ledger.postings()) == [dt.date(2026, 3, day) for day in (2, 9, 16, 23)]
+    assert {r["amount"] for r in ledger.daily().collect()} == {10}
