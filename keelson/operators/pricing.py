daily_close_restatement_job: cut time into slices only for the busiest vehicles

Symptom: every crossing was shuffled about six times to find earlier crossings of its vehicle, and copies were removed from all crossings twice.
Evidence: for 2.6 million crossings the job wrote 545 MB of shuffle; 332 MB came from copies and summaries that only a very busy vehicle needs.
Fix: a vehicle's crossings stay in one group unless it has over 10,000 of them; at most 10,000 such vehicles are broadcast. An unused column that kept Spark from sharing the removal of copies is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 902 -> 584 s, shuffle 6.35 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.33 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 638 MB; at 6 GB of input CPU 4672 -> 2557 s, shuffle 39.11 -> 14.23 GB, spill 3.59 -> 0.00 GB, read 3.95 -> 1.97 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 956 -> 603 s, shuffle 5.81 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.32 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 537 -> 671 MB.

@@ -149,7 +149,9 @@ def daily_close_restatement(crossings: DataFrame, tariff: DataFrame, close_after
     it was one at the close if the earliest arrival among those lies before the close. So one pass
     over the crossings gives both figures.
     """
-    known = smallest_shortly_before(crossings, ["vehicle_no"], "crossing_time", "txn_id", "received_at", REPEAT_WINDOW, "__known")
+    # With a column that only one of its steps needs, Spark would remove copies of crossings once for each step.
+    needed = crossings.select("txn_id", "vehicle_no", "vehicle_type", "crossing_time", "received_at")
+    known = smallest_shortly_before(needed, ["vehicle_no"], "crossing_time", "txn_id", "received_at", REPEAT_WINDOW, "__known")
     closes = F.to_date("crossing_time").cast("timestamp_ntz") + _interval(_dt.timedelta(days=1) + close_after)
     timed = known.withColumns({"crossing_date": F.to_date("crossing_time"), "__on_time": F.col("received_at") < closes})
     repeats = {"__final": F.col("__known").isNotNull(), "__closed": F.coalesce(F.col("__known") < closes, F.lit(False))}

@@ -17,6 +17,8 @@ truncated time or a prefix of ISO date text.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ _BUCKET = "__seq_bucket"
 _CARRY = "__seq_carry"
 _FIRST = "__seq_first"
 _LAST = "__seq_last"
+# Only the busiest entities are split, so the list of them stays small. Any other has less than one in so many of all rows.
+_BUSIEST = 10_000
 # Rows without a time are dealt over so many buckets before every real one.
 _UNTIMED_BUCKETS = 64
 
@@ -138,11 +142,13 @@ def smallest_shortly_before(
     span: _dt.timedelta,
     out_col: str,
     slices: int = 4,
+    busy_rows: int = 10_000,
 ) -> DataFrame:
     """Add ``out_col`` = smallest ``value_col`` among the rows of the same entity that come before in (time, tie)
     order, by at most ``span``; NULL if there are none. Rows without a time are left out.
 
-    Time is cut into slices of ``span / slices``. A row's span covers its own slice so far, whole slices before it, and
+    The rows of most entities fit in one group and are shuffled once. Only an entity with more than ``busy_rows`` rows is
+    split: its time is cut into slices of ``span / slices``. A row's span covers its own slice so far, whole slices before it, and
     the end of one more. Whole slices are summed up in one row each; only the last one is read again, so
     a task holds two slices of one entity however busy it is. ``span`` must divide into ``slices`` of whole microseconds.
     """
@@ -150,11 +156,21 @@ def smallest_shortly_before(
     width, rest = divmod(span, _dt.timedelta(microseconds=slices))
     if rest:
         raise ValueError(f"{span} does not divide into {slices} slices of whole microseconds")
-    timed = df.where(F.col(time_col).isNotNull()).select(
-        *entity, F.struct(*df.columns).alias("__row"), F.timestamp_diff("MICROSECOND", epoch, F.col(time_col)).alias("__at")
+    dated = df.where(F.col(time_col).isNotNull())
+    counts = dated.groupBy(*[F.col(c).alias(f"__busy_{c}") for c in entity]).agg(F.count(F.lit(1)).alias("__n"))
+    most = [F.desc("__n"), *[F.asc(f"__busy_{c}") for c in entity]]
+    busy = F.broadcast(counts.where(F.col("__n") > busy_rows).orderBy(*most).limit(_BUSIEST))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__busy_{c}")) for c in entity])
+    timed = dated.join(busy, same, "left").select(
+        *entity,
+        F.struct(*df.columns).alias("__row"),
+        F.timestamp_diff("MICROSECOND", epoch, F.col(time_col)).alias("__at"),
+        F.col("__n").isNotNull().alias("__is_busy"),
     )
-    timed = timed.withColumns({_BUCKET: F.floor(F.col("__at") / width), "__value": F.col(f"__row.{value_col}")})
-    copies = timed.withColumn("__ahead", F.explode(F.array(F.lit(0), F.lit(slices)))).select(
+    slice_no = F.when(F.col("__is_busy"), F.floor(F.col("__at") / width)).otherwise(F.lit(0))
+    timed = timed.withColumns({_BUCKET: slice_no, "__value": F.col(f"__row.{value_col}")})
+    ahead = F.when(F.col("__is_busy"), F.array(F.lit(0), F.lit(slices))).otherwise(F.array(F.lit(0)))
+    copies = timed.withColumn("__ahead", F.explode(ahead)).select(
         *entity,
         (F.col(_BUCKET) + F.col("__ahead")).alias(_BUCKET),
         "__at",
@@ -162,7 +178,8 @@ def smallest_shortly_before(
         F.when(F.col("__ahead") == 0, F.col("__row")).alias("__row"),
     )
     whole = (
-        timed.groupBy(*entity, _BUCKET)
+        timed.where("__is_busy")
+        .groupBy(*entity, _BUCKET)
         .agg(F.min("__value").alias("__value"))
         .withColumn("__at", (F.col(_BUCKET) + 1) * width - 1)
         .withColumn("__ahead", F.explode(F.sequence(F.lit(1), F.lit(slices - 1))))

@@ -221,7 +221,8 @@ def test_daily_totals_across_midnight(spark):
     assert daily == {dt.date(2026, 3, 5): 3 * full, dt.date(2026, 3, 6): 2 * repeat + full}
 
 
-def test_smallest_shortly_before_equals_plain_search(spark):
+@pytest.mark.parametrize("busy_rows", [0, 170, 10_000])
+def test_smallest_shortly_before_equals_plain_search(spark, busy_rows):
     rng = random.Random(8)
     start = dt.datetime(2026, 3, 1)
     rows = [
@@ -230,7 +231,7 @@ def test_smallest_shortly_before_equals_plain_search(spark):
     ]
     df = spark.createDataFrame(rows, "who string, at timestamp_ntz, n bigint, v int")
     span = dt.timedelta(hours=2)
-    got = smallest_shortly_before(df, ["who"], "at", "n", "v", span, "low").collect()
+    got = smallest_shortly_before(df, ["who"], "at", "n", "v", span, "low", busy_rows=busy_rows).collect()
     timed = [r for r in rows if r[1]]
     want = [
         (*r, min((v for who, at, n, v in timed if who == r[0] and (at, n) < (r[1], r[2]) and r[1] - at <= span), default=None))
@@ -241,6 +242,20 @@ def test_smallest_shortly_before_equals_plain_search(spark):
         smallest_shortly_before(df, ["who"], "at", "n", "v", dt.timedelta(microseconds=5), "low")
 
 
+def test_restatement_reads_and_dedupes_crossings_once(spark, tmp_path):
+    # Made-up crossings, ten hours apart.
+    rows = [(n, f"V{n % 5}", "car", f"2026-03-{1 + n // 10:02} {n % 2 * 10:02}:00", RECEIVED) for n in range(100)]
+    spark.createDataFrame(rows, RAW).write.parquet(f"{tmp_path}/crossings")
+    crossings = pricing.dedupe_crossings(pricing.type_crossings(spark.read.parquet(f"{tmp_path}/crossings")))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        days = pricing.daily_close_restatement(crossings, tariff(spark), dt.timedelta(hours=6))
+        plan = days._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def restated(spark, rows, hours=6):
     crossings = spark.createDataFrame(rows, "txn_id bigint, vehicle_no string, vehicle_type string, crossing_time timestamp_ntz, received_at timestamp_ntz")
     days = pricing.daily_close_restatement(crossings, tariff(spark), dt.timedelta(hours=hours)).orderBy("crossing_date")
